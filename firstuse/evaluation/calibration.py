@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstuse.functions.numbers import finite
-from firstuse.operators.grouping import long_form
 from firstuse.operators.joins import join_lookup
 from firstuse.operators.ordering import rank_values
-from firstuse.operators.quantiles import QUARTILES, percentiles
+from firstuse.operators.quantiles import QUARTILES, column_quartiles
 from firstuse.sources.scratch import materialise
 
 
@@ -84,7 +83,7 @@ def histograms(rows: DataFrame, breakdowns: Mapping[str, tuple[Column, int]]) ->
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, spread and exact quartiles of each column's finite values."""
-    values = {name: finite(F.col(name)) for name in columns}
+    values = rows.withColumns({name: finite(F.col(name)) for name in columns})
     moments = [
         F.expr(f"""struct(
             '{name}' AS column_name, count({name}) AS n, count(*) - count({name}) AS n_missing,
@@ -92,8 +91,6 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             min({name}) AS min_value, max({name}) AS max_value)""")
         for name in columns
     ]
-    summary = rows.withColumns(values).agg(F.array(*moments).alias("all")).select(F.inline("all"))
-    stacked = long_form(rows, values, "column_name")
-    quartiles = percentiles(stacked, "value", QUARTILES, ["column_name"])
-    described = summary.join(quartiles, "column_name", "left")
+    summary = values.agg(F.array(*moments).alias("columns")).select(F.inline("columns"))
+    described = summary.join(column_quartiles(values, columns), "column_name", "left")
     return described.select(*summary.columns[:-1], *QUARTILES, "max_value")

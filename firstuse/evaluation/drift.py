@@ -58,7 +58,7 @@ def _with_psi(rows: DataFrame, expected: str, observed: str) -> DataFrame:
 
 def drift_between_halves(rows: DataFrame) -> DataFrame:
     """PSI of the later half of the signups against the earlier one, with a row per bin."""
-    early = head_of(rows.select("signup_date", "id"), ["signup_date", "id"], F.expr("n div 2"))
+    early = head_of(rows.select("signup_date", "id"), ["signup_date", "id"], "n div 2")
     edges = _decile_edges(rows.where(early.includes), []).first().edges
     edges = F.lit(edges).cast("array<double>")
     counts = rows.withColumns({"edges": edges, "is_early": early.includes}).agg(

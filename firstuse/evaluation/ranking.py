@@ -48,7 +48,7 @@ def ranking_metrics(
 
 def metric_suite(scored: DataFrame, by: Sequence[str], pcts: Sequence[int]) -> DataFrame:
     """:func:`ranking_metrics` plus ``lift_<p>`` and ``recall_<p>`` of the best ``p`` percent."""
-    found = {pct: F.when(F.col("row_pos") == budget_size(pct), F.col("cum_label")) for pct in pcts}
+    found = [f"max(if(row_pos = {budget_size(p)}, cum_label, NULL)) AS hits_{p}" for p in pcts]
     steps = (
         rank_rows(scored.select(*by, "id", "score", "label"), BEST_FIRST, by, ["label"])
         .groupBy(*by, "score")
@@ -57,16 +57,15 @@ def metric_suite(scored: DataFrame, by: Sequence[str], pcts: Sequence[int]) -> D
             F.expr("sum(label) AS label"),
             F.expr("max(row_pos) AS row_pos"),
             F.expr("max(cum_label) AS cum_label"),
-            *[F.max(hits).alias(f"hits_{pct}") for pct, hits in found.items()],
+            *map(F.expr, found),
         )
     )
     hits = [F.expr(f"max(hits_{pct}) AS hits_{pct}") for pct in pcts]
     metrics = steps.groupBy(*by).agg(*_step_metrics(), _brier(), *hits).where("n > 0")
-    expected = {pct: budget_size(pct) * F.expr("positives / n") for pct in pcts}
-    return metrics.select(
+    return metrics.selectExpr(
         *[name for name in metrics.columns if not name.startswith("hits_")],
-        *[F.try_divide(f"hits_{pct}", expected[pct]).alias(f"lift_{pct}") for pct in pcts],
-        *[F.try_divide(f"hits_{pct}", "positives").alias(f"recall_{pct}") for pct in pcts],
+        *[f"try_divide(hits_{p} / {budget_size(p)}, positives / n) AS lift_{p}" for p in pcts],
+        *[f"try_divide(hits_{p}, positives) AS recall_{p}" for p in pcts],
     )
 
 
@@ -141,10 +140,11 @@ def gains_curve(scored: DataFrame) -> DataFrame:
 
 def budget_outcomes(scored: DataFrame, pcts: Sequence[int]) -> DataFrame:
     """Precision, recall and lift when only the best ``budget_pct`` percent can be contacted."""
-    cuts = rank_rows(scored, BEST_FIRST, sums=["label"], keep=covers(*map(budget_size, pcts)))
+    next_pct = f"if(first_pos = 1, 0, least((first_pos * 100 + n - 1) div n, {max(pcts)}))"
+    cuts = rank_rows(scored, BEST_FIRST, sums=["label"], keep=covers(budget_size(next_pct)))
     return (
         cuts.withColumn("budget_pct", F.explode(F.lit(list(pcts))))
-        .where(F.col("row_pos") == budget_size("budget_pct"))
+        .where(f"row_pos = {budget_size('budget_pct')}")
         .selectExpr(
             "budget_pct",
             "row_pos AS k",

@@ -6,9 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firstuse.operators.grouping import long_form
-from firstuse.operators.quantiles import QUARTILES, percentiles
-from firstuse.sources.scratch import materialise
+from firstuse.operators.quantiles import QUARTILES, column_quartiles
 
 # A feature with at most this many distinct values is a code or a flag, and is not scaled.
 MAX_CODE_VALUES = 10
@@ -18,12 +16,8 @@ QUANTILE_ACCURACY = 10_000
 
 
 def exact_profiles(rows: DataFrame, features: Sequence[str]) -> dict[str, Row]:
-    """``distinct``, ``p25``, ``p50`` and ``p75`` of each feature that has a value, in one scan."""
-    values = long_form(rows, {name: F.col(name).cast("double") for name in features}, "feature")
-    tally = materialise(values.dropna().groupBy("feature", "value").count())
-    distinct = tally.groupBy("feature").agg(F.count("*").alias("distinct"))
-    quartiles = percentiles(tally, "value", QUARTILES, ["feature"], weight="count")
-    found = {row.feature: row for row in quartiles.join(distinct, "feature").collect()}
+    """``n_distinct``, ``p25``, ``p50`` and ``p75`` of each feature that has a value."""
+    found = {row.column_name: row for row in column_quartiles(rows, features).collect()}
     return {name: found[name] for name in features if name in found}
 
 
@@ -76,7 +70,7 @@ class RobustScaler:
             ranges={
                 name: profile.p75 - profile.p25 or 1.0
                 for name, profile in profiles.items()
-                if profile.distinct > max_code_values
+                if profile.n_distinct > max_code_values
             },
         )
 

@@ -103,7 +103,7 @@ def out_of_fold_audit(
         )
     )
     scored = history.where("fold > 0")
-    budget = head_of(scored, BEST_FIRST, F.expr(f"n * {AUDIT_BUDGET_PCT} div 100"))
+    budget = head_of(scored, BEST_FIRST, f"n * {AUDIT_BUDGET_PCT} div 100")
     by_fold = with_overall(scored.withColumn("fold", F.col("fold").cast("string")), "fold")
     reports = {
         "metrics": lambda: metric_suite(by_fold, ["fold"], config.lift_pcts),

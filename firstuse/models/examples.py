@@ -83,7 +83,7 @@ class Examples:
         """Fit the features and cut the folds on the training rows, and encode all users."""
         matrix = FeatureMatrix.fit(users.where(is_training), spellings, config.zone, scale)
         if config.sample_pct < 100:
-            size = F.expr(f"n * {config.sample_pct} div 100")
+            size = f"n * {config.sample_pct} div 100"
             sample = random_sample(users.where(is_training), "id", size, config.boosting.seed)
             is_training &= sample.includes
         training = users.where(is_training)

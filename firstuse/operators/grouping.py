@@ -19,7 +19,8 @@ def with_overall(rows: DataFrame, group: str, name: str = EVERYONE) -> DataFrame
 
 def with_global_copy(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Each row under its non-null ``group`` and once under null, which stands for all rows."""
-    return rows.withColumn(name, F.explode(F.array_distinct(F.array(group, F.lit(None)))))
+    copies = f"explode(if({group} IS NULL, array({group}), array({group}, NULL)))"
+    return rows.withColumn(name, F.expr(copies))
 
 
 def own_or_global(

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 128
 HOT_KEY_SAMPLE_SHARE = 0.001
+# Salts are hashed to partitions, and several per partition even out the collisions.
+SALTS_PER_PARTITION = 8
+MAX_SALTS = 8_192
 
 
 def join_lookup(
@@ -35,7 +38,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     separates identical copies, and their lookup rows are repeated once per salt. The sample
     decides only where rows meet, never which rows come out.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
     key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
     sampled = rows.select(key.alias("key")).sample(HOT_KEY_SAMPLE_SHARE, seed=0)
     commonest = sampled.groupBy("key").count().orderBy(F.desc("count"), "key").take(HOT_KEYS)

@@ -1,25 +1,33 @@
-"""Positions and running totals over a total order, without a window over a whole group.
+"""Positions and running totals over a total order, without a window over a large group.
 
-A plain ``Window.partitionBy(group).orderBy(...)`` sends each group through one task. Here the
-order ``(group, key)`` is cut into ranges of similar size, so a large group spans many ranges and
-small groups share one. A window runs inside each range, and the totals of the ranges before it
-are added on.
+A plain ``Window.partitionBy(group).orderBy(...)`` sends each group through one task. Here large
+groups are cut into ranges of similar size. A window runs inside each range, and the totals of the
+group's earlier ranges are added on.
 
 A row's range is a pure function of its values, so a retried task puts it in the same range. The
 input is scanned several times: materialise it first if it is costly or not deterministic.
+
+Orders, sizes and conditions are given as SQL expressions.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from firstuse.functions.literals import constant
+
 RANGE = "_range"
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 16_384
-SAMPLED_KEYS_PER_RANGE = 16
+SAMPLED_KEYS_PER_RANGE = 32
+
+# Rows below which a range is not worth a task of its own; a session setting with this default.
+MIN_RANGE_ROWS_SETTING = "spark.firstuse.minRangeRows"
+MIN_RANGE_ROWS = 25_000
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -32,8 +40,9 @@ def _sort_key(order: Sequence[str]) -> Column:
 def count_below(rows: DataFrame, key: str, ascending: str, longest: int, name: str) -> DataFrame:
     """Add ``name``: how many entries of the array column ``ascending`` are less than ``key``.
 
-    This is a binary search with one projection per step, which keeps it in generated code.
-    No array may have more than ``longest`` entries.
+    This is a binary search with one projection per step, which keeps it in generated code. No
+    array may have more than ``longest`` entries. Do not filter on ``name``: pushing the filter
+    down would inline every step into the next.
     """
     rows = rows.withColumn(name, F.lit(0))
     for step in (2**bit for bit in reversed(range(longest.bit_length()))):
@@ -42,30 +51,44 @@ def count_below(rows: DataFrame, key: str, ascending: str, longest: int, name: s
     return rows
 
 
-def with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add the column ``RANGE``, which never falls along ``order`` and splits the rows evenly.
+def _boundaries(keys: DataFrame) -> list[str]:
+    """Evenly spaced keys from a sample of bounded size, ascending and as JSON."""
+    settings, count = keys.sparkSession.conf, keys.count()
+    ranges = min(
+        math.ceil(count / int(settings.get(MIN_RANGE_ROWS_SETTING, str(MIN_RANGE_ROWS)))),
+        RANGES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
+        MAX_RANGES,
+    )
+    if ranges <= 1:
+        return []
+    wanted = ranges * SAMPLED_KEYS_PER_RANGE
+    drawn = keys.sample(min(1.0, wanted / count), seed=0).orderBy("_key").limit(2 * wanted)
+    sample = [key for (key,) in drawn.select(F.to_json("_key", _EXACT_JSON)).collect()]
+    picks = [sample[len(sample) * cut // ranges] for cut in range(1, ranges) if sample]
+    return list(dict.fromkeys(picks))
+
 
-    The boundaries come from a sample of bounded size. They affect balance, never a result.
+def with_ranges(rows: DataFrame, order: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with a column ``RANGE``, and the highest value it can take.
+
+    A group that holds no boundary is small, and stays whole under range 0. Every other range
+    belongs to one group, and their numbers rise along ``order``. Boundaries affect only balance.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
-    wanted = ranges * SAMPLED_KEYS_PER_RANGE
-    keyed = rows.withColumn("_key", _sort_key(order))
-    sample = (
-        keyed.select("_key")
-        .sample(min(1.0, wanted / max(1, rows.count())), seed=0)
-        .orderBy("_key")
-        .limit(2 * wanted)
-        .select(F.to_json("_key", _EXACT_JSON))
-        .collect()
-    )
-    picks = [sample[len(sample) * cut // ranges][0] for cut in range(1, ranges) if sample]
-    boundaries = list(dict.fromkeys(picks))
+    keyed = rows.withColumn("_key", _sort_key([*by, *order]))
+    boundaries = _boundaries(keyed.select("_key"))
+    if not boundaries:
+        return rows.withColumn(RANGE, F.lit(0)), 0
     array_type = ArrayType(keyed.schema["_key"].dataType)
     literal = F.from_json(F.lit(f"[{','.join(boundaries)}]"), array_type, _EXACT_JSON)
-    keyed = keyed.withColumn("_boundaries", literal)
-    ranged = count_below(keyed, "_key", "_boundaries", len(boundaries), RANGE)
-    return ranged.drop("_key", "_boundaries")
+    placed = count_below(keyed.withColumn("_cuts", literal), "_key", "_cuts", len(boundaries), RANGE)
+
+    def in_group_of(cut: str) -> str:
+        same = [f"get(_cuts, {cut}).k{place} <=> _key.k{place}" for place in range(len(by))]
+        return " AND ".join([f"{cut} BETWEEN 0 AND {len(boundaries) - 1}", *same])
+
+    own_range = F.expr(f"""CASE WHEN {in_group_of(RANGE)} THEN 2 * {RANGE} + 1
+                                WHEN {in_group_of(f"{RANGE} - 1")} THEN 2 * {RANGE} ELSE 0 END""")
+    return placed.withColumn(RANGE, own_range).drop("_key", "_cuts"), 2 * len(boundaries)
 
 
 def rank_rows(
@@ -73,22 +96,22 @@ def rank_rows(
     order: Sequence[str],
     by: Sequence[str] = (),
     sums: Sequence[str] = (),
-    keep: Column | None = None,
+    keep: str = "true",
 ) -> DataFrame:
     """Number the rows of each ``by`` group along ``order``.
 
-    ``order`` lists SQL expressions, sorted ascending, that together identify a row; negate a
-    number to sort it descending, as in ``["-score", "id"]``.
+    ``order`` is sorted ascending and must identify a row; negate a number to sort it descending,
+    as in ``["-score", "id"]``.
 
     Adds ``row_pos`` (from 1), the group's size ``n``, and ``cum_<c>`` and ``total_<c>`` for each
-    non-null column in ``sums``.
+    non-null integer column in ``sums``.
 
     ``keep`` says, from ``first_pos``, ``row_pos`` and ``n``, whether the positions from
     ``first_pos`` to ``row_pos`` include one that is wanted. It filters the result, and whole
     ranges that fail it are never shuffled or sorted.
     """
-    ranged = with_ranges(rows, [*by, *order]).withColumn("ties", F.lit(1))
-    return _accumulate(ranged, order, by, sums, keep).drop("ties", "first_pos")
+    counted = rows.withColumn("ties", F.lit(1))
+    return _accumulate(counted, order, by, sums, keep).drop("ties", "first_pos")
 
 
 def rank_values(
@@ -96,7 +119,7 @@ def rank_values(
     value: str,
     by: Sequence[str] = (),
     sums: Sequence[str] = (),
-    keep: Column | None = None,
+    keep: str = "true",
     *,
     descending: bool = False,
     weight: str | None = None,
@@ -107,97 +130,83 @@ def rank_values(
     their ``sums``. Equal values merge before the shuffle. ``weight`` names a column with the
     number of rows that an input row stands for.
     """
-    counted = rows.select(*by, value, *sums, F.expr(weight or "1").alias("ties"))
-    order = [f"-{value}" if descending else value]
-    return _accumulate(with_ranges(counted, [*by, *order]), order, by, sums, keep, merge_on=value)
+    counted = rows.selectExpr(*by, value, *sums, f"{weight or 1} AS ties")
+    return _accumulate(counted, [f"-{value}" if descending else value], by, sums, keep, value)
 
 
 def _accumulate(
-    ranged: DataFrame,
+    rows: DataFrame,
     order: Sequence[str],
     by: Sequence[str],
     sums: Sequence[str],
-    keep: Column | None,
+    keep: str,
     merge_on: str | None = None,
 ) -> DataFrame:
-    added = ["ties", *sums]
-    offsets = _range_offsets(ranged, by, added)
-    if keep is not None:
-        stretches = offsets.selectExpr(
-            "_cell",
-            "_before_ties + 1 AS first_pos",
-            "_before_ties + _rows AS row_pos",
-            "_total_ties AS n",
-        )
-        verdicts = stretches.select("_cell", keep.alias("_wanted"))
-        ranged = _join_cells(ranged, verdicts, by).where("_wanted IS NOT FALSE").drop("_wanted")
+    outputs = {"ties": ("row_pos", "n"), **{c: (f"cum_{c}", f"total_{c}") for c in sums}}
+    totals = [F.expr(f"sum({name}) AS {name}") for name in outputs]
+    ranged, last_range = with_ranges(rows, order, by)
+
+    ranges = {}
+    if last_range:
+        # At most 2 * MAX_RANGES + 1 rows, however many rows and groups there are.
+        groups = [F.expr(f"if({RANGE} > 0, {name}, NULL) AS {name}") for name in by]
+        per_range = ranged.groupBy(RANGE, *groups).agg(*totals).coalesce(1)
+        running = _running(per_range, [f"{RANGE} > 0", *by], [RANGE], outputs)
+        judged = _with_first_pos(running).drop(*by).selectExpr("*", f"{keep} AS wanted")
+        ranges = {row[RANGE]: row for row in judged.collect() if row[RANGE] > 0}
+    numbered = [ranges.get(number) for number in range(last_range + 1)]
+
+    if not all(row.wanted for row in ranges.values()):
+        passes = constant([[1] * (not row or row.wanted) for row in numbered], "array<array<int>>")
+        ranged = ranged.withColumn("_pass", F.explode(F.get(passes, RANGE))).drop("_pass")
     if merge_on:
-        ranged = ranged.groupBy(RANGE, *by, merge_on).agg(*_sums(added))
+        ranged = ranged.groupBy(RANGE, *by, merge_on).agg(*totals)
+    ranked = _running(ranged, [RANGE, *by], order, outputs)
+    if ranges:
+        ranked = ranked.withColumns(_across_ranges(numbered, outputs))
+    return _with_first_pos(ranked).drop(RANGE).where(keep)
+
 
-    window = Window.partitionBy(RANGE, *by).orderBy(*map(F.expr, order))
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = ranged.select(
+def _running(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], outputs: dict[str, tuple[str, str]]
+) -> DataFrame:
+    """Add each summed column's running total and total under its two output names."""
+    window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)} ROWS BETWEEN"
+    return rows.selectExpr(
         "*",
-        *[F.sum(name).over(so_far).alias(f"_so_far_{name}") for name in added],
-        *[F.sum(name).over(whole).alias(f"_whole_{name}") for name in added],
+        *[
+            f"sum({name}) OVER ({window} UNBOUNDED PRECEDING AND {end}) AS {output}"
+            for name, names in outputs.items()
+            for output, end in zip(names, ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
+        ],
     )
-    results = []
-    for name in added:
-        running, total = ("row_pos", "n") if name == "ties" else (f"cum_{name}", f"total_{name}")
-        results.append(f"_so_far_{name} + coalesce(_before_{name}, 0) AS {running}")
-        results.append(f"coalesce(_total_{name}, _whole_{name}) AS {total}")
-    ranked = (
-        _join_cells(local, offsets, by)
-        .selectExpr(*[f"`{name}`" for name in ranged.columns if name != RANGE], *results)
-        .withColumn("first_pos", F.expr("row_pos - ties + 1"))
-    )
-    return ranked if keep is None else ranked.where(keep)
-
-
-def _sums(names: Sequence[str]) -> list[Column]:
-    return [F.expr(f"sum({name}) AS {name}") for name in names]
-
-
-def _range_offsets(ranged: DataFrame, by: Sequence[str], added: Sequence[str]) -> DataFrame:
-    """For each range of a group that spans several: its sums before that range, and in all.
-
-    Only the first and the last group of a range can reach into another, so this has at most
-    ``2 * MAX_RANGES`` rows however many groups there are, and is safe to broadcast.
-    """
-    window = Window.partitionBy(*by).orderBy(RANGE)
-    before = window.rowsBetween(Window.unboundedPreceding, -1)
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = ranged.groupBy(RANGE, *by).agg(*_sums(added))
-    return cells.select(
-        _cell(by),
-        F.col("ties").alias("_rows"),
-        *[F.nvl(F.sum(name).over(before), F.lit(0)).alias(f"_before_{name}") for name in added],
-        *[F.sum(name).over(whole).alias(f"_total_{name}") for name in added],
-    ).where("_rows < _total_ties")
 
 
-def _cell(by: Sequence[str]) -> Column:
-    """Join key of a range and group; as a struct, it also matches null group values."""
-    return (F.struct(RANGE, *by) if by else F.col(RANGE)).alias("_cell")
+def _across_ranges(
+    ranges: Sequence[Row | None], outputs: dict[str, tuple[str, str]]
+) -> dict[str, Column]:
+    """Turn the totals within a range into those of its whole group."""
+    columns = {}
+    for name, (running, total) in outputs.items():
+        before = constant([row[running] - row[name] if row else 0 for row in ranges], "array<long>")
+        whole = constant([row[total] if row else None for row in ranges], "array<long>")
+        columns[running] = F.expr(running) + F.get(before, RANGE)
+        columns[total] = F.coalesce(F.get(whole, RANGE), total)
+    return columns
 
 
-def _join_cells(ranged: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    return ranged.select("*", _cell(by)).join(F.broadcast(cells), "_cell", "left").drop("_cell")
+def _with_first_pos(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "row_pos - ties + 1 AS first_pos")
 
 
-def covers(*positions: Column) -> Column:
+def covers(*positions: str) -> str:
     """A ``keep`` condition that wants the given positions, each an expression of ``n``."""
-    first, last = F.col("first_pos"), F.col("row_pos")
-    wanted = F.lit(False)
-    for position in positions:
-        wanted |= position.between(first, last)
-    return wanted
+    return " OR ".join(f"(first_pos <= {one} AND {one} <= row_pos)" for one in positions)
 
 
-def budget_size(pct: int | str) -> Column:
+def budget_size(pct: int | str) -> str:
     """How many of ``n`` rows a budget of ``pct`` percent buys; never fewer than one."""
-    return F.expr(f"greatest(1L, n * {pct} div 100)")
+    return f"greatest(1L, n * {pct} div 100)"
 
 
 @dataclass(frozen=True)
@@ -209,7 +218,7 @@ class Head:
     last: Row | None
 
 
-def head_of(rows: DataFrame, order: Sequence[str], size: Column) -> Head:
+def head_of(rows: DataFrame, order: Sequence[str], size: str) -> Head:
     """Find the first ``size`` rows, where ``size`` is an expression of ``n`` and at most ``n``.
 
     Only the range that holds the last of them is sorted; the others are then told by comparison.

@@ -9,7 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstuse.functions.literals import constant
 from firstuse.operators.ordering import rank_values
+from firstuse.sources.scratch import materialise
 
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
 
@@ -37,7 +39,7 @@ def quantile_grid(
     else:
         wanted = " OR ".join(f"({lowest} <= {step} AND {step} <= {highest})" for step in steps)
     neighbours = (
-        rank_values(rows, value, by, counts, F.expr(wanted), weight=weight)
+        rank_values(rows, value, by, counts, wanted, weight=weight)
         .withColumn("step", F.expr(f"explode(sequence(int({lowest}), int({highest})))"))
         .where(f"step IN ({', '.join(map(str, steps))})")
     )
@@ -77,3 +79,14 @@ def percentiles(
     return grid.groupBy(*by).agg(
         *[F.expr(f"max(if(step = {pct}, quantile, NULL)) AS {name}") for name, pct in pcts.items()]
     )
+
+
+def column_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``n_distinct`` and the quartiles of each ``column_name`` that has a value, in one scan."""
+    values = ", ".join(f"double(`{name}`)" for name in columns)
+    stacked = rows.selectExpr(f"posexplode(array({values})) AS (place, value)")
+    tally = materialise(stacked.dropna().groupBy("place", "value").count())
+    distinct = tally.groupBy("place").agg(F.count("*").alias("n_distinct"))
+    quartiles = percentiles(tally, "value", QUARTILES, ["place"], weight="count")
+    name = F.get(constant(list(columns), "array<string>"), "place").alias("column_name")
+    return quartiles.join(distinct, "place").select(name, "n_distinct", *QUARTILES)

@@ -1,6 +1,6 @@
 """Random samples and folds of exact sizes that do not depend on file layout or row order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstuse.config import SEED
@@ -12,7 +12,7 @@ def shuffled(key: str, seed: int | str = SEED) -> list[str]:
     return [f"xxhash64({seed}, {key})", key]
 
 
-def random_sample(rows: DataFrame, key: str, size: Column, seed: int = SEED) -> Head:
+def random_sample(rows: DataFrame, key: str, size: str, seed: int = SEED) -> Head:
     """Draw ``size`` rows, an expression of the row count ``n``, without replacement."""
     return head_of(rows.select(key), shuffled(key, seed), size)
 

@@ -149,7 +149,7 @@ def purged_folds(rows: DataFrame, folds: int = 5) -> list[PurgedFold]:
     Fold 0 has nothing before it to train on and is left out.
     """
     instants = materialise(rows.select(F.unix_micros("signup_ts").alias("instant")).distinct())
-    cuts = [F.expr(f"{fold} * (n - 1) div {folds} + 1") for fold in range(folds)]
+    cuts = [f"{fold} * (n - 1) div {folds} + 1" for fold in range(folds)]
     found = sorted(rank_rows(instants, ["instant"], keep=covers(*cuts)).collect())
     if not found or found[0].n <= folds:
         raise TooFewRowsError(f"{folds} folds need at least {folds + 1} distinct signup instants")

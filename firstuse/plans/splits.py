@@ -50,7 +50,7 @@ def purged_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_subsample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled user, with a repeatable random 30% of them marked."""
     users = signups_with_outcome(spark, data_dir)
-    sample = random_sample(users, "user_id", F.expr(f"n * {SAMPLE_PCT} div 100"))
+    sample = random_sample(users, "user_id", f"n * {SAMPLE_PCT} div 100")
     size = F.lit(sample.size).cast("long").alias("sample_size")
     return users.select("user_id", LABEL, sample.includes.alias("is_sampled"), size)
 

@@ -34,11 +34,11 @@ def target_list(predictions: DataFrame, budget_pct: int = 10) -> DataFrame:
 def recommendation_mix(scored: DataFrame, budget_pcts: Sequence[int]) -> DataFrame:
     """For each budget, how the recommendations among its ``k`` best rows divide into classes."""
     rows = scored.withColumns(recommendation()).select("id", "score", "tx_type_reco_name")
-    affordable = F.col("first_pos") <= budget_size(max(budget_pcts))
+    affordable = f"first_pos <= {budget_size(max(budget_pcts))}"
     mix = (
         rank_rows(rows, BEST_FIRST, keep=affordable)
         .withColumn("budget_pct", F.explode(F.lit(list(budget_pcts))))
-        .withColumn("k", budget_size("budget_pct"))
+        .withColumn("k", F.expr(budget_size("budget_pct")))
         .where("row_pos <= k AND tx_type_reco_name IS NOT NULL")
         .groupBy("budget_pct", "tx_type_reco_name", "k")
         .agg(F.count("*").alias("n_rows"))
