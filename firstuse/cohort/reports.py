@@ -13,18 +13,22 @@ def _signup_month() -> Column:
     return F.trunc("signup_date", "month").alias("signup_month")
 
 
+def _early_use(transactions: DataFrame, config: CohortConfig) -> DataFrame:
+    """Each activated user's ``tx_count`` and ``first_day`` within the window."""
+    return (
+        transactions.where(within_window("signup_date", config.window_days))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("tx_count"), F.min("tx_date").alias("first_day"))
+    )
+
+
 def funnel(profiles: DataFrame, transactions: DataFrame, config: CohortConfig) -> DataFrame:
     """Signups, confirmations, activations and median days to activate, by month and channel.
 
     The median keeps one counter per distinct day of the window, whatever the group's size.
     """
-    early = (
-        transactions.where(within_window("signup_date", config.window_days))
-        .groupBy("user_id")
-        .agg(F.count("*").alias("tx_count"), F.min("tx_date").alias("first_day"))
-    )
     return (
-        profiles.join(early, "user_id", "left")
+        profiles.join(_early_use(transactions, config), "user_id", "left")
         .groupBy(_signup_month(), name_or_none("channel_detail").alias("channel_detail"))
         .agg(
             F.count("*").alias("signups"),
@@ -50,3 +54,31 @@ def channel_mix(members: DataFrame, transactions: DataFrame) -> DataFrame:
     )
     month_total = F.sum("n_users").over(Window.partitionBy("signup_month"))
     return mix.withColumn("user_share", F.col("n_users") / month_total)
+
+
+def timing_curve(profiles: DataFrame, transactions: DataFrame, config: CohortConfig) -> DataFrame:
+    """Per channel and day of the window: users who activated then, and the share activated so far.
+
+    ``hazard`` is the day's activations over the users who were still waiting, which shows when a
+    reminder has the most people left to move.
+    """
+    days = range(config.window_days)
+    waited = F.datediff("first_day", "signup_date").alias("waited")
+    per_wait = (
+        profiles.join(_early_use(transactions, config), "user_id", "left")
+        .groupBy(name_or_none("channel_detail").alias("channel_detail"), waited)
+        .count()
+    )
+    per_day = ", ".join(f"sum(if(waited = {day}, count, 0))" for day in days)
+    so_far = F.sum("activated").over(Window.partitionBy("channel_detail").orderBy("day"))
+    return (
+        per_wait.groupBy("channel_detail")
+        .agg(F.sum("count").alias("signups"), F.expr(f"array({per_day}) AS per_day"))
+        .selectExpr("channel_detail", "posexplode(per_day) AS (day, activated)", "signups")
+        .withColumns(
+            {
+                "cumulative_rate": so_far / F.col("signups"),
+                "hazard": F.try_divide("activated", F.expr("signups + activated") - so_far),
+            }
+        )
+    )

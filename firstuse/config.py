@@ -1,4 +1,4 @@
-"""Job settings. Each is an immutable value that survives a round trip through JSON."""
+"""Job settings, as immutable values that jobs save beside their results."""
 
 from dataclasses import dataclass, field
 from datetime import date, timedelta

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from firstuse.evaluation.ranking import ranking_metrics
 from firstuse.operators.splits import TooFewRowsError, expanding_folds
-from firstuse.sources.scratch import materialise
 
 # A verdict holds while the average precision moves by less than so many percent.
 DROP_VERDICTS = {"excellent": 10, "good": 20}
@@ -18,9 +17,7 @@ def drop_pct(baseline: Column, value: Column) -> Column:
     return F.try_divide((baseline - value) * 100, baseline)
 
 
-def compare_splits(
-    metrics: DataFrame, names: Sequence[str], splits: Sequence[str]
-) -> DataFrame:
+def compare_splits(metrics: DataFrame, names: Sequence[str], splits: Sequence[str]) -> DataFrame:
     """A row per metric and a column per split, with the change from the first split to the last.
 
     ``metrics`` has a row per ``split_name``. Average precision also gets a ``verdict``.
@@ -56,10 +53,7 @@ def stability_over_folds(scored: DataFrame, folds: int = 5, embargo_days: int =
         validated = expanding_folds(dated, "id", folds, embargo_days).where("is_validated")
     except TooFewRowsError:
         validated = dated.limit(0).withColumn("fold", F.lit(0))
-    tally = validated.groupBy("fold", "score").agg(
-        F.count("*").alias("rows"), F.sum("label").alias("label")
-    )
-    return ranking_metrics(materialise(tally), ["fold"], weight="rows").selectExpr(
+    return ranking_metrics(validated, ["fold"]).selectExpr(
         "fold",
         "n AS n_val",
         "ap",
@@ -73,7 +67,10 @@ def stability_over_folds(scored: DataFrame, folds: int = 5, embargo_days: int =
 
 
 def rank_models(scored: DataFrame, task: str, model: str) -> DataFrame:
-    """Each model's metrics on each task, and its ``model_rank`` there by average precision."""
+    """Each model's metrics on each task, and its ``model_rank`` there by average precision.
+
+    The last digits depend on the order of summation, so they are not allowed to break a tie.
+    """
     best_first = Window.partitionBy(task).orderBy(F.desc_nulls_last(F.round("ap", 12)), model)
     metrics = ranking_metrics(scored, [task, model])
     return metrics.withColumn("model_rank", F.row_number().over(best_first))

@@ -9,6 +9,7 @@ from firstuse.evaluation.decisions import outcome_counts, rates
 from firstuse.features.states import OTHER_STATE
 from firstuse.functions.text import name_or_none
 from firstuse.operators.grouping import commonest_or, long_form
+from firstuse.sources.scratch import materialise
 
 REPORTED_STATES = 10
 
@@ -44,6 +45,7 @@ def group_rates(scored: DataFrame, selected: Column, attributes: Mapping[str, Co
 
 def with_parity_gaps(groups: DataFrame) -> DataFrame:
     """Add each attribute's demographic parity and equalised odds gaps to its group rates."""
+    groups = materialise(groups)
     gaps = groups.groupBy("attribute").agg(
         F.expr("max(selection_rate) - min(selection_rate) AS dp_diff"),
         F.expr("greatest(max(tpr) - min(tpr), max(fpr) - min(fpr)) AS eo_diff"),

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firstuse.sources.batches import MissingColumnsError
 
@@ -34,6 +33,7 @@ def align_features(
         raise MissingColumnsError(f"missing features: {', '.join(missing)}")
     if missing:
         log.warning("features missing from the batch count as null: %s", ", ".join(missing))
-    values = [f"double({'NULL' if name in missing else f'`{name}`'}) AS `{name}`" for name in features]
+    sources = {name: "NULL" if name in missing else f"`{name}`" for name in features}
+    values = [f"double({source}) AS `{name}`" for name, source in sources.items()]
     dropped = [name for name in present if name not in features and name not in keep]
     return Alignment(rows.selectExpr(*[f"`{name}`" for name in keep], *values), dropped, missing)

@@ -34,11 +34,14 @@ class StateSpellings:
             },
         )
 
-    def code(self, state_name: Column) -> Column:
-        """The code of a state given by code or by name in any case and accents; else ``OT``."""
+    def code(self, state_name: Column, cleaned: Column | None = None) -> Column:
+        """The code of a state given by code or by name in any case and accents; else ``OT``.
+
+        A caller that already has the name's :func:`plain_letters` passes them as ``cleaned``.
+        """
         return F.coalesce(
             mapped(F.upper(state_name), self.codes, "string"),
-            mapped(plain_letters(state_name), self.names, "string"),
+            mapped(plain_letters(state_name) if cleaned is None else cleaned, self.names, "string"),
             F.lit(OTHER_STATE),
         )
 

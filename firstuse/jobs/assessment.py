@@ -93,7 +93,8 @@ def out_of_fold_audit(
     Returns each user's ``fold``, ``score`` (null in fold 0) and whether a campaign on the best
     tenth has them ``selected``. Writes ``metrics``, ``reliability``, ``fairness`` and ``drift``.
     """
-    users, groups = labelled_users(signups, config.label), ["gender", "channel_detail", "state_abbr"]
+    users = labelled_users(signups, config.label)
+    groups = ["gender", "channel_detail", "state_abbr"]
     unembargoed = replace(config, embargo_days=0, sample_pct=100)
     examples = Examples.prepare(users, F.lit(True), spellings, unembargoed, groups, scale=False)
     model = FoldEnsemble.fit(examples.folds, config.boosting, ClassSizes.ratio_weight)
@@ -142,8 +143,8 @@ def leakage_comparison(
         unseen = _unseen(scored, F.when(is_holdout, "holdout").otherwise("oof"))
         return unseen.withColumn("variant", F.lit(variant))
 
-    both = in_parallel(spark, [partial(scores_of, "clean", clean), partial(scores_of, "leaky", leaky)])
-    scores = store(DataFrame.union(*both), f"{folder}/scores")
+    variants = [partial(scores_of, "clean", clean), partial(scores_of, "leaky", leaky)]
+    scores = store(DataFrame.union(*in_parallel(spark, variants)), f"{folder}/scores")
     candidates = clean.matrix.transform(users, ["label", *hindsight])
     names = [*clean.matrix.feature_names, *hindsight]
     reports = {

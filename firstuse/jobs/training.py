@@ -1,6 +1,5 @@
 """Training the activation and first-transaction models, and saving them as a bundle."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame

@@ -65,7 +65,8 @@ class Booster:
         )
         if len({row.stops for row in counts}) == 2:
             estimator.setValidationIndicatorCol("stops")
-        trees = estimator.fit(marked.select("label", "stops", weight.alias("weight"), _vector(marked)))
+        weighted = marked.select("label", "stops", weight.alias("weight"), _vector(marked))
+        trees = estimator.fit(weighted)
         return cls(trees.setProbabilityCol("").setRawPredictionCol("_margins"))
 
     def with_log_odds(self, rows: DataFrame, name: str) -> DataFrame:
@@ -84,8 +85,9 @@ class Booster:
         Spark's boosting does not start from the base rate, and is slow to reach a low one. The
         offset is solved on a histogram of the log-odds, and changes no ranking.
         """
-        step = F.expr(f"rint(least(greatest(x, -{_LOG_ODDS_LIMIT}), {_LOG_ODDS_LIMIT}) * 100) / 100")
-        scored = Booster(self.trees).with_log_odds(examples, "x")
+        bounded = f"least(greatest(log_odds, -{_LOG_ODDS_LIMIT}), {_LOG_ODDS_LIMIT})"
+        step = F.expr(f"rint({bounded} * 100) / 100")
+        scored = Booster(self.trees).with_log_odds(examples, "log_odds")
         histogram = scored.groupBy(step).agg(F.count("*"), F.sum("label")).collect()
         log_odds, rows, positives = np.array(sorted(histogram), dtype=float).T
         low, high = -_LOG_ODDS_LIMIT, _LOG_ODDS_LIMIT
@@ -151,7 +153,8 @@ class CalibratedBooster:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "CalibratedBooster":
         """Read what :meth:`save` wrote."""
-        return cls(Booster.load(spark, folder), IsotonicRegressionModel.load(f"{folder}/calibrator"))
+        booster = Booster.load(spark, folder)
+        return cls(booster, IsotonicRegressionModel.load(f"{folder}/calibrator"))
 
 
 @dataclass(frozen=True)
@@ -185,4 +188,5 @@ def unseen_score() -> Column:
 
     That is its own fold's score if the fold validates it, and the mean for rows outside training.
     """
-    return F.expr("CASE WHEN fold IS NULL THEN score WHEN is_validated THEN fold_scores[fold - 1] END")
+    own_fold = F.expr("fold_scores[fold - 1]")
+    return F.when(F.col("fold").isNull(), F.col("score")).when(F.col("is_validated"), own_fold)

@@ -62,7 +62,10 @@ class ClassModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees with their class names."""
-        saves = [partial(one.save, spark, f"{folder}/class-{n}") for n, one in self.boosters.items()]
+        saves = [
+            partial(booster.save, spark, f"{folder}/class-{number}")
+            for number, booster in self.boosters.items()
+        ]
         in_parallel(spark, saves)
         classes = {"class_names": self.class_names, "present": self.present}
         write_document(spark, f"{folder}/classes.json", classes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstuse.config import SEED
-from firstuse.evaluation.ranking import ranking_metrics
+from firstuse.evaluation.ranking import ranking_metrics, tally_metrics
 from firstuse.functions.literals import constant
 from firstuse.models.boosting import CalibratedBooster
 from firstuse.operators.ordering import rank_rows
@@ -45,10 +45,14 @@ def permutation_importances(
     scored = materialise(model.with_probability(examples.select("id", "label", "features")))
     base = ranking_metrics(scored).first()
     swaps = _with_donors(scored, repeats, seed).selectExpr(
-        "repeat", "label", "score AS before", "features", "posexplode(donor) AS (place, value)"
+        "repeat",
+        "label",
+        "score AS before",
+        "features",
+        "size(features) AS width",
+        "posexplode(donor) AS (place, value)",
     )
-    swapped = f"""concat(
-        slice(features, 1, place), array(value), slice(features, place + 2, {len(feature_names)}))"""
+    swapped = "concat(slice(features, 1, place), array(value), slice(features, place + 2, width))"
     changed = swaps.where("value != features[place]").withColumn("features", F.expr(swapped))
     unchanged = swaps.where("value = features[place]").withColumn("score", F.col("before"))
     tally = materialise(
@@ -60,7 +64,7 @@ def permutation_importances(
     shuffles = ["place", "repeat"]
     base_ap = F.lit(base.ap).cast("double")
     falls = (
-        ranking_metrics(tally, shuffles, weight="rows")
+        tally_metrics(tally, shuffles)
         .join(tally.where("moved").select(*shuffles).distinct(), shuffles)
         .groupBy("place")
         .agg((F.sum(base_ap - F.col("ap")) / repeats).alias("importance"))

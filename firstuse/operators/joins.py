@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 128
@@ -23,14 +24,24 @@ def join_lookup(
     """Join rows to a lookup that has one row per key; ``how`` is left, inner or left_semi.
 
     The lookup is measured first, so pass one that is cheap to read twice. It is broadcast if its
-    rows take at most ``broadcast_bytes`` as JSON; beyond that the join is a salted shuffle.
+    rows take at most ``broadcast_bytes``; beyond that the join is a salted shuffle.
     """
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    if (size or 0) <= broadcast_bytes:
+    if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Eight bytes for each row and value, plus the length of texts and of nested values as JSON."""
+    lengths = [f"{8 * (len(rows.columns) + 1)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            lengths.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            lengths.append(f"coalesce(octet_length(to_json(`{field.name}`)), 0)")
+    return rows.selectExpr(f"sum({' + '.join(lengths)})").first()[0] or 0
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle join that spreads the commonest keys of ``rows`` over all partitions.
 

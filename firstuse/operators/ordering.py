@@ -80,7 +80,8 @@ def with_ranges(rows: DataFrame, order: Sequence[str], by: Sequence[str]) -> tup
         return rows.withColumn(RANGE, F.lit(0)), 0
     array_type = ArrayType(keyed.schema["_key"].dataType)
     literal = F.from_json(F.lit(f"[{','.join(boundaries)}]"), array_type, _EXACT_JSON)
-    placed = count_below(keyed.withColumn("_cuts", literal), "_key", "_cuts", len(boundaries), RANGE)
+    keyed = keyed.withColumn("_cuts", literal)
+    placed = count_below(keyed, "_key", "_cuts", len(boundaries), RANGE)
 
     def in_group_of(cut: str) -> str:
         same = [f"get(_cuts, {cut}).k{place} <=> _key.k{place}" for place in range(len(by))]

@@ -14,6 +14,8 @@ from firstuse.operators.ordering import rank_values
 from firstuse.sources.scratch import materialise
 
 QUARTILES = {"p25": 25, "p50": 50, "p75": 75}
+# A test per step skips the most ranges, but many of them make the generated code slow.
+MAX_STEPS_TESTED_APART = 3
 
 
 def quantile_grid(
@@ -34,8 +36,8 @@ def quantile_grid(
     """
     lowest = f"if(first_pos = 1, 0, (first_pos - 2) * {parts} div (n - 1) + 1)"
     highest = f"if(row_pos = n, {parts}, (row_pos * {parts} - 1) div (n - 1))"
-    if isinstance(steps, range) and steps.step == 1:
-        wanted = f"greatest({lowest}, {steps[0]}) <= least({highest}, {steps[-1]})"
+    if len(steps) > MAX_STEPS_TESTED_APART:
+        wanted = f"greatest({lowest}, {min(steps)}) <= least({highest}, {max(steps)})"
     else:
         wanted = " OR ".join(f"({lowest} <= {step} AND {step} <= {highest})" for step in steps)
     neighbours = (

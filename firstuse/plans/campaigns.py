@@ -58,12 +58,8 @@ def campaign_business_projection(spark: SparkSession, data_dir: str) -> DataFram
 def min_cost_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest threshold on a coarse and on a fine grid, for three pairs of error costs."""
     scored = labelled_scores(score_log(spark, data_dir))
-    central, full = (
-        cheapest_thresholds(scored, COST_SETTINGS, grid).withColumn("grid", F.lit(name))
-        for name, grid in (("central", CENTRAL_GRID), ("full", FULL_GRID))
-    )
-    both = central.unionByName(full).withColumns(rates())
-    return both.select(
+    cheapest = cheapest_thresholds(scored, COST_SETTINGS, (CENTRAL_GRID, FULL_GRID))
+    return cheapest.withColumns(rates()).select(
         *("grid", "cost_fp", "cost_fn", "threshold", "total_cost", *OUTCOMES),
         *("precision_rate", "recall_rate", "npv"),
     )

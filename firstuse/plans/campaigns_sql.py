@@ -60,7 +60,8 @@ WITH placed AS (
     SELECT artifact_version, point * (n - 1) // greatest(1, least(200, n) - 1) AS cut_pos
     FROM (SELECT *, unnest(range(least(200, n))) AS point FROM placed WHERE cut_pos = 0)
 )
-SELECT *, row_number() OVER (PARTITION BY artifact_version ORDER BY npv DESC, cut_pos) = 1 AS is_best
+SELECT *,
+       row_number() OVER (PARTITION BY artifact_version ORDER BY npv DESC, cut_pos) = 1 AS is_best
 FROM placed JOIN cuts USING (artifact_version, cut_pos)"""
 
 _CHANNEL_THRESHOLDS = f"""

@@ -7,7 +7,7 @@ from firstuse.cohort.labels import labels_by_hours
 from firstuse.cohort.ledger import counted_transactions, daily_activity
 from firstuse.cohort.profiles import cohort_members, cohort_profiles
 from firstuse.cohort.refresh import DailyTotals, LabelTable
-from firstuse.cohort.reports import channel_mix, funnel
+from firstuse.cohort.reports import channel_mix, funnel, timing_curve
 from firstuse.cohort.rules import audit_rules, remap_impact
 from firstuse.config import LABEL
 from firstuse.functions.numbers import currency
@@ -51,6 +51,13 @@ def activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(cohort_profiles(tables, COHORT), counted_transactions(tables, COHORT), COHORT)
 
 
+def activation_timing_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each channel's users activate, day by day over their first thirty."""
+    tables = Tables(spark, data_dir)
+    transactions = counted_transactions(tables, COHORT)
+    return timing_curve(cohort_profiles(tables, COHORT), transactions, COHORT)
+
+
 def activation_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of transaction with which each month's signups first used the wallet."""
     tables = Tables(spark, data_dir)

@@ -91,6 +91,16 @@ SELECT date_trunc('month', signup_date)::DATE AS signup_month,
        quantile_cont(first_day - signup_date, 0.5) AS median_days
 FROM profiles LEFT JOIN early USING (user_id) GROUP BY 1, 2"""
 
+ACTIVATION_TIMING_CURVE = f"""{_COHORT}, waits AS (
+    SELECT coalesce(channel_detail, 'None') AS channel_detail,
+           min(tx_date - signup_date) FILTER (is_early) AS waited
+    FROM profiles LEFT JOIN transactions USING (user_id) GROUP BY user_id, 1
+)
+SELECT channel_detail, nth::INT AS day, count(*) FILTER (waited = nth) AS activated,
+       count(*) AS signups, count(*) FILTER (waited <= nth) / signups AS cumulative_rate,
+       activated / nullif(count(*) FILTER (waited >= nth OR waited IS NULL), 0) AS hazard
+FROM waits, range(30) days(nth) GROUP BY channel_detail, nth"""
+
 ACTIVATION_CHANNEL_MIX = f"""{_COHORT}, firsts AS (
     SELECT DISTINCT ON (user_id) user_id, tx_type AS first_tx_type
     FROM transactions ORDER BY user_id, tx_ts, tx_id

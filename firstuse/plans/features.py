@@ -47,8 +47,9 @@ def _days_card_came_first() -> Column:
 def state_code_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's free-text state, cleaned and as a two-letter code."""
     name = F.col("state_name")
-    code = _states(spark, data_dir).code(name)
-    return _per_user(spark, data_dir, {"state_clean": plain_letters(name), "state_abbr": code})
+    code = _states(spark, data_dir).code(name, F.col("state_clean"))
+    cleaned = signups(spark, data_dir).withColumn("state_clean", plain_letters(name))
+    return cleaned.select("user_id", "state_clean", code.alias("state_abbr"))
 
 
 def signup_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:

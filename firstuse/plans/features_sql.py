@@ -165,7 +165,8 @@ WITH features AS (
     FROM labelled_signups
 ), filled AS (
     SELECT user_id, feature, x IS NULL AS was_missing, coalesce(x, middle) AS imputed
-    FROM features JOIN (SELECT feature, median(x) AS middle FROM features GROUP BY 1) USING (feature)
+    FROM features
+    JOIN (SELECT feature, median(x) AS middle FROM features GROUP BY 1) USING (feature)
     WHERE middle IS NOT NULL
 )
 SELECT *, (imputed - avg(imputed) OVER w) / coalesce(nullif(stddev_pop(imputed) OVER w, 0), 1)

@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 
 from firstuse.features.alignment import align_features
 from firstuse.features.scaling import RobustScaler
-from firstuse.features.signup import age_years, gender_bin
+from firstuse.features.signup import (
+    CHANNEL_CODES,
+    GENDER_CODES,
+    USER_TYPE_CODES,
+    age_years,
+    gender_bin,
+)
 from firstuse.functions.scores import class_columns, recommendation
 from firstuse.operators.splits import TimeSplit
 from firstuse.plans.inputs import score_log, signups_with_outcome
 from firstuse.predictions.current import CurrentScores
 from firstuse.predictions.monitoring import run_contents, run_summaries
-from firstuse.sources.batches import REQUIRED_COLUMNS, BatchSource
+from firstuse.sources.batches import REQUIRED_COLUMNS, BatchSource, column_quality
 from firstuse.sources.csv_files import csv_writer
 from firstuse.sources.files import read_document, write_document
 from firstuse.sources.scratch import materialise, scratch_folder
@@ -34,15 +40,22 @@ def _two_loads(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def scoring_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring batch after delivery as CSV: every line, typed, with its invalid values counted."""
+    """Every line of the batch after delivery as CSV, typed and with its invalid values counted."""
     delivery = scratch_folder(spark, "delivery")
     csv_writer(Tables(spark, data_dir).as_stored("scoring_batch")).save(delivery)
     return BatchSource(delivery, "csv").ingest(spark)
 
 
+def scoring_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the batch, how many values are missing, invalid or unknown to the model."""
+    known = {"gender": GENDER_CODES, "user_type": USER_TYPE_CODES, "channel_detail": CHANNEL_CODES}
+    return column_quality(Tables(spark, data_dir).as_stored("scoring_batch"), known)
+
+
 def signup_backfill_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """January 2024's signups with just the columns that scoring needs."""
-    source = BatchSource(Tables(spark, data_dir).path("labelled_signups"), condition=BACKFILL_PERIOD)
+    stored = Tables(spark, data_dir).path("labelled_signups")
+    source = BatchSource(stored, condition=BACKFILL_PERIOD)
     return source.read(spark).select("user_id", *REQUIRED_COLUMNS)
 
 

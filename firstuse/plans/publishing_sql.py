@@ -30,6 +30,23 @@ SCORING_BATCH_INGEST = f"""
 SELECT typed.*, {_LOST} AS bad_values
 FROM (SELECT line_id, {_TYPED} FROM scoring_batch) typed JOIN scoring_batch raw USING (line_id)"""
 
+SCORING_BATCH_QUALITY = f"""
+WITH cells AS (
+    SELECT unnest({list(_BATCH_TYPES)}) AS column_name,
+           unnest([{", ".join(f"nullif(raw.{name}, '')" for name in _BATCH_TYPES)}]) AS given,
+           unnest([{", ".join(f"typed.{name} IS NULL" for name in _BATCH_TYPES)}]) AS is_lost
+    FROM ({SCORING_BATCH_INGEST}) typed JOIN scoring_batch raw USING (line_id)
+), known(column_name, names) AS (
+    VALUES ('gender', ['female', 'male']), ('user_type', ['HYBRID', 'DIGITAL', 'ANALOG']),
+           ('channel_detail',
+            ['ORGANIC', 'COLLABORATOR', 'POS', 'LOYALTY', 'DIGITAL_ORGANIC', 'DIGITAL'])
+)
+SELECT column_name, count(*) AS n_lines, n_lines - count(given) AS n_missing,
+       count(given) FILTER (is_lost) AS n_invalid,
+       count(given) FILTER (NOT list_contains(names, given)) AS n_unknown,
+       1 - (n_missing + n_invalid + n_unknown) / n_lines AS usable_share
+FROM cells LEFT JOIN known USING (column_name) GROUP BY column_name"""
+
 SIGNUP_BACKFILL_READ = """
 SELECT user_id, signup_ts, signup_date, gender, user_type, channel_detail, birth_state, birth_date,
        state_name
@@ -39,7 +56,8 @@ _AGE = "((signup_ts AT TIME ZONE 'UTC')::DATE - birth_date) / 365.25"
 
 SERVING_FEATURE_ALIGNMENT = f"""
 WITH fitted AS (
-    SELECT quantile_cont({_AGE}, [0.25, 0.5, 0.75]) AS q FROM ({LABELLED_USERS}) WHERE NOT is_holdout
+    SELECT quantile_cont({_AGE}, [0.25, 0.5, 0.75]) AS q
+    FROM ({LABELLED_USERS}) WHERE NOT is_holdout
 )
 SELECT line_id, NULL::DOUBLE AS account_level, coalesce(has_loyalty, 0)::DOUBLE AS has_loyalty,
        (CASE gender WHEN 'female' THEN 1 WHEN 'male' THEN 0 END)::DOUBLE AS gender_bin,

@@ -56,7 +56,8 @@ WITH placed AS (
            count(*) OVER () AS n, sum(y) OVER () AS positives
     FROM ({LABELLED_SCORES})
 )
-SELECT pct::INT AS budget_pct, count(*) AS k, count(*) FILTER (y = 1) AS tp, min(score) AS cut_score,
+SELECT pct::INT AS budget_pct, count(*) AS k, count(*) FILTER (y = 1) AS tp,
+       min(score) AS cut_score,
        tp / k AS precision_rate, {share("tp", "positives")} AS recall_rate,
        precision_rate / nullif(positives / n, 0) AS lift
 FROM placed JOIN range(1, 21) budgets(pct) ON place <= greatest(1, n * pct // 100)

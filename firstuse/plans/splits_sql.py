@@ -24,7 +24,8 @@ WITH instants AS (
     SELECT signup_ts, row_number() OVER (ORDER BY signup_ts) - 1 AS place, count(*) OVER () AS size
     FROM labelled_signups GROUP BY signup_ts
 ), folds AS (
-    SELECT fold::INT AS fold, signup_ts AS val_start, lead(signup_ts) OVER (ORDER BY fold) AS val_end
+    SELECT fold::INT AS fold, signup_ts AS val_start,
+           lead(signup_ts) OVER (ORDER BY fold) AS val_end
     FROM instants JOIN range(5) numbers(fold) ON place = fold * (size - 1) // 5
 ), gapped AS (
     SELECT *, val_start - to_hours(24 * gap_days) AS cut

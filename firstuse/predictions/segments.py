@@ -21,10 +21,11 @@ SEGMENT_COLUMNS = tuple(
 def viable_types(rows: DataFrame) -> DataFrame:
     """Per channel and period, the commonest first transaction type; the smallest name on ties."""
     days = days_to_first()
+    users = [F.count_if(days.between(0, last)).alias(name) for name, (_, last) in PERIODS.items()]
     counts = (
         rows.where("channel_detail IS NOT NULL AND first_tx_type IS NOT NULL")
         .groupBy("channel_detail", "first_tx_type")
-        .agg(*[F.count_if(days.between(0, last)).alias(name) for name, (_, last) in PERIODS.items()])
+        .agg(*users)
     )
     commonest = [
         F.expr(f"""min_by(first_tx_type, struct(-{period}, first_tx_type))

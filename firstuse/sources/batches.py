@@ -1,14 +1,15 @@
 """Signups delivered for scoring: where they come from, what they must hold, how they are typed."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from firstuse.functions.numbers import flag
 from firstuse.functions.parsing import parse_date, parse_flag, parse_instant
+from firstuse.operators.grouping import long_form
 from firstuse.sources.csv_files import csv_reader
 
 SOURCE_FORMATS = ("table", "csv", "parquet")
@@ -84,6 +85,36 @@ class BatchSource:
         return rows if self.limit is None else rows.limit(self.limit)
 
 
+def column_quality(lines: DataFrame, known_values: Mapping[str, Iterable[str]]) -> DataFrame:
+    """Per text column of a delivery: values that are missing, invalid, or not in ``known_values``.
+
+    All three reach a model as missing features, so a change upstream shows only here.
+    """
+    verdicts = {}
+    for name, text in _text_columns(lines).items():
+        verdict = F.when(text.isNull() | (text == ""), "missing")
+        if name in _PARSERS:
+            verdict = verdict.when(_PARSERS[name](text).isNull(), "invalid")
+        if name in known_values:
+            verdict = verdict.when(~text.isin(*known_values[name]), "unknown")
+        verdicts[name] = verdict
+    return (
+        long_form(lines, verdicts, "column_name", "problem")
+        .groupBy("column_name")
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("count_if(problem = 'missing') AS n_missing"),
+            F.expr("count_if(problem = 'invalid') AS n_invalid"),
+            F.expr("count_if(problem = 'unknown') AS n_unknown"),
+            F.expr("count_if(problem IS NULL) / count(*) AS usable_share"),
+        )
+    )
+
+
+def _text_columns(lines: DataFrame) -> dict[str, Column]:
+    return {name: F.col(f"`{name}`") for name, data_type in lines.dtypes if data_type == "string"}
+
+
 def typed_batch(lines: DataFrame) -> DataFrame:
     """Type the text of a batch or stream without losing a line.
 
@@ -91,8 +122,7 @@ def typed_batch(lines: DataFrame) -> DataFrame:
     Columns that arrive typed are left alone.
     """
     typed, bad_values = {}, F.lit(0)
-    for name in (name for name, data_type in lines.dtypes if data_type == "string"):
-        text = F.col(f"`{name}`")
+    for name, text in _text_columns(lines).items():
         if name in _PARSERS:
             typed[name] = _PARSERS[name](text)
             bad_values += flag(typed[name].isNull() & (text != ""))

@@ -32,6 +32,13 @@ def isotonic(labels, scores, at) -> np.ndarray:
     return np.interp(at, points.index, fitted)
 
 
+def is_near_quantile(values, value: float, share: float) -> bool:
+    """Whether some row holding the value is within a thousandth of the rows from that rank."""
+    values = np.asarray(values)
+    positions = np.flatnonzero(np.sort(values) == value) + 1
+    return bool((np.abs(positions - share * len(values)) <= 0.001 * len(values) + 1).any())
+
+
 def clean_state(name: str | None) -> str | None:
     if name is None:
         return None

@@ -98,7 +98,7 @@ _ODD_VALUES = {
 
 
 def write_awkward_tables(data_dir: str, folder: Path) -> None:
-    """The source tables, shuffled, with odd values, contested ids and a score that a third share."""
+    """The source tables, shuffled, with odd values, contested ids and one very common score."""
     draw, tables = random.Random(7), {}
     for name, columns in _ODD_VALUES.items():
         rows = tables[name] = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

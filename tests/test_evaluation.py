@@ -22,7 +22,7 @@ from firstuse.evaluation.thresholds import (
 from firstuse.plans import calibration, campaigns, quality
 from firstuse.predictions.log import labelled_scores
 from firstuse.sources.sinks import store
-from tests.brute_force import auc, average_precision, isotonic
+from tests.brute_force import auc, average_precision, is_near_quantile, isotonic
 from tests.builders import frame, local, source_table
 from tests.compare import assert_same_rows
 
@@ -93,9 +93,7 @@ def test_sketched_quantiles_are_near_in_rank(spark, awkward_dir, valid):
     assert len(found) == 3 * (valid.run_id.nunique() + 1)
     for run_id, pct, n, score in found:
         scores = valid.score if run_id == "ALL" else valid.score[valid.run_id == run_id]
-        slack = 0.001 * n + 1
-        assert n == len(scores) and (scores == score).any()
-        assert (scores < score).sum() + 1 - slack <= n * pct / 100 <= (scores <= score).sum() + slack
+        assert n == len(scores) and is_near_quantile(scores, score, pct / 100)
 
 
 def npv_below(rows, threshold: float) -> float:
@@ -175,4 +173,5 @@ def test_saved_thresholds_decide_later_scores(spark, tmp_path):
     saved = GroupThresholds(store(fitted.table, str(tmp_path)), "team")
     later = frame(spark, [("own", 0.5), ("new", 0.5), (None, 0.75)], "team string, score double")
     decided = saved.decide(later).select("team", "threshold", "predicted")
-    assert_same_rows(decided.collect(), [("own", 0.25, True), ("new", 0.75, False), (None, 0.75, True)])
+    expected = [("own", 0.25, True), ("new", 0.75, False), (None, 0.75, True)]
+    assert_same_rows(decided.collect(), expected)

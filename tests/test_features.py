@@ -19,7 +19,7 @@ from firstuse.features.matrix import NUMERIC_FEATURES, FeatureMatrix
 from firstuse.features.scaling import RobustScaler, Standardiser, sketched_profiles
 from firstuse.plans import features, features_sql
 from firstuse.sources.batches import MissingColumnsError
-from tests.brute_force import clean_state, state_codes, users_with_outcome
+from tests.brute_force import clean_state, is_near_quantile, state_codes, users_with_outcome
 from tests.builders import frame, local, source_table
 from tests.compare import assert_same_rows, run_sql
 
@@ -100,9 +100,8 @@ def test_sketched_statistics_stay_within_their_bounds(spark, awkward_dir):
     ages = np.array([(row.signup_date - row.birth_date).days for row in users.itertuples()])
     found = features.approx_scaler_fit(spark, awkward_dir).where("feature = 'age_days'").first()
     assert (found.n, found.n_distinct) == (len(ages), len(set(ages)))
-    slack = 0.001 * len(ages) + 1
     for share, value in ((0.25, found.p25), (0.5, found.p50), (0.75, found.p75)):
-        assert (ages < value).sum() + 1 - slack <= share * len(ages) <= (ages <= value).sum() + slack
+        assert is_near_quantile(ages, value, share)
 
 
 def test_standardiser_applies_its_fit_to_other_rows(spark):

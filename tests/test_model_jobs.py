@@ -108,7 +108,8 @@ def test_medium_model_scores_everyone(spark, data_dir, users):
 
 
 def test_logistic_baseline_reaches_the_optimum_of_newtons_method(spark, awkward_dir):
-    users = users_with_outcome(awkward_dir).merge(local(models.logistic_baseline(spark, awkward_dir)))
+    predicted = local(models.logistic_baseline(spark, awkward_dir))
+    users = users_with_outcome(awkward_dir).merge(predicted)
     traits = pd.get_dummies(users[["gender", "user_type", "channel_detail"]]).assign(
         loyal=users.has_loyalty == 1,
         card=pd.to_datetime(users.card_linked_date) <= pd.to_datetime(users.signup_date),
@@ -133,7 +134,8 @@ def test_logistic_baseline_needs_both_classes(tables):
 def test_forest_beats_the_channel_rate_on_the_holdout(extract, users):
     known = labelled_users(extract[0], LABEL)
     held_out = TimeSplit.of(known).is_holdout
-    scored = forest_scores(known.where(~held_out), known.where(held_out), extract[1], Forest(trees=30))
+    parts = known.where(~held_out), known.where(held_out)
+    scored = forest_scores(*parts, extract[1], Forest(trees=30))
     holdout = users.merge(local(scored), left_on="user_id", right_on="id")
     assert len(holdout) == users.held_out.sum()
     by_channel = channel_rates(users[~users.held_out], holdout)
@@ -182,13 +184,15 @@ def test_horizon_validation_uses_the_purged_folds(extract, data_dir, tmp_path, m
         assert row.auc > (0.6 if row.horizon == "W0" else 0.5)
 
     forbid_fitting(monkeypatch)
-    assert_same_rows(validate_horizons(extract[0], str(tmp_path), QUICK_HORIZONS).collect(), summary)
+    resumed = validate_horizons(extract[0], str(tmp_path), QUICK_HORIZONS)
+    assert_same_rows(resumed.collect(), summary)
 
 
 def test_cumulative_probabilities_beat_the_channel_rate(extract, everyone, tmp_path):
     scores = local(calibrate_cumulative(extract[0], str(tmp_path), SMALL_TREES))
     for horizon in CUMULATIVE_HORIZONS:
-        rows = everyone.merge(scores[scores.horizon == horizon.name], left_on="user_id", right_on="id")
+        own = scores[scores.horizon == horizon.name]
+        rows = everyone.merge(own, left_on="user_id", right_on="id")
         assert len(rows) == len(everyone) and (rows.label == rows[horizon.label]).all()
         assert rows.score.mean() == pytest.approx(rows.label.mean(), abs=0.02)
         by_channel = channel_rates(rows, rows, "label")

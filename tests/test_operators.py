@@ -50,7 +50,8 @@ def ranked_by_hand() -> list[tuple]:
     for members in by_team(skewed_rows()):
         members.sort(key=lambda row: (-row[2], row[0]))
         hits = list(accumulate(row[3] for row in members))
-        expected += [(*row, n + 1, len(members), hits[n], hits[-1]) for n, row in enumerate(members)]
+        for place, row in enumerate(members):
+            expected.append((*row, place + 1, len(members), hits[place], hits[-1]))
     return expected
 
 
@@ -159,7 +160,8 @@ def test_stratified_folds_share_each_class_evenly(spark):
 @pytest.mark.parametrize(("per_day", "validated"), [(50, 100), (49, 196)])
 def test_embargo_gives_way_when_it_leaves_under_a_hundred_rows(spark, per_day, validated):
     days = [date(2024, 1, 1) + timedelta(days=number // per_day) for number in range(8 * per_day)]
-    folded = local(expanding_folds(frame(spark, enumerate(days), "id int, signup_date date"), "id", 1))
+    rows = frame(spark, enumerate(days), "id int, signup_date date")
+    folded = local(expanding_folds(rows, "id", folds=1))
     assert folded.is_validated.sum() == validated
     assert set(folded.query("fold == 1").train_end) == {date(2024, 1, 4)}
 

@@ -30,7 +30,8 @@ def test_csv_parquet_and_table_give_the_same_batch(spark, awkward_dir, tmp_path)
     csv_writer(batch.select(*reversed(batch.columns))).save(str(tmp_path))
     expected = BatchSource(path).ingest(spark)
     for source in (BatchSource("delivered", "table"), BatchSource(str(tmp_path), "csv")):
-        assert_same_rows(source.ingest(spark).select(*expected.columns).collect(), expected.collect())
+        ingested = source.ingest(spark).select(*expected.columns)
+        assert_same_rows(ingested.collect(), expected.collect())
 
 
 def test_sources_check_format_and_columns(spark, tables):

@@ -88,12 +88,12 @@ def test_missing_features_fail_unless_lenient(bundle, tables):
     assert_well_formed(local(bundle.score(batch, ["line_id"], strict=False)))
 
 
-def test_training_refuses_missing_columns_and_a_used_folder(tables, bundle_folder, folder, tmp_path):
+def test_training_refuses_missing_columns_and_a_used_folder(tables, bundle_folder, tmp_path):
     signups, *catalogues = training_inputs(tables)
     with pytest.raises(MissingColumnsError, match="signup_ts"):
         train_models(signups.drop("signup_ts"), *catalogues, str(tmp_path))
     with pytest.raises(FileExistsError):
-        train_models(signups, *catalogues, str(folder))
+        train_models(signups, *catalogues, str(Path(bundle_folder).parent))
 
 
 @pytest.mark.parametrize("part", ["_SUCCESS", "calibrator", "fold-5", "first_tx"])
