@@ -35,18 +35,14 @@ def _brier() -> Column:
     return F.expr(f"sum({errors}) / sum(ties) AS brier")
 
 
-def ranking_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def ranking_metrics(
+    scored: DataFrame, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """``n``, ``positives``, ``ap``, ``auc`` and ``brier`` of each group that has rows.
 
-    The input is read once, into a count per distinct score, so it may be costly to compute.
+    With ``weight``, a row stands for that many, and its ``label`` counts their positives.
     """
-    counts = [F.count("*").alias("rows"), F.sum("label").alias("label")]
-    return tally_metrics(materialise(scored.groupBy(*by, "score").agg(*counts)), by)
-
-
-def tally_metrics(tally: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The same metrics from stored counts: ``rows`` per score, ``label`` of them positive."""
-    steps = rank_values(tally, "score", by, ["label"], descending=True, weight="rows")
+    steps = rank_values(scored, "score", by, ["label"], descending=True, weight=weight)
     return steps.groupBy(*by).agg(*_step_metrics(), _brier()).where("n > 0")
 
 
@@ -108,8 +104,7 @@ def estimated_metrics(scored: DataFrame, by: Sequence[str], tolerance: float = 0
     if doubtful.isEmpty():
         return certain
     rest = join_lookup(scored.select("*", group), doubtful, ["group"], "left_semi")
-    exact = ranking_metrics(materialise(rest.select(*by, "score", "label")), by)
-    return certain.unionByName(exact.drop("brier"))
+    return certain.unionByName(ranking_metrics(rest, by).drop("brier"))
 
 
 def precision_recall_curve(scored: DataFrame) -> DataFrame:

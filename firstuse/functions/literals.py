@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 def constant(value: object, data_type: str) -> Column:
     """A list or dict as one literal of ``data_type``, however many entries it has."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type, {"mode": "FAILFAST"})
 
 
 def mapped(key: Column | str, mapping: Mapping[str, object], value_type: str = "int") -> Column:
     """The value that ``mapping`` holds for the exact text ``key``, else null."""
-    return F.try_element_at(constant(dict(mapping), f"map<string,{value_type}>"), key)
+    keys = constant(list(mapping), "array<string>")
+    values = constant(list(mapping.values()), f"array<{value_type}>")
+    return F.try_element_at(F.map_from_arrays(keys, values), key)

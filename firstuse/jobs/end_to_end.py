@@ -9,7 +9,6 @@ from firstuse.cohort.profiles import user_profiles, with_loyalty
 from firstuse.config import CohortConfig, TrainingConfig
 from firstuse.jobs.scoring import Run, score_batch
 from firstuse.jobs.training import train_models
-from firstuse.sources.batches import BatchSource
 from firstuse.sources.files import claim_folder, is_complete, resumable_table
 from firstuse.sources.sinks import store
 from firstuse.sources.tables import Tables
@@ -43,8 +42,7 @@ def ledger_to_scores(
 
     def score_newcomers() -> DataFrame:
         profiles = user_profiles(tables, config.cohort_end, config.tomorrow, config.zone)
-        store(with_loyalty(profiles, tables["loyalty_users"]), f"{folder}/newcomers")
-        source, ids = BatchSource(f"{folder}/newcomers"), ("user_id", "channel_detail")
-        return score_batch(spark, bundle, source, run, f"{folder}/scoring", id_columns=ids)
+        users, ids = with_loyalty(profiles, tables["loyalty_users"]), ("user_id", "channel_detail")
+        return score_batch(spark, bundle, users, run, f"{folder}/scoring", id_columns=ids)
 
     return resumable_table(spark, f"{folder}/predictions", score_newcomers)

@@ -50,7 +50,7 @@ class Run:
 def score_batch(
     spark: SparkSession,
     bundle_folder: str,
-    source: BatchSource,
+    source: BatchSource | DataFrame,
     run: Run,
     folder: str,
     *,
@@ -58,7 +58,7 @@ def score_batch(
     history_table: str | None = None,
     id_columns: Sequence[str] = ID_COLUMNS,
 ) -> DataFrame:
-    """Score every line of the source and return the predictions in the published schema.
+    """Score every line of a batch, or every row of typed signups, and return the predictions.
 
     Writes CSV to ``runs/run_id=<id>`` and ``latest``, and then ``metadata/<id>.json``; a rerun
     replaces them. An empty batch writes nothing. ``history_table`` gains the run unless it has it
@@ -66,7 +66,8 @@ def score_batch(
     """
     started = datetime.now(UTC)
     bundle = ModelBundle.load(spark, bundle_folder)
-    lines = source.ingest(spark)
+    is_delivered = isinstance(source, BatchSource)
+    lines = source.ingest(spark) if is_delivered else source.withColumn("bad_values", F.lit(0))
     keep = [*(name for name in id_columns if name in lines.columns), "signup_date"]
     scored = materialise(bundle.score(lines, [*keep, "bad_values"], strict))
     predictions = _published_form(scored, keep, bundle, run)
@@ -90,7 +91,7 @@ def score_batch(
         "finished_at": finished,
         "duration_seconds": (finished - started).total_seconds(),
         "bundle": bundle_folder,
-        "source": asdict(source),
+        "source": asdict(source) if is_delivered else {"format": "dataframe"},
         "versions": {"firstuse": __version__, "spark": spark.version},
         "n_features": len(bundle.matrix.feature_names),
         "n_lines": lines_in,

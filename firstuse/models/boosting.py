@@ -1,5 +1,6 @@
 """Boosted trees that give probabilities: plain, calibrated, and averaged over folds."""
 
+import threading
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,32 +17,33 @@ from firstuse.config import Boosting
 from firstuse.models.examples import Fold
 from firstuse.operators.splits import TooFewRowsError
 from firstuse.operators.weights import ClassSizes
-from firstuse.session import in_parallel
+from firstuse.session import CONCURRENT_JOBS, in_parallel
 from firstuse.sources.files import read_document, write_document
 from firstuse.sources.scratch import checkpoint_root
 
 type Weighting = Callable[[ClassSizes], Column]
 
 _LOG_ODDS_LIMIT = 30.0
+# Each running fit caches its own binned copy of the rows, so only so many may run at once.
+_FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
 
 
 @dataclass(frozen=True)
-class Booster:
-    """A boosted-tree classifier, and an ``offset`` that is added to its log-odds."""
+class TrainingSet:
+    """Examples in the form Spark ML takes, which fits with different settings can share."""
 
-    trees: GBTClassificationModel
-    offset: float = 0.0
+    rows: DataFrame
+    stops_early: bool
 
     @classmethod
-    def fit(
+    def of(
         cls,
         examples: DataFrame,
         settings: Boosting,
         weighting: Weighting | None = None,
         weighted_by: str = "label",
-    ) -> "Booster":
-        """Fit on the examples, weighting them by the size of their class in ``weighted_by``."""
-        checkpoint_root(examples.sparkSession)
+    ) -> "TrainingSet":
+        """Set the stopping rows aside, and weight by the sizes of the ``weighted_by`` classes."""
         draw = F.xxhash64(F.lit("stopping"), F.lit(settings.seed), "id") / 2.0**64 + 0.5
         marked = examples.withColumn("stops", draw < settings.stopping_share)
         counts = marked.groupBy(weighted_by, "stops").count().collect()
@@ -50,7 +52,16 @@ class Booster:
         sizes = Counter()
         for number, _, rows in counts:
             sizes[number] += rows
-        weight = weighting(ClassSizes(weighted_by, dict(sizes))) if weighting else F.lit(1.0)
+        is_weighted = weighting and len(sizes) > 1
+        weight = weighting(ClassSizes(weighted_by, dict(sizes))) if is_weighted else F.lit(1.0)
+        return cls(
+            marked.select("label", "stops", weight.alias("weight"), _vector(marked)),
+            stops_early=len({row.stops for row in counts}) == 2,
+        )
+
+    def boost(self, settings: Boosting) -> "Booster":
+        """Grow the trees. Spark cuts their growing lineage in the shared checkpoint folder."""
+        checkpoint_root(self.rows.sparkSession)
         estimator = GBTClassifier(
             featuresCol="_vector",
             weightCol="weight",
@@ -63,11 +74,30 @@ class Booster:
             validationTol=0.0,
             seed=settings.seed,
         )
-        if len({row.stops for row in counts}) == 2:
+        if self.stops_early:
             estimator.setValidationIndicatorCol("stops")
-        weighted = marked.select("label", "stops", weight.alias("weight"), _vector(marked))
-        trees = estimator.fit(weighted)
-        return cls(trees.setProbabilityCol("").setRawPredictionCol("_margins"))
+        with _FIT_SLOTS:
+            trees = estimator.fit(self.rows)
+        return Booster(trees.setProbabilityCol("").setRawPredictionCol("_margins"))
+
+
+@dataclass(frozen=True)
+class Booster:
+    """A boosted-tree classifier, and an ``offset`` that is added to its log-odds."""
+
+    trees: GBTClassificationModel
+    offset: float = 0.0
+
+    @classmethod
+    def fit(
+        cls,
+        examples: DataFrame,
+        settings: Boosting,
+        weighting: Weighting | None = None,
+        weighted_by: str = "label",
+    ) -> "Booster":
+        """Fit one model on the examples; see :meth:`TrainingSet.of`."""
+        return TrainingSet.of(examples, settings, weighting, weighted_by).boost(settings)
 
     def with_log_odds(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the log-odds of label 1. Spark's margin is half of them."""

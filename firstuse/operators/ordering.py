@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from firstuse.functions.literals import constant
+from firstuse.sources.scratch import materialise
 
 RANGE = "_range"
+EVERY_POSITION = "true"
 RANGES_PER_PARTITION = 4
 MAX_RANGES = 16_384
 SAMPLED_KEYS_PER_RANGE = 32
@@ -97,7 +99,7 @@ def rank_rows(
     order: Sequence[str],
     by: Sequence[str] = (),
     sums: Sequence[str] = (),
-    keep: str = "true",
+    keep: str = EVERY_POSITION,
 ) -> DataFrame:
     """Number the rows of each ``by`` group along ``order``.
 
@@ -120,7 +122,7 @@ def rank_values(
     value: str,
     by: Sequence[str] = (),
     sums: Sequence[str] = (),
-    keep: str = "true",
+    keep: str = EVERY_POSITION,
     *,
     descending: bool = False,
     weight: str | None = None,
@@ -130,9 +132,19 @@ def rank_values(
     That row stands for ``ties`` input rows at positions ``first_pos`` to ``row_pos``, and holds
     their ``sums``. Equal values merge before the shuffle. ``weight`` names a column with the
     number of rows that an input row stands for.
+
+    When every position is wanted, the input is read only once, so it may be costly to compute.
     """
     counted = rows.selectExpr(*by, value, *sums, f"{weight or 1} AS ties")
-    return _accumulate(counted, [f"-{value}" if descending else value], by, sums, keep, value)
+    order = [f"-{value}" if descending else value]
+    if keep != EVERY_POSITION:
+        return _accumulate(counted, order, by, sums, keep, merge_on=value)
+    distinct = materialise(counted.groupBy(*by, value).agg(*_totals(sums)))
+    return _accumulate(distinct, order, by, sums, keep)
+
+
+def _totals(sums: Sequence[str]) -> list[Column]:
+    return [F.expr(f"sum({name}) AS {name}") for name in ("ties", *sums)]
 
 
 def _accumulate(
@@ -143,33 +155,43 @@ def _accumulate(
     keep: str,
     merge_on: str | None = None,
 ) -> DataFrame:
-    outputs = {"ties": ("row_pos", "n"), **{c: (f"cum_{c}", f"total_{c}") for c in sums}}
-    totals = [F.expr(f"sum({name}) AS {name}") for name in outputs]
     ranged, last_range = with_ranges(rows, order, by)
-
-    ranges = {}
-    if last_range:
-        # At most 2 * MAX_RANGES + 1 rows, however many rows and groups there are.
-        groups = [F.expr(f"if({RANGE} > 0, {name}, NULL) AS {name}") for name in by]
-        per_range = ranged.groupBy(RANGE, *groups).agg(*totals).coalesce(1)
-        running = _running(per_range, [f"{RANGE} > 0", *by], [RANGE], outputs)
-        judged = _with_first_pos(running).drop(*by).selectExpr("*", f"{keep} AS wanted")
-        ranges = {row[RANGE]: row for row in judged.collect() if row[RANGE] > 0}
+    ranges = _measure_ranges(ranged, by, sums, keep) if last_range else {}
     numbered = [ranges.get(number) for number in range(last_range + 1)]
 
     if not all(row.wanted for row in ranges.values()):
+        # Exploding an empty array drops a row like a filter would, but is not pushed down.
         passes = constant([[1] * (not row or row.wanted) for row in numbered], "array<array<int>>")
         ranged = ranged.withColumn("_pass", F.explode(F.get(passes, RANGE))).drop("_pass")
     if merge_on:
-        ranged = ranged.groupBy(RANGE, *by, merge_on).agg(*totals)
-    ranked = _running(ranged, [RANGE, *by], order, outputs)
+        ranged = ranged.groupBy(RANGE, *by, merge_on).agg(*_totals(sums))
+    ranked = _running(ranged, [RANGE, *by], order, sums)
     if ranges:
-        ranked = ranked.withColumns(_across_ranges(numbered, outputs))
+        ranked = ranked.withColumns(_across_ranges(numbered, sums))
     return _with_first_pos(ranked).drop(RANGE).where(keep)
 
 
+def _measure_ranges(
+    ranged: DataFrame, by: Sequence[str], sums: Sequence[str], keep: str
+) -> dict[int, Row]:
+    """Each range's own, running and group totals, and whether it is ``wanted``.
+
+    This is at most ``2 * MAX_RANGES + 1`` rows, however many rows and groups there are.
+    """
+    groups = [F.expr(f"if({RANGE} > 0, {name}, NULL) AS {name}") for name in by]
+    per_range = ranged.groupBy(RANGE, *groups).agg(*_totals(sums)).coalesce(1)
+    running = _running(per_range, [f"{RANGE} > 0", *by], [RANGE], sums)
+    judged = _with_first_pos(running).drop(*by).selectExpr("*", f"{keep} AS wanted")
+    return {row[RANGE]: row for row in judged.collect() if row[RANGE] > 0}
+
+
+def _output_names(sums: Sequence[str]) -> dict[str, tuple[str, str]]:
+    """For each summed column, the names of its running total and of its total."""
+    return {"ties": ("row_pos", "n"), **{name: (f"cum_{name}", f"total_{name}") for name in sums}}
+
+
 def _running(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], outputs: dict[str, tuple[str, str]]
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], sums: Sequence[str]
 ) -> DataFrame:
     """Add each summed column's running total and total under its two output names."""
     window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)} ROWS BETWEEN"
@@ -177,18 +199,16 @@ def _running(
         "*",
         *[
             f"sum({name}) OVER ({window} UNBOUNDED PRECEDING AND {end}) AS {output}"
-            for name, names in outputs.items()
+            for name, names in _output_names(sums).items()
             for output, end in zip(names, ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
         ],
     )
 
 
-def _across_ranges(
-    ranges: Sequence[Row | None], outputs: dict[str, tuple[str, str]]
-) -> dict[str, Column]:
+def _across_ranges(ranges: Sequence[Row | None], sums: Sequence[str]) -> dict[str, Column]:
     """Turn the totals within a range into those of its whole group."""
     columns = {}
-    for name, (running, total) in outputs.items():
+    for name, (running, total) in _output_names(sums).items():
         before = constant([row[running] - row[name] if row else 0 for row in ranges], "array<long>")
         whole = constant([row[total] if row else None for row in ranges], "array<long>")
         columns[running] = F.expr(running) + F.get(before, RANGE)

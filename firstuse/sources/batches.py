@@ -50,12 +50,17 @@ def require_columns(rows: DataFrame, required: Iterable[str] = REQUIRED_COLUMNS)
 
 @dataclass(frozen=True)
 class BatchSource:
-    """A table name or path, with an optional SQL row condition and row limit."""
+    """A table name or path, with an optional SQL row condition and row limit.
+
+    A CSV file whose values may hold line breaks is read by one task. Deliver a large batch as
+    many files, or turn ``line_breaks`` off so that Spark can split them.
+    """
 
     location: str
     format: str = "parquet"
     condition: str | None = None
     limit: int | None = None
+    line_breaks: bool = True
 
     def __post_init__(self) -> None:
         if self.format not in SOURCE_FORMATS:
@@ -74,10 +79,10 @@ class BatchSource:
             return require_columns(spark.table(self.location))
         if self.format == "parquet":
             return require_columns(spark.read.parquet(self.location))
-        schema = StructType()
-        for name in require_columns(csv_reader(spark).load(self.location)).columns:
+        reader, schema = csv_reader(spark, self.line_breaks), StructType()
+        for name in require_columns(reader.load(self.location)).columns:
             schema.add(name, LongType() if name == "line_id" else StringType())
-        return csv_reader(spark).schema(schema).load(self.location)
+        return reader.schema(schema).load(self.location)
 
     def _choose(self, rows: DataFrame) -> DataFrame:
         if self.condition:
@@ -121,11 +126,10 @@ def typed_batch(lines: DataFrame) -> DataFrame:
     Empty text and invalid values become null, and ``bad_values`` counts a line's invalid ones.
     Columns that arrive typed are left alone.
     """
-    typed, bad_values = {}, F.lit(0)
-    for name, text in _text_columns(lines).items():
-        if name in _PARSERS:
-            typed[name] = _PARSERS[name](text)
-            bad_values += flag(typed[name].isNull() & (text != ""))
-        else:
-            typed[name] = F.when(text != "", text)
-    return lines.withColumns({**typed, "bad_values": bad_values})
+    texts = _text_columns(lines)
+    parsed = {name: _PARSERS[name](text) for name, text in texts.items() if name in _PARSERS}
+    emptied = {name: F.when(text != "", text) for name, text in texts.items()}
+    given = sum((flag(texts[name] != "") for name in parsed), F.lit(0))
+    valid = sum((flag(F.col(name).isNotNull()) for name in parsed), F.lit(0))
+    typed = lines.withColumns({**emptied, **parsed, "bad_values": given})
+    return typed.withColumn("bad_values", F.col("bad_values") - valid)

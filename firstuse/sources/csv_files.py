@@ -13,7 +13,7 @@ _DIALECT = {
 
 # By default Spark reads both a bare empty field and a quoted one as null. Naming two Unicode
 # noncharacters as the null text keeps the first null and the second empty.
-_NEVER_TEXT = "﷐﷑"
+_NEVER_TEXT = "\ufdd0\ufdd1"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -21,7 +21,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**_DIALECT).mode("overwrite")
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that allows line breaks inside quotes and checks every file's header."""
+def csv_reader(spark: SparkSession, line_breaks: bool = True) -> DataFrameReader:
+    """A reader that checks every file's header, and by default allows quoted line breaks."""
     reader = spark.read.format("csv").options(**_DIALECT)
-    return reader.options(multiLine=True, enforceSchema=False, nullValue=_NEVER_TEXT)
+    return reader.options(multiLine=line_breaks, enforceSchema=False, nullValue=_NEVER_TEXT)

@@ -53,7 +53,7 @@ def write_tables(data_dir: str, folder: Path, **replaced: list[dict]) -> str:
 
 ODD_TEXT = ["", " ", "NA", "NULL", "\\N", '"', "a,b", "a\\", "a\r\nb", "a\rb", "#a", " ñ\t", "😀"]
 _ODD_SCORES = [None, math.nan, math.inf, -0.2, 1.5, 0.0, 1.0, 0.07, 0.3]
-_ODD_STATES = [None, "", "ＪＡＬＩＳＣＯ", "nuevo león", "baja\tcalifornia", "ja", " JA", "㎝"]
+_ODD_STATES = [None, "", "ＪＡＬＩＳＣＯ", "nuevo\u00a0león", "baja\tcalifornia", "ja", " JA", "㎝"]
 _ODD_DAYS = ["2025-02-30", "2025-2-3", " 2025-11-01", "2025-11-01\n", "2024-02-29", ""]
 _ODD_INSTANTS = ["2025-11-01 24:00:00", "2025-11-01T10:00:00", "2025-11-01 23:59:59+05:30", ""]
 

@@ -32,7 +32,7 @@ def days_where(spark, condition, first: str, last: str) -> list[str]:
 def test_plain_letters_agrees_with_unicode_on_every_decomposable_character(spark):
     characters = "".join(filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))))
     texts = [characters[start : start + 7] for start in range(0, len(characters), 7)]
-    texts += [None, "", "  san  luis-potosí\t", "México", "ﬁ\n😀ß", "é " * 5_000 + "z"]
+    texts += [None, "", "  san\u00a0 luis-potosí\t", "Me\u0301xico", "ﬁ\n😀ß", "é " * 5_000 + "z"]
     assert_maps(spark, plain_letters, "string", {text: clean_state(text) for text in texts})
 
 

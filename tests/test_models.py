@@ -95,7 +95,7 @@ def test_search_gives_more_trees_to_the_better_setting(fold):
     unable_to_split = replace(QUICK, min_leaf_rows=1_000)
     stages = (Stage(2, max_trees=1), Stage(1, max_trees=3))
     quality = attrgetter("mean_ap")
-    poor, good = search([unable_to_split, QUICK], [fold], stages, Booster.fit, quality)
+    poor, good = search([unable_to_split, QUICK], [fold], stages, quality)
     assert (poor.settings.max_trees, good.settings) == (1, QUICK)
     rows = local(Booster.fit(fold.training, QUICK).with_probability(fold.validation))
     assert good.mean_ap == pytest.approx(average_precision(rows.label, rows.score))

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import asdict
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -52,7 +53,8 @@ def test_condition_and_limit(spark, tables):
 def test_publishing_a_run_again_replaces_only_that_run(spark, tmp_path):
     ddl = "run_id string, note string, score double, at timestamp"
     instant = utc("2025-04-05 13:30:00.000001")
-    kept = [("", note, 0.1 + 0.2, instant) for note in [None, *ODD_TEXT]]
+    notes = [None, *ODD_TEXT, *map("".join, product('a",\\\r\n \0\ufeff', repeat=3))]
+    kept = [("", note, 0.1 + 0.2, instant) for note in notes]
     again = frame(spark, [("007", "new", None, None)], ddl)
     publish_runs(frame(spark, [*kept, ("007", "old", 1.0, None)], ddl), str(tmp_path))
     publish_runs(again, str(tmp_path))
