@@ -18,10 +18,8 @@ from firstuse.cohort.labels import count_labels, signup_window_totals
 from firstuse.cohort.ledger import copy_preference, counted_transactions, within_window
 from firstuse.cohort.profiles import cohort_members
 from firstuse.config import CohortConfig
-from firstuse.functions.numbers import currency, sum_cents
-from firstuse.operators.joins import join_lookup
+from firstuse.functions.numbers import currency
 from firstuse.sources.incremental import NO_LOAD, IncrementalTable
-from firstuse.sources.scratch import materialise
 from firstuse.sources.tables import Tables
 
 _COPY = {
@@ -37,7 +35,8 @@ _JOURNAL_SCHEMA = (
 )
 _LABEL_SCHEMA = """
     user_id string, activation_date_30d date, tx_30d_count bigint, tx_30d_amount double,
-    label_activated_30d int, label_5tx_30d int, latest_tx_date date"""
+    label_activated_30d int, label_5tx_30d int, latest_tx_date date, signup_date date,
+    days array<struct<tx_date date, tx_count bigint, amounts bigint, cents decimal(38,0)>>"""
 _DAILY_SCHEMA = """
     tx_date date, tx_type string, tx_count bigint, amounts bigint, cents decimal(38,0),
     new_user_tx_count bigint"""
@@ -56,10 +55,13 @@ class TransactionJournal:
         """Store the load's transactions that are new or beat the copy counted so far."""
         if not self._entries.is_pending(load):
             return
-        contenders = counted_transactions(self._tables, self._config, ledger)
-        contenders = contenders.withColumn("is_new", F.lit(True))
-        if self._entries.last_load() != NO_LOAD:
-            contenders = contenders.unionByName(self._counted_so_far(ledger))
+        arrived = counted_transactions(self._tables, self._config, ledger)
+        if self._entries.last_load() == NO_LOAD:
+            self._entries.write(load, arrived.withColumn("replaces", F.lit(None)))
+            return
+        contenders = arrived.withColumn("is_new", F.lit(True)).unionByName(
+            self._counted_so_far(ledger).withColumn("is_new", F.lit(False))
+        )
         best_first = Window.partitionBy("tx_id").orderBy(*copy_preference(), "is_new")
         ranked = contenders.withColumns(
             {
@@ -75,9 +77,9 @@ class TransactionJournal:
         lowest, highest = ids.agg(F.min("tx_id"), F.max("tx_id")).first()
         nearby = self._entries.versions().where(F.col("tx_id").between(lowest, highest))
         resent = nearby.drop("replaces").join(ids.distinct(), "tx_id", "left_semi")
-        return self._entries.newest(resent).withColumn("is_new", F.lit(False))
+        return self._entries.newest(resent)
 
-    def changes(self, after: int = NO_LOAD) -> DataFrame:
+    def changes(self, after: int) -> DataFrame:
         """Copies added and withdrawn by later loads, as rows that add up to the net effect.
 
         ``tx_count`` is 1 or -1, ``cents`` has that sign, and ``amounts`` counts non-null amounts.
@@ -94,7 +96,11 @@ class TransactionJournal:
 
 
 class LabelTable:
-    """A stored table of every cohort user's activation labels."""
+    """A stored table of every cohort user's activation labels.
+
+    Each row also keeps the user's totals per active day, which the calendar bounds. A load adds
+    its changes to those, and never reads a user's earlier transactions again.
+    """
 
     def __init__(self, tables: Tables, config: CohortConfig, folder: str) -> None:
         self.folder, self._tables, self._config = folder, tables, config
@@ -108,29 +114,41 @@ class LabelTable:
         if not self._labels.is_pending(load):
             return
         self._journal.record(ledger, load)
-        history, merged = self._journal.changes(), self._labels.last_load()
+        merged = self._labels.last_load()
+        changes = self._journal.changes(merged).drop("tx_type")
         if merged == NO_LOAD:
-            users = cohort_members(self._tables, self._config).select("user_id")
+            members = cohort_members(self._tables, self._config)
+            users = members.join(self._totals(changes).drop("signup_date"), "user_id", "left")
         else:
-            users = materialise(self._journal.changes(merged).select("user_id").distinct())
-            history = join_lookup(history, users, ["user_id"], "left_semi")
-        labels = users.join(self._totals(history), "user_id", "left").fillna({"tx_30d_count": 0})
-        self._labels.write(load, labels.withColumns(count_labels(self._config)))
-
-    def _totals(self, history: DataFrame) -> DataFrame:
-        daily = history.groupBy("user_id", "signup_date", "tx_date").agg(
+            touched = changes.select("user_id").distinct()
+            stored = self._labels.newest(self._labels.versions().join(touched, "user_id", "semi"))
+            stored_days = stored.select("user_id", "signup_date", F.inline("days"))
+            users = self._totals(changes.unionByName(stored_days))
+        labelled = users.fillna({"tx_30d_count": 0}).withColumns(count_labels(self._config))
+        self._labels.write(load, labelled)
+
+    def _totals(self, parts: DataFrame) -> DataFrame:
+        """Per user, from parts that add up to days; a day whose count nets to 0 loses its date."""
+        daily = parts.groupBy("user_id", "signup_date", "tx_date").agg(
             F.sum("tx_count").alias("tx_count"),
-            F.when(F.sum("amounts") > 0, sum_cents(F.col("cents"))).alias("cents"),
+            F.sum("amounts").alias("amounts"),
+            F.when(F.sum("amounts") > 0, F.sum("cents")).alias("cents"),
         )
+        is_active, day = F.col("tx_count") > 0, F.struct("tx_date", "tx_count", "amounts", "cents")
         return (
-            daily.where("tx_count > 0")
-            .groupBy("user_id")
-            .agg(*signup_window_totals(self._config), F.max("tx_date").alias("latest_tx_date"))
+            daily.withColumn("tx_date", F.when(is_active, F.col("tx_date")))
+            .repartition("user_id")
+            .groupBy("user_id", "signup_date")
+            .agg(
+                *signup_window_totals(self._config),
+                F.max("tx_date").alias("latest_tx_date"),
+                F.collect_list(F.when(is_active, day)).alias("days"),
+            )
         )
 
     def read(self) -> DataFrame:
         """One row per cohort user."""
-        return self._labels.read()
+        return self._labels.read().drop("signup_date", "days")
 
     def compared_with(self, load: int) -> DataFrame:
         """The table, with each user's count as of that load and whether a label has moved since."""

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from firstuse.features.matrix import FeatureMatrix
 from firstuse.functions.scores import is_binary
 from firstuse.operators.sampling import random_sample
 from firstuse.operators.splits import expanding_folds
+from firstuse.session import in_parallel
 from firstuse.sources.batches import REQUIRED_COLUMNS, require_columns
 from firstuse.sources.scratch import materialise
 
@@ -81,16 +83,19 @@ class Examples:
         scale: bool = True,
     ) -> "Examples":
         """Fit the features and cut the folds on the training rows, and encode all users."""
-        matrix = FeatureMatrix.fit(users.where(is_training), spellings, config.zone, scale)
+        period = users.where(is_training)
+        fit_features = partial(FeatureMatrix.fit, period, spellings, config.zone, scale)
         if config.sample_pct < 100:
             size = f"n * {config.sample_pct} div 100"
             sample = random_sample(users.where(is_training), "id", size, config.boosting.seed)
             is_training &= sample.includes
         training = users.where(is_training)
-        folded = expanding_folds(training, "id", config.folds, config.embargo_days)
+        cut_folds = partial(expanding_folds, training, "id", config.folds, config.embargo_days)
+        steps = [fit_features, cut_folds, training.count]
+        matrix, folded, count = in_parallel(users.sparkSession, steps)
         everyone = folded.unionByName(users.where(~is_training), allowMissingColumns=True)
         columns = ["id", "label", "signup_date", "fold", "is_validated", *keep]
-        encoded = matrix.transform(spread_for_fitting(everyone, training.count()), columns)
+        encoded = matrix.transform(spread_for_fitting(everyone, count), columns)
         rows = materialise(encoded.select(*columns, feature_array(matrix.feature_names)))
         return cls(rows, matrix, config.folds)
 

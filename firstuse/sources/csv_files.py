@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this option swallows NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
