@@ -23,12 +23,12 @@ def within_window(start: str, window_days: int) -> Column:
     return F.datediff("tx_date", start).between(0, window_days - 1)
 
 
-def _activation_types(tables: Tables, config: CohortConfig) -> DataFrame:
-    types = tables["dim_transaction_type"]
+def _of_counted_types(ledger: DataFrame, tables: Tables, config: CohortConfig) -> DataFrame:
+    named = ledger.join(tables.catalogue("dim_transaction_type"), "transaction_type_identifier")
     if config.activation_types is not None:
-        return types.where(F.col("transaction_type").isin(list(config.activation_types)))
-    listed = tables["tx_type_rules"].where(F.col("rule_set") == ACTIVATION_RULES)
-    return types.join(listed, "transaction_type", "left_semi")
+        return named.where(F.col("transaction_type").isin(list(config.activation_types)))
+    listed = tables.catalogue("tx_type_rules").where(F.col("rule_set") == ACTIVATION_RULES)
+    return named.join(listed, "transaction_type", "left_semi")
 
 
 def counted_transactions(
@@ -41,17 +41,14 @@ def counted_transactions(
     """
     ledger = tables["fact_transaction"] if ledger is None else ledger
     instant = F.col("transaction_date")
-    valid = (
-        ledger.where(within_local_days(instant, config.cohort_start, config.tomorrow, config.zone))
-        .where("is_reversed_flag IS NOT TRUE")
-        .join(_activation_types(tables, config), "transaction_type_identifier")
-        .selectExpr(
-            "transaction_identifier AS tx_id",
-            "user_identifier AS user_id",
-            "transaction_date AS tx_ts",
-            "transaction_type AS tx_type",
-            "transaction_amount AS cents",
-        )
+    in_period = within_local_days(instant, config.cohort_start, config.tomorrow, config.zone)
+    standing = ledger.where(in_period).where("is_reversed_flag IS NOT TRUE")
+    valid = _of_counted_types(standing, tables, config).selectExpr(
+        "transaction_identifier AS tx_id",
+        "user_identifier AS user_id",
+        "transaction_date AS tx_ts",
+        "transaction_type AS tx_type",
+        "transaction_amount AS cents",
     )
     members = cohort_members(tables, config).select("user_id", "signup_date")
     copies = join_lookup(valid, members, ["user_id"], "inner")

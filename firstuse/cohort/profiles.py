@@ -47,9 +47,9 @@ def user_profiles(tables: Tables, start: date, end: date, zone: str) -> DataFram
     """
     named = (
         _accounts(tables, start, end, zone)
-        .join(tables["dim_gender"], "gender_identifier", "left")
-        .join(tables["dim_user_channel"], "channel_user_identifier", "left")
-        .join(tables["dim_user_type"], "user_type_identifier", "left")
+        .join(tables.catalogue("dim_gender"), "gender_identifier", "left")
+        .join(tables.catalogue("dim_user_channel"), "channel_user_identifier", "left")
+        .join(tables.catalogue("dim_user_type"), "user_type_identifier", "left")
         .withColumns(
             {
                 "phone": wall_clock_instant("phone_confirmation_date", zone),

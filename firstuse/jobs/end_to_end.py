@@ -37,7 +37,7 @@ def ledger_to_scores(
 
     bundle = f"{folder}/training/bundle"
     if not is_complete(spark, bundle):
-        catalogues = tables["state_spellings"], tables["tx_type_rules"]
+        catalogues = tables["state_spellings"], tables.catalogue("tx_type_rules")
         train_models(cohort, *catalogues, f"{folder}/training", training)
 
     def score_newcomers() -> DataFrame:

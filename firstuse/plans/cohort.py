@@ -81,7 +81,8 @@ def tx_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def tx_class_remap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How activated users change class between the broad and the funding rules."""
     activated = signups(spark, data_dir).where(F.col(LABEL) == 1)
-    return remap_impact(activated, Tables(spark, data_dir)["tx_type_rules"], "broad", "funding")
+    rules = Tables(spark, data_dir).catalogue("tx_type_rules")
+    return remap_impact(activated, rules, "broad", "funding")
 
 
 def cohort_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

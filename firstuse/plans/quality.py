@@ -78,7 +78,7 @@ def horizon_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _judged_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    log, rules = score_log(spark, data_dir), Tables(spark, data_dir)["tx_type_rules"]
+    log, rules = score_log(spark, data_dir), Tables(spark, data_dir).catalogue("tx_type_rules")
     classified = with_true_class(log, rules, "funding", len(FUNDING_CLASSES), LABEL)
     return classified.select(
         "true_class", recommendation()["tx_type_reco"].alias("predicted_class")

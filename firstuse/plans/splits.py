@@ -69,7 +69,7 @@ def class_balance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_tx_class_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funding class of each activated user who has one, with its share and weight."""
-    rules = Tables(spark, data_dir)["tx_type_rules"]
+    rules = Tables(spark, data_dir).catalogue("tx_type_rules")
     users = with_true_class(signups(spark, data_dir), rules, "funding", len(FUNDING_CLASSES), LABEL)
     targets = users.where("true_class IS NOT NULL")
     sizes = ClassSizes.of(targets, "true_class")

@@ -28,6 +28,12 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     file_system.create(location, True).close()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folder's entries; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -3,6 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firstuse.sources.files import stored_bytes
+
+BROADCAST_FILE_BYTES = 4 * 1024 * 1024
 
 SCHEMAS = {
     "dim_user": """
@@ -59,6 +64,11 @@ class Tables:
         """The table under its declared schema; no file is opened until a job runs."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def catalogue(self, name: str) -> DataFrame:
+        """A table to join by one of few keys; it is broadcast as long as its files are small."""
+        is_small = stored_bytes(self.spark, self.path(name)) <= BROADCAST_FILE_BYTES
+        return F.broadcast(self[name]) if is_small else self[name]
+
     def as_stored(self, name: str) -> DataFrame:
         """The table with the columns its files really have, for jobs that check for them."""
         return self.spark.read.parquet(self.path(name))
