@@ -46,7 +46,10 @@ def with_true_class(
 
 
 def remap_impact(activated: DataFrame, rules: DataFrame, old_set: str, new_set: str) -> DataFrame:
-    """How many activated users move between which classes when one rule set replaces another."""
+    """How many activated users move between which classes when one rule set replaces another.
+
+    Users are counted per type first, so the joins and the window see only those counts.
+    """
     per_type = activated.groupBy("first_tx_type").count()
     per_type = with_first_tx_class(per_type, rules, old_set, "old_class")
     per_type = with_first_tx_class(per_type, rules, new_set, "new_class")

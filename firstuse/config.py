@@ -47,7 +47,7 @@ class Boosting:
     """Settings of one boosted-tree fit.
 
     ``stopping_share`` of the rows is set aside, and boosting stops before ``max_trees`` once a
-    new tree makes their loss worse. A share of 0 always grows ``max_trees``.
+    new tree fails to lower their loss. A share of 0 always grows ``max_trees``.
     """
 
     learning_rate: float = 0.05

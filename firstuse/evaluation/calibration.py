@@ -16,6 +16,7 @@ def uniform_reliability(scored: DataFrame, bins: int = 10) -> DataFrame:
     """Mean score against positive rate in bins of equal width that include their upper edge.
 
     Every row also has the expected calibration error, plain and weighted, and the Brier score.
+    The windows behind those run over the bins only.
     """
     edges_below = " + ".join(f"int(score > {edge / bins}D)" for edge in range(1, bins))
     per_bin = scored.groupBy(F.expr(edges_below).alias("bin")).agg(

@@ -35,7 +35,10 @@ def rates() -> dict[str, Column]:
 
 
 def confusion_matrix(rows: DataFrame, classes: int) -> DataFrame:
-    """Every pair of ``true_class`` and ``predicted_class``, with its rows and overall accuracy."""
+    """Every pair of ``true_class`` and ``predicted_class``, with its rows and overall accuracy.
+
+    Rows that lack either class are left out. The windows run over the matrix's cells only.
+    """
     cells = [
         F.expr(f"""struct(
             {true} AS true_class, {predicted} AS predicted_class,

@@ -24,13 +24,12 @@ from firstuse.sources.scratch import materialise
 from firstuse.sources.sinks import write_json
 
 
-def _classified_examples(
-    signups: DataFrame, spellings: DataFrame, rules: DataFrame, config: TrainingConfig
-) -> tuple[Examples, TimeSplit]:
+def _classified_users(
+    signups: DataFrame, rules: DataFrame, config: TrainingConfig
+) -> tuple[DataFrame, TimeSplit]:
     users = require_columns(labelled_users(signups, config.label), ["first_tx_type"])
-    split = TimeSplit.of(users, config.holdout_days)
-    users = with_true_class(users, rules, config.class_rule_set, len(config.class_names), "label")
-    return Examples.prepare(users, ~split.is_holdout, spellings, config, ["true_class"]), split
+    classes, split = len(config.class_names), TimeSplit.of(users, config.holdout_days)
+    return with_true_class(users, rules, config.class_rule_set, classes, "label"), split
 
 
 def train_models(
@@ -48,7 +47,8 @@ def train_models(
     spark = signups.sparkSession
     if is_complete(spark, f"{folder}/bundle"):
         raise FileExistsError(f"{folder} already holds a bundle")
-    examples, split = _classified_examples(signups, spellings, rules, config)
+    users, split = _classified_users(signups, rules, config)
+    examples = Examples.prepare(users, ~split.is_holdout, spellings, config, ["true_class"])
     fits = [
         partial(FoldEnsemble.fit, examples.folds, config.boosting),
         partial(ClassModel.fit, examples.training, config.class_names, config.boosting),
@@ -88,7 +88,10 @@ def train_first_tx_model(
     Writes the ``model``, the training ``class_shares`` and the holdout ``confusion`` matrix.
     """
     spark = signups.sparkSession
-    examples, split = _classified_examples(signups, spellings, rules, config)
+    users, split = _classified_users(signups, rules, config)
+    examples = Examples.prepare(
+        users, ~split.is_holdout, spellings, config, ["true_class"], with_folds=False
+    )
     model = ClassModel.fit(examples.training, config.class_names, config.boosting)
     probabilities = class_columns(prefix, config.class_names)
     predictions = materialise(

@@ -23,6 +23,8 @@ from firstuse.sources.scratch import checkpoint_root
 
 type Weighting = Callable[[ClassSizes], Column]
 
+# The least relative fall in the stopping rows' loss for which boosting goes on.
+MIN_IMPROVEMENT = 1e-7
 _LOG_ODDS_LIMIT = 30.0
 # Each running fit caches its own binned copy of the rows, so only so many may run at once.
 _FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
@@ -71,7 +73,7 @@ class TrainingSet:
             minInstancesPerNode=settings.min_leaf_rows,
             maxIter=settings.max_trees,
             maxBins=settings.max_bins,
-            validationTol=0.0,
+            validationTol=MIN_IMPROVEMENT,
             seed=settings.seed,
         )
         if self.stops_early:

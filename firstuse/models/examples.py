@@ -80,7 +80,9 @@ class Examples:
         spellings: DataFrame,
         config: TrainingConfig,
         keep: Sequence[str] = (),
+        *,
         scale: bool = True,
+        with_folds: bool = True,
     ) -> "Examples":
         """Fit the features and cut the folds on the training rows, and encode all users."""
         period = users.where(is_training)
@@ -90,14 +92,19 @@ class Examples:
             sample = random_sample(users.where(is_training), "id", size, config.boosting.seed)
             is_training &= sample.includes
         training = users.where(is_training)
-        cut_folds = partial(expanding_folds, training, "id", config.folds, config.embargo_days)
+
+        def cut_folds() -> DataFrame:
+            if with_folds:
+                return expanding_folds(training, "id", config.folds, config.embargo_days)
+            return training.withColumns({"fold": F.lit(0), "is_validated": F.lit(False)})
+
         steps = [fit_features, cut_folds, training.count]
         matrix, folded, count = in_parallel(users.sparkSession, steps)
         everyone = folded.unionByName(users.where(~is_training), allowMissingColumns=True)
         columns = ["id", "label", "signup_date", "fold", "is_validated", *keep]
         encoded = matrix.transform(spread_for_fitting(everyone, count), columns)
         rows = materialise(encoded.select(*columns, feature_array(matrix.feature_names)))
-        return cls(rows, matrix, config.folds)
+        return cls(rows, matrix, config.folds if with_folds else 0)
 
     @property
     def training(self) -> DataFrame:

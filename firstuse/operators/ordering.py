@@ -27,9 +27,9 @@ RANGES_PER_PARTITION = 4
 MAX_RANGES = 16_384
 SAMPLED_KEYS_PER_RANGE = 32
 
-# Rows below which a range is not worth a task of its own; a session setting with this default.
+# Ranges are not cut finer than about this many rows; a session setting with this default.
 MIN_RANGE_ROWS_SETTING = "spark.firstuse.minRangeRows"
-MIN_RANGE_ROWS = 25_000
+MIN_RANGE_ROWS = 2_000
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 

@@ -1,21 +1,24 @@
 """The jobs that fit and judge models, held to their invariants and to held-out accuracy."""
 
 import json
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from firstuse.config import LABEL, Boosting, TrainingConfig
 from firstuse.functions.horizons import CUMULATIVE_HORIZONS, DISJOINT_HORIZONS, HORIZONS
 from firstuse.jobs.assessment import final_evaluation, leakage_comparison, out_of_fold_audit
 from firstuse.jobs.end_to_end import ledger_to_scores
 from firstuse.jobs.horizons import calibrate_cumulative, score_horizons, validate_horizons
+from firstuse.jobs.training import train_models
 from firstuse.jobs.tuning import tune_activation, tune_horizons
 from firstuse.models.baselines import Forest, LogisticBaseline, forest_scores
 from firstuse.models.boosting import Booster
-from firstuse.models.examples import labelled_users
+from firstuse.models.examples import Examples, labelled_users
 from firstuse.models.search import Stage
 from firstuse.operators.ordering import MIN_RANGE_ROWS, MIN_RANGE_ROWS_SETTING
 from firstuse.operators.splits import TimeSplit, TooFewRowsError
@@ -57,6 +60,28 @@ def forbid_fitting(monkeypatch) -> None:
     monkeypatch.setattr(Booster, "fit", lambda *_: pytest.fail("a finished model was fitted again"))
 
 
+def test_holdout_outcomes_influence_no_score(tables, extract, users, tmp_path):
+    signups, spellings = extract
+    held_out = F.col("signup_date") >= users.signup_date[users.held_out].min()
+    altered = signups.withColumns(
+        {
+            LABEL: F.when(held_out, 1 - F.col(LABEL)).otherwise(F.col(LABEL)),
+            "first_tx_type": F.when(held_out, "SPEI_CASH_IN").otherwise(F.col("first_tx_type")),
+        }
+    )
+    rules, config = tables["tx_type_rules"], replace(QUICK, folds=1)
+    original = train_models(signups, spellings, rules, f"{tmp_path}/original", config)
+    changed = train_models(altered.repartition(3), spellings, rules, f"{tmp_path}/changed", config)
+    assert_same_rows(changed.collect(), original.collect())
+
+
+def test_a_training_sample_leaves_the_other_users_to_be_scored(extract, users):
+    known, config = labelled_users(extract[0], LABEL), replace(QUICK, sample_pct=30)
+    examples = Examples.prepare(known, ~TimeSplit.of(known).is_holdout, extract[1], config)
+    assert examples.training.count() == (~users.held_out).sum() * 30 // 100
+    assert examples.rows.count() == len(users)
+
+
 def test_final_evaluation_follows_from_its_stored_scores(extract, users, tmp_path):
     report = local(final_evaluation(*extract, str(tmp_path), QUICK)).set_index("split_name")
     scores = pd.read_parquet(tmp_path / "scores").merge(users, left_on="id", right_on="user_id")
