@@ -31,10 +31,11 @@ def own_or_global(
     ``fitted`` has one row per ``name``, as in :func:`with_global_copy`. In the result, ``name`` is
     null where the global values apply.
     """
-    own = fitted.where(F.col(name).isNotNull()).select(F.col(name).alias(group), name)
-    key = F.struct(name).alias("_fitted_for")
-    chosen = join_lookup(rows, own, [group]).select("*", key)
-    return join_lookup(chosen, fitted.select(key, *values), ["_fitted_for"]).drop("_fitted_for")
+    is_global = F.col(name).isNull()
+    own = fitted.where(~is_global).select(F.col(name).alias(group), name, *values)
+    overall = fitted.where(is_global)
+    chosen = {value: F.coalesce(value, overall.select(value).scalar()) for value in values}
+    return join_lookup(rows, own, [group]).withColumns(chosen)
 
 
 def commonest_or(rows: DataFrame, column: str, count: int, rest: str) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+# The largest lookup that is broadcast; a session setting with this default.
+BROADCAST_BYTES_SETTING = "spark.firstuse.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 128
 HOT_KEY_SAMPLE_SHARE = 0.001
@@ -15,18 +17,15 @@ MAX_SALTS = 8_192
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key; ``how`` is left, inner or left_semi.
 
-    The lookup is measured first, so pass one that is cheap to read twice. It is broadcast if its
-    rows take at most ``broadcast_bytes``; beyond that the join is a salted shuffle.
+    The lookup is measured first, so pass one that is cheap to read twice. It is broadcast if it is
+    small enough; otherwise the join is a salted shuffle.
     """
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 

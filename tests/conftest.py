@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from firstuse.operators.joins import BROADCAST_BYTES_SETTING
 from firstuse.operators.ordering import MIN_RANGE_ROWS_SETTING
 from firstuse.session import build_session
 from firstuse.sources.tables import Tables
@@ -36,12 +37,21 @@ def configure(spark):
 
     def change(settings: dict[str, object]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, str(value))
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def without_broadcasts(configure):
+    """Make every lookup count as too large to broadcast, as it would be at scale."""
+    configure({BROADCAST_BYTES_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(scope="session")

@@ -107,24 +107,18 @@ def test_head_of_nothing_is_empty(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
-def test_salted_join_equals_a_plain_one(spark, configure, monkeypatch, how):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+def test_salted_join_equals_a_plain_one(spark, without_broadcasts, monkeypatch, how):
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE_SHARE", 0.05)
     rows = frame(spark, skewed_rows(), ROWS).repartition(5)
     lookup = frame(spark, [("big", 1), ("lone 3", 2), (None, 3), ("x", 4)], "team string, x int")
-    salted = joins.join_lookup(rows, lookup, ["team"], how, broadcast_bytes=0)
+    salted = joins.join_lookup(rows, lookup, ["team"], how)
     assert_same_rows(salted.collect(), rows.join(lookup, "team", how).collect())
 
 
-def test_salted_join_spreads_identical_copies(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def test_salted_join_spreads_identical_copies(spark, without_broadcasts, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(0, 64_000, 1, 64).selectExpr("if(id % 10 = 0, id, 0) AS id")
-    joined = joins.join_lookup(rows, spark.range(64_000), ["id"], "inner", broadcast_bytes=0)
+    joined = joins.join_lookup(rows, spark.range(64_000), ["id"], "inner")
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 64_000
     assert max(sizes) < 64_000 / 3
