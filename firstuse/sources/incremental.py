@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firstuse.operators.dedup import first_per_key
 from firstuse.sources.files import child_names, is_complete
@@ -81,10 +82,12 @@ class IncrementalTable:
         snapshot = [f"snapshot-{start}"] if start >= 0 else []
         return snapshot + [f"load-{load}" for load in self.loads() if start < load < end]
 
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, load bigint")
+
     def _scan(self, parts: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, load bigint")
+        reader = self.spark.read.schema(self._stored_schema())
         return reader.parquet(*[f"{self.folder}/{part}" for part in parts])
 
     def _save(self, part: str, rows: DataFrame) -> None:
-        declared = rows.to(self._scan([]).schema)
-        declared.write.mode("overwrite").parquet(f"{self.folder}/{part}")
+        rows.to(self._stored_schema()).write.mode("overwrite").parquet(f"{self.folder}/{part}")
