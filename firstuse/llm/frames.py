@@ -58,15 +58,21 @@ def derive(rows: DataFrame, value: Column, columns: Derivation) -> DataFrame:
     return rows.withColumn(name, once(value)).withColumns(dict(columns(F.col(name)))).drop(name)
 
 
-def unpack(rows: DataFrame, packed: str, results: Mapping[str, Column]) -> DataFrame:
-    """The fields of the struct column ``packed``, with ``results`` added or put in their place.
-
-    Operators carry the caller's row as one struct, so that its names never meet their own.
-    """
-    name = _unused_name()
-    together = F.struct(*[value.alias(key) for key, value in results.items()])
-    opened = rows.select(f"{packed}.*", together.alias(name))
-    return opened.withColumns({key: F.col(name)[key] for key in results}).drop(name)
+def carried(docs: DataFrame) -> list[Column]:
+    """The caller's columns under names that cannot meet an operator's own; see :func:`restore`."""
+    quoted = [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns]
+    return [column.alias(f"_carried_{place}") for place, column in enumerate(quoted)]
+
+
+def restore(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
+    """The columns that ``rows`` carried for ``docs``, with ``results`` added or in their place."""
+    pending, columns = dict(results), []
+    for place, name in enumerate(docs.columns):
+        if name.lower() in pending:
+            columns.append(pending.pop(name.lower()).alias(name.lower()))
+        else:
+            columns.append(F.col(f"_carried_{place}").alias(name))
+    return rows.select(*columns, *[value.alias(name) for name, value in pending.items()])
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstuse.llm.frames import derive, unpack
+from firstuse.llm.frames import carried, derive, restore
 from firstuse.llm.sampling import SampleBound, labelled_sample
 from firstuse.llm.svm import Vector, duel, fit_duels
 from firstuse.llm.texts import lowered_characters, over_texts, scramble
@@ -153,7 +153,7 @@ def keep_identified(
     """
     if not model.families:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
+    judged = identify_languages(docs.select("text", *carried(docs)), model)
     language = F.col("lang_pred")
     is_wanted = language != UNDETERMINED if languages is None else language.isin(list(languages))
-    return unpack(judged.where(is_wanted & (F.col("score") >= min_score)), "row", {"lang": language})
+    return restore(judged.where(is_wanted & (F.col("score") >= min_score)), docs, lang=language)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstuse.functions.literals import mapped
-from firstuse.llm.frames import once, repeat_rows, stored, uniform, unpack
+from firstuse.llm.frames import carried, once, repeat_rows, restore, stored, uniform
 from firstuse.operators.joins import join_lookup
 
 TEMPERATURE = 2.0
@@ -88,11 +88,12 @@ def mix_sources(
     source = F.struct("source").alias("source")
     rates = source_rates(docs, weights, temperature, epochs).select(source, "rate")
     identity = F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
-    rated = join_lookup(docs.select(source, identity, F.struct("*").alias("row")), rates, ["source"])
-    drawn = rated.withColumn("n_copies", once(poisson_quantile(F.col("rate"), uniform("identity"))))
-    results = {
-        "n_copies": F.col("n_copies"),
-        "copy": F.col("copy"),
-        "shuffle_key": F.xxhash64("identity", "copy"),
-    }
-    return unpack(repeat_rows(drawn, "n_copies", "copy"), "row", results).orderBy("shuffle_key")
+    rated = join_lookup(docs.select(source, identity, *carried(docs)), rates, ["source"])
+    count = poisson_quantile(F.col("rate"), uniform("identity"))
+    return restore(
+        repeat_rows(rated.withColumn("n_copies", once(count)), "n_copies", "copy"),
+        docs,
+        n_copies=F.col("n_copies"),
+        copy=F.col("copy"),
+        shuffle_key=F.xxhash64("identity", "copy"),
+    ).orderBy("shuffle_key")

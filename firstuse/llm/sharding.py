@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstuse.functions.literals import constant
-from firstuse.llm.frames import once, unpack
+from firstuse.llm.frames import carried, once, restore
 from firstuse.operators.ordering import count_below, rank_rows
 from firstuse.sources.scratch import materialise
 
@@ -93,7 +93,7 @@ def assign_shards(
         rows.select(
             F.xxhash64(key).alias("position"),
             F.monotonically_increasing_id().alias("serial"),
-            F.struct("*").alias("row"),
+            *carried(rows),
         )
     )
     counts = dict(_search(hashed, "position", positions, "arc").groupBy("arc").count().collect())
@@ -109,11 +109,8 @@ def assign_shards(
     )
     own = F.col("allotment")
     slot = own["slot"] + F.col("row_pos") - own["start"] - 1
-    return unpack(
-        placed.withColumn("allotment", once(F.get(table, "number"))),
-        "row",
-        {"shard": own["shard"], "slot": slot, "hops": own["hops"]},
-    )
+    allotted = placed.withColumn("allotment", once(F.get(table, "number")))
+    return restore(allotted, rows, shard=own["shard"], slot=slot, hops=own["hops"])
 
 
 def _search(rows: DataFrame, key: str, ascending: Sequence[int], name: str) -> DataFrame:

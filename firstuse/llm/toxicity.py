@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstuse.llm import text_cnn
-from firstuse.llm.frames import once, stored, unpack
+from firstuse.llm.frames import carried, once, restore, stored
 from firstuse.llm.sampling import SampleBound, labelled_sample
 from firstuse.llm.text_cnn import Network
 from firstuse.llm.texts import over_texts
@@ -93,9 +93,9 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     # A struct compares equal when its field is null, so the null language finds its threshold too.
     language = F.struct("lang").alias("lang")
     lookup = stored(thresholds, "thresholds").select(language, "threshold")
-    rows = join_lookup(scored.select(language, F.struct("*").alias("row")), lookup, ["lang"])
+    rows = join_lookup(scored.select(language, "score", *carried(scored)), lookup, ["lang"])
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return unpack(rows, "row", {"threshold": threshold, "flagged": F.col("row.score") >= threshold})
+    return restore(rows, scored, threshold=threshold, flagged=F.col("score") >= threshold)
 
 
 def detect_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE) -> DataFrame:
