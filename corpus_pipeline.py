@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstuse.llm.frames import stored, unpack
+from firstuse.llm.frames import carried, restore, stored
 from firstuse.llm.language import fit_language_model, keep_identified
 from firstuse.llm.lines import remove_repeated_lines
 from firstuse.llm.mixing import mix_sources
@@ -35,9 +35,9 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null or empty text loses nothing, and so stays.
     """
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", *carried(docs)))
     left = cleaned.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD))
-    return unpack(left, "row", {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
+    return restore(left, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +47,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch at the target source weights; copies keep their ``doc_id``."""
-    packed = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
-    return mix_sources(packed).select("row.*")
+    return restore(mix_sources(docs.select("doc_id", "text", "source", *carried(docs))), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
