@@ -1,13 +1,15 @@
-"""Drift of a score's distribution, measured by the population stability index (PSI)."""
+"""Drift of scores and features, measured by the population stability index (PSI)."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstuse.functions.literals import mapped
+from firstuse.operators.grouping import long_form
 from firstuse.operators.joins import join_lookup
-from firstuse.operators.ordering import head_of
 from firstuse.operators.quantiles import quantile_grid
+from firstuse.operators.splits import earlier_half
 from firstuse.sources.scratch import materialise
 
 BINS = 10
@@ -19,24 +21,24 @@ SHARE_FLOOR = 1e-9
 DRIFT_LEVELS = {"stable": 0.1, "slight": 0.2, "moderate": 0.3}
 
 
-def _decile_edges(baseline: DataFrame, by: Sequence[str]) -> DataFrame:
+def _decile_edges(baseline: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """The eleven ``edges`` of each baseline's bins, as an array."""
     margins = {0: -EDGE_MARGIN, BINS: EDGE_MARGIN}
     edges = [
         F.expr(f"max(if(step = {step}, quantile, NULL)) + {margins.get(step, 0)}D")
         for step in range(BINS + 1)
     ]
-    deciles = quantile_grid(baseline, "score", BINS, range(BINS + 1), by)
+    deciles = quantile_grid(baseline, "score", BINS, range(BINS + 1), by, weight=weight)
     return deciles.groupBy(*by).agg(F.array(*edges).alias("edges"))
 
 
-def _bin_counts(among: str = "true") -> Column:
+def _bin_counts(weight: str = "1") -> Column:
     """Aggregate: rows per bin. A bin includes its lower edge, and the last its upper one too."""
     counts = []
     for number in range(BINS):
         below = "<=" if number == BINS - 1 else "<"
         inside = f"score >= edges[{number}] AND score {below} edges[{number + 1}]"
-        counts.append(f"count_if({among} AND {inside})")
+        counts.append(f"sum(if({inside}, {weight}, 0))")
     return F.expr(f"array({', '.join(counts)})")
 
 
@@ -44,29 +46,37 @@ def _total(counts: str) -> Column:
     return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
 
 
+def _psi_term(before: Column, after: Column) -> Column:
+    return (after - before) * F.log((after + SHARE_FLOOR) / (before + SHARE_FLOOR))
+
+
+def _graded(rows: DataFrame) -> DataFrame:
+    verdicts = [F.when(F.col("psi") <= limit, name) for name, limit in DRIFT_LEVELS.items()]
+    return rows.withColumn("drift", F.coalesce(*verdicts, F.lit("high")))
+
+
 def _with_psi(rows: DataFrame, expected: str, observed: str) -> DataFrame:
     def term(expected_rows: Column, observed_rows: Column) -> Column:
         before = expected_rows / F.greatest(_total(expected), F.lit(1))
-        after = observed_rows / F.greatest(_total(observed), F.lit(1))
-        return (after - before) * F.log((after + SHARE_FLOOR) / (before + SHARE_FLOOR))
+        return _psi_term(before, observed_rows / F.greatest(_total(observed), F.lit(1)))
 
-    terms = F.zip_with(expected, observed, term)
-    verdicts = [F.when(F.col("psi") <= limit, name) for name, limit in DRIFT_LEVELS.items()]
-    measured = rows.withColumn("psi", F.aggregate(terms, F.lit(0.0), lambda psi, part: psi + part))
-    return measured.withColumn("drift", F.coalesce(*verdicts, F.lit("high")))
+    psi = F.aggregate(F.zip_with(expected, observed, term), F.lit(0.0), lambda psi, part: psi + part)
+    return _graded(rows.withColumn("psi", psi))
 
 
 def drift_between_halves(rows: DataFrame) -> DataFrame:
     """PSI of the later half of the signups against the earlier one, with a row per bin."""
-    early = head_of(rows.select("signup_date", "id"), ["signup_date", "id"], "n div 2")
-    edges = _decile_edges(rows.where(early.includes), []).first().edges
-    edges = F.lit(edges).cast("array<double>")
-    counts = rows.withColumns({"edges": edges, "is_early": early.includes}).agg(
-        _bin_counts("is_early").alias("early"), _bin_counts("NOT is_early").alias("late")
+    is_early = earlier_half(rows, "id")
+    halves = F.count_if(is_early).alias("early_rows"), F.count_if(~is_early).alias("late_rows")
+    tally = materialise(rows.groupBy("score").agg(*halves))
+    deciles = _decile_edges(tally.where("early_rows > 0"), [], "early_rows").first().edges
+    edges = F.lit(deciles).cast("array<double>")
+    counts = tally.withColumn("edges", edges).agg(
+        _bin_counts("early_rows").alias("early"), _bin_counts("late_rows").alias("late")
     )
     return (
         _with_psi(counts, "early", "late")
-        .where(F.lit(early.size > 0))
+        .where(F.lit(deciles[0] is not None))
         .select("*", edges.alias("edges"), F.posexplode("early").alias("bin", "n_early"))
         .selectExpr(
             "bin",
@@ -101,3 +111,38 @@ def drift_from_first(rows: DataFrame, series: str, period: str) -> DataFrame:
     outside = (F.col("n_rows") - _total("observed")).alias("n_outside")
     measured = _with_psi(counts.join(baselines, series), "expected", "observed")
     return measured.select(series, period, "baseline", "n_rows", outside, "psi", "drift")
+
+
+def feature_drift(
+    training: DataFrame, batch: DataFrame, categories: Sequence[str], measures: Sequence[str]
+) -> DataFrame:
+    """Per ``feature``: the share of nulls on each side, and the batch's PSI against training.
+
+    Each value of a category is a bin, a measure is cut at its training deciles, and null is a bin
+    of its own. Each side is read once. If either has no rows, the result has none.
+    """
+    values = {name: F.expr(f"(string({name}) AS code, double(NULL) AS amount)") for name in categories}
+    values |= {name: F.expr(f"(string(NULL) AS code, double({name}) AS amount)") for name in measures}
+    sides = [
+        long_form(rows, values, "feature").selectExpr("feature", "value.*", f"{flag} AS trains")
+        for rows, flag in ((training, "true"), (batch, "false"))
+    ]
+    sizes = F.expr("count_if(trains) AS before"), F.expr("count_if(NOT trains) AS after")
+    tally = materialise(DataFrame.union(*sides).groupBy("feature", "code", "amount").agg(*sizes))
+    totals = [(total or 0) // len(values) for total in tally.groupBy().sum("before", "after").first()]
+
+    trained = tally.where("amount IS NOT NULL AND before > 0")
+    grid = quantile_grid(trained, "amount", BINS, range(1, BINS), ["feature"], weight="before")
+    deciles = dict(grid.groupBy("feature").agg(F.collect_list("quantile")).collect())
+    own_deciles = F.coalesce(mapped("feature", deciles, "array<double>"), F.array())
+    reached = F.array_size(F.filter(own_deciles, lambda decile: decile <= F.col("amount")))
+    own_bin = F.coalesce("code", F.when(F.col("amount").isNotNull(), reached.cast("string")))
+    shares = [(F.sum(side) / max(1, n)).alias(side) for side, n in zip(("before", "after"), totals)]
+    bins = tally.where(F.lit(all(totals))).groupBy("feature", own_bin.alias("bin")).agg(*shares)
+    return _graded(
+        bins.groupBy("feature").agg(
+            F.expr("sum(if(bin IS NULL, before, 0)) AS train_null_share"),
+            F.expr("sum(if(bin IS NULL, after, 0)) AS batch_null_share"),
+            F.sum(_psi_term(F.col("before"), F.col("after"))).alias("psi"),
+        )
+    )

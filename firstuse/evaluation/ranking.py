@@ -47,28 +47,49 @@ def ranking_metrics(
 
 
 def metric_suite(scored: DataFrame, by: Sequence[str], pcts: Sequence[int]) -> DataFrame:
-    """:func:`ranking_metrics` plus ``lift_<p>`` and ``recall_<p>`` of the best ``p`` percent."""
-    found = [f"max(if(row_pos = {budget_size(p)}, cum_label, NULL)) AS hits_{p}" for p in pcts]
-    steps = (
-        rank_rows(scored.select(*by, "id", "score", "label"), BEST_FIRST, by, ["label"])
-        .groupBy(*by, "score")
-        .agg(
-            F.expr("count(*) AS ties"),
-            F.expr("sum(label) AS label"),
-            F.expr("max(row_pos) AS row_pos"),
-            F.expr("max(cum_label) AS cum_label"),
-            *map(F.expr, found),
-        )
+    """:func:`ranking_metrics` plus ``lift_<p>`` and ``recall_<p>`` of the best ``p`` percent.
+
+    Equal scores merge before the shuffle. Single rows are ranked, by id, only within a tie that a
+    budget cuts through and that holds both labels.
+    """
+    cuts = [
+        f"""max(if({covers(budget_size(pct))}, struct(
+            {pct} AS pct,
+            score,
+            {budget_size(pct)} - first_pos + 1 AS taken,
+            cum_label - label AS hits_before,
+            CASE WHEN label = ties THEN {budget_size(pct)} - first_pos + 1
+                 WHEN label = 0 OR {budget_size(pct)} = row_pos THEN label END AS hits), NULL))"""
+        for pct in pcts
+    ]
+    group = F.struct(F.lit(0), *by).alias("_group")
+    steps = rank_values(scored, "score", by, ["label"], descending=True)
+    totals = *_step_metrics(), _brier(), F.expr(f"array({', '.join(cuts)}) AS cuts")
+    metrics = materialise(steps.groupBy(*by).agg(*totals).where("n > 0").select("*", group))
+    found = _hits_at_cuts(
+        metrics.select("_group", F.inline("cuts")), scored.select(group, "id", "score", "label")
     )
-    hits = [F.expr(f"max(hits_{pct}) AS hits_{pct}") for pct in pcts]
-    metrics = steps.groupBy(*by).agg(*_step_metrics(), _brier(), *hits).where("n > 0")
-    return metrics.selectExpr(
-        *[name for name in metrics.columns if not name.startswith("hits_")],
+    hits = [F.expr(f"max(if(pct = {p}, hits_before + hits, NULL)) AS hits_{p}") for p in pcts]
+    return metrics.join(found.groupBy("_group").agg(*hits), "_group").selectExpr(
+        *metrics.drop("cuts", "_group").columns,
         *[f"try_divide(hits_{p} / {budget_size(p)}, positives / n) AS lift_{p}" for p in pcts],
         *[f"try_divide(hits_{p}, positives) AS recall_{p}" for p in pcts],
     )
 
 
+def _hits_at_cuts(cuts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fill in the ``hits`` that are still open: the positives among the ``taken`` smallest ids."""
+    tie, cut = ["_group", "score"], ["pct", "taken", "hits_before"]
+    undecided = cuts.where("hits IS NULL")
+    if undecided.isEmpty():
+        return cuts
+    ties = materialise(undecided.groupBy(*tie).agg(F.collect_list(F.struct(*cut)).alias("cuts")))
+    tied = join_lookup(rows, ties, tie, "inner").select(*tie, "id", "label", F.inline("cuts"))
+    ranked = rank_rows(materialise(tied), ["id"], ["_group", *cut], ["label"], covers("taken"))
+    decided = ranked.withColumnRenamed("cum_label", "hits").select(*cuts.columns)
+    return cuts.where("hits IS NOT NULL").union(decided)
+
+
 def estimated_metrics(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005) -> DataFrame:
     """``ap`` and ``auc`` within ``tolerance`` of the exact values, usually from one small shuffle.
 

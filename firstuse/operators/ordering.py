@@ -53,9 +53,9 @@ def count_below(rows: DataFrame, key: str, ascending: str, longest: int, name: s
     return rows
 
 
-def _boundaries(keys: DataFrame) -> list[str]:
+def _boundaries(keys: DataFrame, count: int) -> list[str]:
     """Evenly spaced keys from a sample of bounded size, ascending and as JSON."""
-    settings, count = keys.sparkSession.conf, keys.count()
+    settings = keys.sparkSession.conf
     ranges = min(
         math.ceil(count / int(settings.get(MIN_RANGE_ROWS_SETTING, str(MIN_RANGE_ROWS)))),
         RANGES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
@@ -70,14 +70,17 @@ def _boundaries(keys: DataFrame) -> list[str]:
     return list(dict.fromkeys(picks))
 
 
-def with_ranges(rows: DataFrame, order: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, int]:
+def with_ranges(
+    rows: DataFrame, order: Sequence[str], by: Sequence[str], count: int | None = None
+) -> tuple[DataFrame, int]:
     """The rows with a column ``RANGE``, and the highest value it can take.
 
     A group that holds no boundary is small, and stays whole under range 0. Every other range
     belongs to one group, and their numbers rise along ``order``. Boundaries affect only balance.
+    A caller that knows the row ``count`` saves a scan by passing it.
     """
     keyed = rows.withColumn("_key", _sort_key([*by, *order]))
-    boundaries = _boundaries(keyed.select("_key"))
+    boundaries = _boundaries(keyed.select("_key"), rows.count() if count is None else count)
     if not boundaries:
         return rows.withColumn(RANGE, F.lit(0)), 0
     array_type = ArrayType(keyed.schema["_key"].dataType)
@@ -100,6 +103,7 @@ def rank_rows(
     by: Sequence[str] = (),
     sums: Sequence[str] = (),
     keep: str = EVERY_POSITION,
+    count: int | None = None,
 ) -> DataFrame:
     """Number the rows of each ``by`` group along ``order``.
 
@@ -109,12 +113,13 @@ def rank_rows(
     Adds ``row_pos`` (from 1), the group's size ``n``, and ``cum_<c>`` and ``total_<c>`` for each
     non-null integer column in ``sums``.
 
-    ``keep`` says, from ``first_pos``, ``row_pos`` and ``n``, whether the positions from
-    ``first_pos`` to ``row_pos`` include one that is wanted. It filters the result, and whole
-    ranges that fail it are never shuffled or sorted.
+    ``keep`` says, from ``first_pos``, ``row_pos``, ``n`` and the ``by`` columns, whether the
+    positions from ``first_pos`` to ``row_pos`` include one that is wanted. It filters the result,
+    and whole ranges that fail it are never shuffled or sorted. ``count`` is the number of rows, if
+    it is known.
     """
     counted = rows.withColumn("ties", F.lit(1))
-    return _accumulate(counted, order, by, sums, keep).drop("ties", "first_pos")
+    return _accumulate(counted, order, by, sums, keep, count=count).drop("ties", "first_pos")
 
 
 def rank_values(
@@ -154,9 +159,11 @@ def _accumulate(
     sums: Sequence[str],
     keep: str,
     merge_on: str | None = None,
+    count: int | None = None,
 ) -> DataFrame:
-    ranged, last_range = with_ranges(rows, order, by)
-    ranges = _measure_ranges(ranged, by, sums, keep) if last_range else {}
+    ranged, last_range = with_ranges(rows, order, by, count)
+    measured = range_totals(ranged, by, sums, keep).collect() if last_range else []
+    ranges = {row[RANGE]: row for row in measured if row[RANGE] > 0}
     numbered = [ranges.get(number) for number in range(last_range + 1)]
 
     if not all(row.wanted for row in ranges.values()):
@@ -171,18 +178,16 @@ def _accumulate(
     return _with_first_pos(ranked).drop(RANGE).where(keep)
 
 
-def _measure_ranges(
-    ranged: DataFrame, by: Sequence[str], sums: Sequence[str], keep: str
-) -> dict[int, Row]:
+def range_totals(ranged: DataFrame, by: Sequence[str], sums: Sequence[str], keep: str) -> DataFrame:
     """Each range's own, running and group totals, and whether it is ``wanted``.
 
-    This is at most ``2 * MAX_RANGES + 1`` rows, however many rows and groups there are.
+    The ranges are summed in parallel. Only their finished totals meet in the running sum, and those
+    are at most ``2 * MAX_RANGES + 1`` rows, however many rows, groups and input splits there are.
     """
     groups = [F.expr(f"if({RANGE} > 0, {name}, NULL) AS {name}") for name in by]
-    per_range = ranged.groupBy(RANGE, *groups).agg(*_totals(sums)).coalesce(1)
+    per_range = ranged.groupBy(RANGE, *groups).agg(*_totals(sums))
     running = _running(per_range, [f"{RANGE} > 0", *by], [RANGE], sums)
-    judged = _with_first_pos(running).drop(*by).selectExpr("*", f"{keep} AS wanted")
-    return {row[RANGE]: row for row in judged.collect() if row[RANGE] > 0}
+    return _with_first_pos(running).selectExpr("*", f"{keep} AS wanted").drop(*by)
 
 
 def _output_names(sums: Sequence[str]) -> dict[str, tuple[str, str]]:
@@ -239,13 +244,13 @@ class Head:
     last: Row | None
 
 
-def head_of(rows: DataFrame, order: Sequence[str], size: str) -> Head:
+def head_of(rows: DataFrame, order: Sequence[str], size: str, count: int | None = None) -> Head:
     """Find the first ``size`` rows, where ``size`` is an expression of ``n`` and at most ``n``.
 
     Only the range that holds the last of them is sorted; the others are then told by comparison.
     """
     key = _sort_key(order)
-    boundary = rank_rows(rows, order, keep=covers(size)).withColumn("_key", key)
+    boundary = rank_rows(rows, order, keep=covers(size), count=count).withColumn("_key", key)
     found = boundary.withColumn("_key", F.to_json("_key", _EXACT_JSON)).collect()
     if not found:
         return Head(0, F.lit(False), None)

@@ -1,5 +1,7 @@
 """Random samples and folds of exact sizes that do not depend on file layout or row order."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,17 @@ def random_sample(rows: DataFrame, key: str, size: str, seed: int = SEED) -> Hea
     return head_of(rows.select(key), shuffled(key, seed), size)
 
 
+def small_sample(rows: DataFrame, key: str, size: int, count: int, seed: int = SEED) -> DataFrame:
+    """The rows of :func:`random_sample` in one scan, for a ``size`` that one task can hold.
+
+    Of the ``count`` rows, only those with a low enough hash are ranked, so the number of input
+    splits does not matter. The cut leaves ten standard deviations to spare.
+    """
+    order = [F.expr(part) for part in shuffled(key, seed)]
+    share = (size + 10 * math.sqrt(size) + 100) / max(count, 1)
+    return rows.where(order[0] / 2.0**64 + 0.5 <= share).orderBy(*order).limit(size)
+
+
 def stratified_folds(
     rows: DataFrame, key: str, stratum: str, folds: int, seed: int = SEED
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from firstuse.functions.literals import constant
 from firstuse.functions.localtime import MICROS_PER_DAY
-from firstuse.operators.ordering import covers, rank_rows
+from firstuse.operators.ordering import covers, head_of, rank_rows
 from firstuse.sources.scratch import materialise
 
 # The test period is this share of the holdout's length, rounded down to whole days.
@@ -102,7 +102,7 @@ def expanding_folds(rows: DataFrame, key: str, folds: int = 5, embargo_days: int
         validated_from.append((embargoed if enough_left else trained) + 1)
 
     fold = F.expr(f"int(if(row_pos <= {lead}, 0, (row_pos - {lead} - 1) div {block} + 1))")
-    numbered = rank_rows(rows, ["signup_date", key]).drop("n").withColumn("fold", fold)
+    numbered = rank_rows(rows, ["signup_date", key], count=total).drop("n").withColumn("fold", fold)
     first_validated = F.get(constant(validated_from, "array<bigint>"), "fold")
     return numbered.withColumns(
         {
@@ -112,6 +112,24 @@ def expanding_folds(rows: DataFrame, key: str, folds: int = 5, embargo_days: int
     )
 
 
+def earlier_half(rows: DataFrame, key: str) -> Column:
+    """Whether a row is among the first half, rounded down, along (``signup_date``, key).
+
+    A count per day finds the day of the cut, and only that day's keys are ranked. Rows without a
+    date do not count, and get null.
+    """
+    per_day = sorted(rows.groupBy("signup_date").count().dropna().collect())
+    rows_through = list(accumulate(count for _, count in per_day))
+    half = rows_through[-1] // 2 if per_day else 0
+    if half == 0:
+        return F.lit(False)
+    place = bisect_left(rows_through, half)
+    (cut_day, count), day = per_day[place], F.col("signup_date")
+    keys = materialise(rows.where(day == cut_day).select(key))
+    head = head_of(keys, [key], str(count - (rows_through[place] - half)), count)
+    return (day < cut_day) | ((day == cut_day) & head.includes)
+
+
 @dataclass(frozen=True)
 class PurgedFold:
     """A stretch of ``signup_ts`` to validate on, in epoch microseconds; the last has no end."""

@@ -2,7 +2,12 @@
 
 import pytest
 
+from firstuse.evaluation.drift import drift_between_halves
+from firstuse.evaluation.ranking import metric_suite
+from firstuse.evaluation.thresholds import npv_threshold_from_sample
+from firstuse.operators.ordering import EVERY_POSITION, range_totals, with_ranges
 from firstuse.plans import campaigns, cohort, features, quality
+from firstuse.predictions.log import labelled_scores
 
 
 @pytest.fixture
@@ -44,3 +49,31 @@ def test_whole_table_orders_never_meet_in_one_partition(plan_of, query):
     assert "hashpartitioning(_range" in plan
     assert "SinglePartition" not in plan
     assert "user_id" not in plan
+
+
+def test_range_totals_are_finished_before_they_meet(spark, capsys):
+    ranged, _ = with_ranges(spark.range(5_000).selectExpr("id", "1 AS ties"), ["id"], [])
+    range_totals(ranged, [], [], EVERY_POSITION).explain()
+    plan = capsys.readouterr().out
+    assert "Coalesce" not in plan
+    assert plan.index("Window") < plan.index("Exchange") < plan.index("HashAggregate")
+
+
+@pytest.mark.parametrize(
+    ("report", "scans"),
+    [
+        (drift_between_halves, 3),
+        (npv_threshold_from_sample, 3),
+        (lambda scored: metric_suite(scored, ["artifact_version"], [1, 10]), 2),
+    ],
+)
+def test_reports_read_their_input_only_a_few_times(spark, tables, report, scans):
+    scored, rows_read = labelled_scores(tables["score_log"]), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    assert report(scored.mapInArrow(counting, scored.schema)).collect()
+    assert rows_read.value == scans * scored.count()
