@@ -9,8 +9,6 @@ Loads carry ascending numbers. Repeating a number, or old rows under a new one,
 A folder belongs to one cohort: use a new one when the configuration or the accounts change.
 """
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,9 +45,7 @@ class TransactionJournal:
 
     def __init__(self, tables: Tables, config: CohortConfig, folder: str) -> None:
         self._tables, self._config = tables, config
-        self._entries = IncrementalTable(
-            tables.spark, folder, _JOURNAL_SCHEMA, ("tx_id",), snapshot_after=math.inf
-        )
+        self._entries = IncrementalTable(tables.spark, folder, _JOURNAL_SCHEMA, ("tx_id",))
 
     def record(self, ledger: DataFrame, load: int) -> None:
         """Store the load's transactions that are new or beat the copy counted so far."""
@@ -72,10 +68,9 @@ class TransactionJournal:
         self._entries.write(load, ranked.where("is_new AND place = 1"))
 
     def _counted_so_far(self, ledger: DataFrame) -> DataFrame:
-        """The stored copies of a load's ids; their bounds let the scan skip most old files."""
+        """The stored copies of a load's ids, read from only the files that can hold them."""
         ids = ledger.select(F.col("transaction_identifier").alias("tx_id"))
-        lowest, highest = ids.agg(F.min("tx_id"), F.max("tx_id")).first()
-        nearby = self._entries.versions().where(F.col("tx_id").between(lowest, highest))
+        nearby = self._entries.versions_near(ids)
         resent = nearby.drop("replaces").join(ids.distinct(), "tx_id", "left_semi")
         return self._entries.newest(resent)
 
@@ -121,7 +116,8 @@ class LabelTable:
             users = members.join(self._totals(changes).drop("signup_date"), "user_id", "left")
         else:
             touched = changes.select("user_id").distinct()
-            stored = self._labels.newest(self._labels.versions().join(touched, "user_id", "semi"))
+            nearby = self._labels.versions_near(touched)
+            stored = self._labels.newest(nearby.join(touched, "user_id", "semi"))
             stored_days = stored.select("user_id", "signup_date", F.inline("days"))
             users = self._totals(changes.unionByName(stored_days))
         labelled = users.fillna({"tx_30d_count": 0}).withColumns(count_labels(self._config))

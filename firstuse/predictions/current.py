@@ -32,7 +32,7 @@ class CurrentScores:
                 stored.user_id = arrived.user_id
                 AND struct(stored.scored_at_utc, stored.score_id)
                     >= struct(arrived.scored_at_utc, arrived.score_id)""")
-            stored = self._table.versions().alias("stored")
+            stored = self._table.versions_near(predictions).alias("stored")
             latest = latest.alias("arrived").join(stored, not_older, "left_anti")
         self._table.write(merged + 1, latest)
 

@@ -1,63 +1,102 @@
 """A keyed Parquet table that is kept current by numbered loads."""
 
-from dataclasses import dataclass
+import json
+from bisect import bisect_left
+from collections.abc import Iterator
+from contextlib import suppress
+from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firstuse.functions.literals import constant
 from firstuse.operators.dedup import first_per_key
-from firstuse.sources.files import child_names, is_complete
+from firstuse.operators.ordering import count_below
+from firstuse.sources.files import is_complete, read_document, write_document
 
 NO_LOAD = -1
 
 
+@dataclass(frozen=True)
+class Manifest:
+    """The table after one load: its live folders, oldest first, with the loads merged into each."""
+
+    load: int = NO_LOAD
+    previous: int = NO_LOAD
+    parts: dict[str, int] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class IncrementalTable:
     """Each load writes only the rows it changes, to its own sub-folder; the newest row wins.
 
-    A load thus costs what it changes, not what the table holds. It counts once its write is
-    complete and never touches earlier files, so a job that stops halfway can simply run again.
-    Once readers would have to open more than ``snapshot_after`` folders, a full snapshot is
-    written for them to start from. One job writes to a table at a time.
+    A manifest names the live folders. Whenever ``fan_in`` of them hold equally many loads, they are
+    merged into files sorted by key, so their number grows only with the logarithm of the history,
+    and a lookup opens only the files that can hold its keys.
+
+    A load counts once the manifest names it, and no data file is ever changed, so a job that stops
+    halfway can simply run again. One job writes to a table at a time.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     keys: tuple[str, ...]
-    snapshot_after: float = 24
-
-    def loads(self) -> list[int]:
-        """Numbers of the completed loads, ascending."""
-        return self._completed("load")
+    fan_in: int = 4
+    rows_per_file: int = 1_000_000
 
     def last_load(self) -> int:
         """Number of the newest completed load; ``NO_LOAD`` before the first."""
-        return max(self.loads(), default=NO_LOAD)
+        return self._manifest().load
 
     def is_pending(self, load: int) -> bool:
         """False for a load that is done. A load that was skipped over is an error."""
-        loads = self.loads()
-        if load not in loads and load <= max(loads, default=NO_LOAD):
+        if load > self.last_load():
+            return True
+        if not is_complete(self.spark, f"{self.folder}/load-{load}"):
             raise ValueError(f"load {load} is older than the loads in {self.folder}")
-        return load not in loads
+        return False
 
     def write(self, load: int, rows: DataFrame) -> None:
         """Store new and changed rows under a number above that of every completed load."""
-        if self.is_pending(load):
-            self._save(f"load-{load}", rows.withColumn("load", F.lit(load).cast("long")))
-        if len(self._parts(None)) > self.snapshot_after:
-            current = first_per_key(self.versions(), self.keys, [F.desc("load")])
-            self._save(f"snapshot-{self.last_load()}", current)
+        if not self.is_pending(load):
+            return
+        before = self._manifest()
+        self._save(f"load-{load}", rows.withColumn("load", F.lit(load).cast("long")))
+        parts = [*before.parts.items(), (f"load-{load}", 1)]
+        loads, merged, span = sum(count for _, count in parts), 1, 1
+        while loads % (span * self.fan_in) == 0:
+            merged, span = merged + self.fan_in - 1, span * self.fan_in
+        if merged > 1:
+            self._merge([name for name, _ in parts[-merged:]], f"merged-{load}")
+            parts[-merged:] = [(f"merged-{load}", sum(count for _, count in parts[-merged:]))]
+        manifest = asdict(Manifest(load, before.load, dict(parts)))
+        write_document(self.spark, f"{self.folder}/load-{load}/_manifest.json", manifest)
+        # Two files take turns, so a write that is cut off leaves the one before it whole.
+        write_document(self.spark, f"{self.folder}/manifest-{loads % 2}.json", manifest)
 
     def written_after(self, load: int) -> DataFrame:
         """Every row that a later load stored."""
-        return self._scan([f"load-{later}" for later in self.loads() if later > load]).drop("load")
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Stored rows with their ``load`` number, superseded ones too; see :meth:`newest`."""
-        return self._scan(self._parts(before))
+        later = takewhile(lambda manifest: manifest.load > load, self._history())
+        return self._scan([f"load-{manifest.load}" for manifest in later]).drop("load")
+
+    def versions_near(self, wanted: DataFrame) -> DataFrame:
+        """Stored rows with their ``load`` number, from the files that can hold a ``wanted`` key.
+
+        ``wanted`` has the first key column, a number or text. Other keys and superseded rows come
+        too: narrow the result by a join, and then call :meth:`newest`.
+        """
+        parts = self._manifest().parts
+        ranges = {
+            f"{part}/{file}": bounds
+            for part, loads in parts.items()
+            if loads > 1
+            for file, bounds in read_document(self.spark, self._ranges_path(part)).items()
+        }
+        unmerged = [part for part, loads in parts.items() if loads == 1]
+        return self._scan(self._overlapping(ranges, wanted) + unmerged)
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """Resolve versions to one row per key. Narrowing them by key first saves the shuffle."""
@@ -65,22 +104,59 @@ class IncrementalTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a given load."""
-        parts = self._parts(before)
+        earlier = (one for one in self._history() if before is None or one.load < before)
+        parts = list(next(earlier, Manifest()).parts)
         versions = self._scan(parts)
         return self.newest(versions) if len(parts) > 1 else versions.drop("load")
 
-    def _completed(self, kind: str) -> list[int]:
-        return sorted(
-            int(name.removeprefix(f"{kind}-"))
-            for name in child_names(self.spark, self.folder)
-            if name.startswith(f"{kind}-") and is_complete(self.spark, f"{self.folder}/{name}")
-        )
-
-    def _parts(self, before: int | None) -> list[str]:
-        end = float("inf") if before is None else before
-        start = max((load for load in self._completed("snapshot") if load < end), default=-1)
-        snapshot = [f"snapshot-{start}"] if start >= 0 else []
-        return snapshot + [f"load-{load}" for load in self.loads() if start < load < end]
+    def _manifest(self) -> Manifest:
+        found = [Manifest()]
+        for turn in (0, 1):
+            with suppress(FileNotFoundError, json.JSONDecodeError):
+                saved = read_document(self.spark, f"{self.folder}/manifest-{turn}.json")
+                found.append(Manifest(**saved))
+        return max(found, key=lambda manifest: manifest.load)
+
+    def _history(self) -> Iterator[Manifest]:
+        """The manifest of each load, newest first, read only as far as it is asked for."""
+        manifest = self._manifest()
+        yield manifest
+        while manifest.previous != NO_LOAD:
+            path = f"{self.folder}/load-{manifest.previous}/_manifest.json"
+            manifest = Manifest(**read_document(self.spark, path))
+            yield manifest
+
+    def _merge(self, parts: list[str], target: str) -> None:
+        """Write the newest rows of the parts sorted by key, and note each file's range of keys."""
+        newest = first_per_key(self._scan(parts), self.keys, [F.desc("load")])
+        self._save(target, newest.orderBy(*self.keys))
+        key = self.keys[0]
+        files = self._scan([target]).select("_metadata.file_name", key).dropna().groupBy("file_name")
+        ranges = dict(files.agg(F.array(F.min(key), F.max(key))).collect())
+        write_document(self.spark, self._ranges_path(target), ranges)
+
+    def _overlapping(self, ranges: dict[str, list], wanted: DataFrame) -> list[str]:
+        """The files whose range holds a wanted key.
+
+        The ranges' ends cut the keys into cells: the ends themselves, and the gaps between them.
+        Only the numbers of the occupied cells are collected, at most about four for each file.
+        """
+        if not ranges:
+            return []
+        key, ends = self.keys[0], sorted({end for bounds in ranges.values() for end in bounds})
+        literal = constant(ends, f"array<{wanted.schema[key].dataType.simpleString()}>")
+        placed = count_below(wanted.select(key, literal.alias("ends")), key, "ends", len(ends), "at")
+        occupied = placed.selectExpr(f"2 * at + int(get(ends, at) <=> {key})").distinct()
+        cells = sorted(cell for (cell,) in occupied.collect())
+        cell_of = {end: 2 * place + 1 for place, end in enumerate(ends)}
+        return [
+            file
+            for file, (lowest, highest) in ranges.items()
+            if bisect_left(cells, cell_of[lowest]) < bisect_left(cells, cell_of[highest] + 1)
+        ]
+
+    def _ranges_path(self, part: str) -> str:
+        return f"{self.folder}/{part}/_ranges.json"
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.schema}, load bigint")
@@ -90,4 +166,5 @@ class IncrementalTable:
         return reader.parquet(*[f"{self.folder}/{part}" for part in parts])
 
     def _save(self, part: str, rows: DataFrame) -> None:
-        rows.to(self._stored_schema()).write.mode("overwrite").parquet(f"{self.folder}/{part}")
+        writer = rows.to(self._stored_schema()).write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.mode("overwrite").parquet(f"{self.folder}/{part}")

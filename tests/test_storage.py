@@ -6,16 +6,20 @@ from itertools import product
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from firstuse.cohort.refresh import DailyTotals
 from firstuse.config import Boosting, TrainingConfig
-from firstuse.plans import publishing_sql
+from firstuse.plans import cohort_sql, publishing_sql
+from firstuse.plans.inputs import COHORT
 from firstuse.predictions.current import CurrentScores
+from firstuse.sources import files
 from firstuse.sources.batches import BatchSource, MissingColumnsError
 from firstuse.sources.csv_files import csv_writer
 from firstuse.sources.files import claim_folder, resumable_table
 from firstuse.sources.incremental import IncrementalTable
-from firstuse.sources.scratch import checkpoint_root, scratch_folder
+from firstuse.sources.scratch import checkpoint_root, materialise, scratch_folder
 from firstuse.sources.sinks import publish_runs, read_runs, write_table
 from firstuse.sources.tables import Tables
 from firstuse.streaming.deliveries import arriving
@@ -76,18 +80,46 @@ def test_table_write_modes(spark, tmp_path):
     assert spark.table("history").collect() == [(1, "a")]
 
 
-def test_incremental_table_across_snapshots_and_unfinished_loads(spark, tmp_path):
+def test_incremental_table_across_merges_and_unfinished_loads(spark, tmp_path):
     ddl = "id int, value string"
-    table = IncrementalTable(spark, str(tmp_path), ddl, ("id",), snapshot_after=2)
+    table = IncrementalTable(spark, str(tmp_path), ddl, ("id",), fan_in=2)
     assert table.read().isEmpty()
     for load, rows in enumerate([[(1, "a"), (2, "a")], [(2, None)], [(3, "c")], [(1, "lost")]]):
         table.write(load, frame(spark, rows, ddl))
-    (tmp_path / "load-3/_SUCCESS").unlink()
+    (tmp_path / "manifest-0.json").write_text("")
     assert dict(table.read().collect()) == {1: "a", 2: None, 3: "c"}
     table.write(3, frame(spark, [(3, "d")], ddl))
     assert dict(table.read().collect()) == {1: "a", 2: None, 3: "d"}
     assert dict(table.read(before=1).collect()) == {1: "a", 2: "a"}
-    assert not any("load-0" in path for path in table.read().inputFiles())
+    assert sorted(table.written_after(1).collect()) == [(3, "c"), (3, "d")]
+    assert not any("load-" in path for path in table.read().inputFiles())
+
+
+def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path):
+    table = IncrementalTable(spark, str(tmp_path), "id string", ("id",), fan_in=2, rows_per_file=10)
+    for load in (0, 1):
+        table.write(load, frame(spark, [(f"é{n:03}",) for n in range(load, 200, 2)], "id string"))
+    wanted = ["a", "é000", "é009", "é0195", "é055", "é199", "ü", None]
+    nearby = table.versions_near(frame(spark, [(key,) for key in wanted], "id string"))
+    assert {row.id for row in nearby.collect()} >= {"é000", "é009", "é055", "é199"}
+    assert (len(nearby.inputFiles()), len(table.read().inputFiles())) == (3, 20)
+
+
+def test_fifty_loads_equal_a_rebuild_and_cost_no_more_as_they_go(spark, tiny_dir, tmp_path, monkeypatch):
+    calls, folders, locate, scan = [], [], files._locate, IncrementalTable._scan
+    monkeypatch.setattr(files, "_locate", lambda *given: calls[-1].append(given) or locate(*given))
+    monkeypatch.setattr(
+        IncrementalTable, "_scan", lambda own, parts: folders.append(len(parts)) or scan(own, parts)
+    )
+    tables = Tables(spark, tiny_dir)
+    totals = DailyTotals(tables, COHORT, str(tmp_path))
+    number = F.ntile(50).over(Window.orderBy("loaded_at")) - 1
+    ledger = materialise(tables["fact_transaction"].withColumn("load", number))
+    for load in range(50):
+        calls.append([])
+        totals.merge(ledger.where(F.col("load") == load), load)
+    assert max(map(len, calls[25:])) <= max(map(len, calls[:5])) + 5 and max(folders) <= 8
+    assert_matches_sql(totals.read(), cohort_sql.STREAM_DAILY_ACTIVITY, tiny_dir)
 
 
 def test_current_scores_ignore_the_order_and_repetition_of_loads(spark, awkward_dir, tmp_path):
