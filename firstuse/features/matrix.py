@@ -48,20 +48,30 @@ _OPTIONAL_SOURCES = {
 _UNRECORDED_IS_ZERO = ("phn_confir", "email_confir")
 
 
-def _with_raw_features(signups: DataFrame, states: StateSpellings, zone: str) -> DataFrame:
+def assumed_features(signups: DataFrame) -> dict[str, int | None]:
+    """The features whose source column the signups lack, with the value that stands in for them."""
+    return {
+        name: 0 if name in _UNRECORDED_IS_ZERO else None
+        for name, source in _OPTIONAL_SOURCES.items()
+        if source not in signups.columns
+    }
+
+
+def with_raw_features(
+    signups: DataFrame, states: StateSpellings, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """Add ``state_abbr`` and the unscaled numeric features that the signups can supply."""
     features = {
         **profile_features(states),
         **calendar_features(zone),
         "has_loyalty": F.coalesce("has_loyalty", F.lit(0)),
         "state_abbr": states.code(F.col("state_name")),
     }
-    for name, source in _OPTIONAL_SOURCES.items():
-        if source in signups.columns:
-            continue
-        if name in _UNRECORDED_IS_ZERO:
-            features[name] = F.lit(0)
-        else:
+    for name, value in assumed_features(signups).items():
+        if value is None:
             del features[name]
+        else:
+            features[name] = F.lit(value)
     return require_columns(signups).withColumns(features)
 
 
@@ -84,7 +94,7 @@ class FeatureMatrix:
     ) -> "FeatureMatrix":
         """Learn the state vocabulary and, unless ``scale`` is off, the scaling."""
         states = StateSpellings.from_table(spellings)
-        raw = _with_raw_features(training, states, zone)
+        raw = with_raw_features(training, states, zone)
         scaler = RobustScaler.fit(raw, NUMERIC_FEATURES) if scale else RobustScaler({}, {})
         codes = training.select("state_name").distinct().select(states.code(F.col("state_name")))
         vocabulary = sorted(code for (code,) in codes.distinct().collect())
@@ -110,5 +120,5 @@ class FeatureMatrix:
         """
         state = F.col("state_abbr")
         flags = {name: state == code for name, code in zip(self.state_flags, self.vocabulary)}
-        raw = _with_raw_features(signups, self.states, self.zone).withColumns(flags)
+        raw = with_raw_features(signups, self.states, self.zone).withColumns(flags)
         return align_features(self.scaler.transform(raw), self.feature_names, keep, strict).rows

@@ -62,13 +62,17 @@ def day_features(day: Column) -> dict[str, Column]:
 
 
 def calendar_features(zone: str = LOCAL_ZONE) -> dict[str, Column]:
-    """Local weekday, week, month and daypart, with holiday and payday flags."""
+    """Local weekday, week, month and daypart, with holiday and payday flags.
+
+    A feature is null when the time or date that it comes from is.
+    """
     day, hour = local_date("signup_ts", zone), local_hour("signup_ts", zone)
-    near = near_paydays(day)
+    near, stated_day = near_paydays(day), F.col("signup_date")
+    daypart = F.when(hour.between(5, 11), 0).when(hour.between(12, 17), 1).when(hour.isNotNull(), 2)
     return {
         **day_features(day),
-        "signup_daypart": F.when(hour.between(5, 11), 0).when(hour.between(12, 17), 1).otherwise(2),
-        "is_holiday_mx": flag(is_holiday(F.col("signup_date"))),
-        "near_payday_any": flag(near["1st"] | near["15"] | near["eom"]),
-        **{f"near_payday_{payday}": flag(is_near) for payday, is_near in near.items()},
+        "signup_daypart": daypart,
+        "is_holiday_mx": F.when(stated_day.isNotNull(), flag(is_holiday(stated_day))),
+        "near_payday_any": (near["1st"] | near["15"] | near["eom"]).cast("int"),
+        **{f"near_payday_{payday}": is_near.cast("int") for payday, is_near in near.items()},
     }

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstuse import __version__
+from firstuse.features.matrix import assumed_features
 from firstuse.functions.scores import class_columns
 from firstuse.models.bundle import ModelBundle
 from firstuse.predictions.monitoring import run_summaries
@@ -19,7 +20,7 @@ from firstuse.sources.batches import BatchSource
 from firstuse.sources.csv_files import csv_writer
 from firstuse.sources.files import write_document
 from firstuse.sources.scratch import materialise
-from firstuse.sources.sinks import publish_runs, write_table
+from firstuse.sources.sinks import publish_runs, write_run
 
 log = logging.getLogger(__name__)
 
@@ -56,19 +57,21 @@ def score_batch(
     *,
     strict: bool = True,
     history_table: str | None = None,
+    table_mode: str = "append",
     id_columns: Sequence[str] = ID_COLUMNS,
 ) -> DataFrame:
     """Score every line of a batch, or every row of typed signups, and return the predictions.
 
     Writes CSV to ``runs/run_id=<id>`` and ``latest``, and then ``metadata/<id>.json``; a rerun
-    replaces them. An empty batch writes nothing. ``history_table`` gains the run unless it has it
-    already. Without ``strict``, features that the batch cannot supply count as missing.
+    replaces them, and also its rows in ``history_table``. An empty batch writes nothing. Without
+    ``strict``, features that the batch cannot supply count as missing. Absent confirmation columns
+    always count as unconfirmed. The metadata lists both as ``assumed_features``.
     """
     started = datetime.now(UTC)
     bundle = ModelBundle.load(spark, bundle_folder)
     is_delivered = isinstance(source, BatchSource)
     lines = source.ingest(spark) if is_delivered else source.withColumn("bad_values", F.lit(0))
-    keep = [*(name for name in id_columns if name in lines.columns), "signup_date"]
+    keep = [name for name in dict.fromkeys([*id_columns, "signup_date"]) if name in lines.columns]
     scored = materialise(bundle.score(lines, [*keep, "bad_values"], strict))
     predictions = _published_form(scored, keep, bundle, run)
     lines_in, bad_values = scored.agg(F.count("*"), F.sum("bad_values")).first()
@@ -76,13 +79,13 @@ def score_batch(
         log.warning("run %s has no lines to score", run.run_id)
         return predictions
 
+    if history_table:
+        write_run(predictions, history_table, run.run_id, table_mode)
     steps = [
         lambda: run_summaries(predictions, bundle.first_tx.class_names).first(),
         partial(publish_runs, predictions, f"{folder}/runs"),
         partial(csv_writer(predictions).save, f"{folder}/latest"),
     ]
-    if history_table and not _holds_run(spark, history_table, run):
-        steps.append(partial(write_table, predictions, history_table))
     summary, *_ = in_parallel(spark, steps)
     finished = datetime.now(UTC)
     metadata = {
@@ -94,6 +97,7 @@ def score_batch(
         "source": asdict(source) if is_delivered else {"format": "dataframe"},
         "versions": {"firstuse": __version__, "spark": spark.version},
         "n_features": len(bundle.matrix.feature_names),
+        "assumed_features": assumed_features(lines),
         "n_lines": lines_in,
         "n_bad_values": bad_values,
         **summary.asDict(),
@@ -102,12 +106,6 @@ def score_batch(
     return predictions
 
 
-def _holds_run(spark: SparkSession, table: str, run: Run) -> bool:
-    if not spark.catalog.tableExists(table):
-        return False
-    return not spark.table(table).where(F.col("run_id") == run.run_id).isEmpty()
-
-
 def _published_form(
     scored: DataFrame, keep: Sequence[str], bundle: ModelBundle, run: Run
 ) -> DataFrame:

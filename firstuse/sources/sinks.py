@@ -1,9 +1,10 @@
 """Where results are published: run folders, history tables and report files."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstuse.session import in_parallel
@@ -40,17 +41,24 @@ def publish_runs(predictions: DataFrame, folder: str) -> None:
     writer.partitionBy("run_id").save(folder)
 
 
-def read_runs(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def read_runs(
+    spark: SparkSession, folder: str, schema: StructType, line_breaks: bool = True
+) -> DataFrame:
     """All runs that :func:`publish_runs` left in the folder.
 
-    A folder name cannot tell empty text from null, and a run always has an id.
+    A folder name cannot tell empty text from null, and a run always has an id. If no value holds
+    ``line_breaks``, say so, and several tasks can share a file.
     """
-    published = csv_reader(spark).schema(schema).load(folder)
+    published = csv_reader(spark, line_breaks).schema(schema).load(folder)
     return published.select(*schema.names).fillna({"run_id": ""})
 
 
 def write_table(
-    rows: DataFrame, table: str, mode: str = "append", location: str | None = None
+    rows: DataFrame,
+    table: str,
+    mode: str = "append",
+    location: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Load rows into a named table, which is created at ``location`` if it does not exist.
 
@@ -61,12 +69,37 @@ def write_table(
     spark = rows.sparkSession
     if mode == "replace" or not spark.catalog.tableExists(table):
         writer = rows.write.option("path", location) if location else rows.write
+        writer = writer.partitionBy(*partition_by) if partition_by else writer
         writer.mode("overwrite" if mode == "replace" else "error").saveAsTable(table)
         return
-    stored = spark.table(table)
+    matching = _in_table_order(rows, table)
+    if mode == "fail_if_not_empty" and not spark.table(table).isEmpty():
+        raise ValueError(f"table {table} is not empty")
+    matching.write.insertInto(table)
+
+
+def write_run(predictions: DataFrame, table: str, run_id: str, mode: str = "append") -> None:
+    """Load one run into a history table; appending a run again replaces that run and no other.
+
+    A new table is partitioned by ``run_id``. One that is not cannot replace a run, and refuses it.
+    """
+    spark = predictions.sparkSession
+    is_appended = mode == "append" and spark.catalog.tableExists(table)
+    if not is_appended or spark.table(table).where(F.col("run_id") == run_id).isEmpty():
+        write_table(predictions, table, mode, partition_by=["run_id"])
+        return
+    if [one.name for one in spark.catalog.listColumns(table) if one.isPartition] != ["run_id"]:
+        raise ValueError(f"table {table} holds run {run_id} and is not partitioned by run_id")
+    spark.sql(
+        "INSERT OVERWRITE IDENTIFIER(:history) PARTITION (run_id = :run) SELECT * FROM {rows}",
+        args={"history": table, "run": run_id},
+        rows=_in_table_order(predictions, table).drop("run_id"),
+    )
+
+
+def _in_table_order(rows: DataFrame, table: str) -> DataFrame:
+    stored = rows.sparkSession.table(table)
     different = sorted({name for name, _ in set(stored.dtypes) ^ set(rows.dtypes)})
     if different:
         raise ValueError(f"columns do not match table {table}: {', '.join(different)}")
-    if mode == "fail_if_not_empty" and not stored.isEmpty():
-        raise ValueError(f"table {table} is not empty")
-    rows.select(*stored.columns).write.insertInto(table)
+    return rows.select(*stored.columns)
