@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firstuse.config import Campaign
 from firstuse.evaluation.decisions import outcome_counts, rates
 from firstuse.functions.numbers import flag, ratio_or_zero
+from firstuse.operators.dedup import first_per_key
 
 
 def is_contacted(threshold_pct: int) -> Column:
@@ -15,6 +16,11 @@ def is_contacted(threshold_pct: int) -> Column:
     return F.col("score") >= threshold_pct / 100
 
 
+def _highest_threshold_reached() -> Column:
+    nearest = F.floor(F.col("score") * 100 + 0.5)
+    return (nearest - flag(F.col("score") < nearest / 100)).cast("int")
+
+
 def with_returns(outcomes: DataFrame, campaign: Campaign) -> DataFrame:
     """Add revenue, cost, profit, return on cost and the decision rates to outcome counts."""
     contacted = F.expr("tp + fp")
@@ -37,8 +43,7 @@ def profit_sweep(scored: DataFrame, campaign: Campaign = Campaign()) -> DataFram
     Each row is counted once, under the highest threshold it reaches, and the 101 counts are then
     accumulated.
     """
-    nearest = F.floor(F.col("score") * 100 + 0.5)
-    reached = (nearest - flag(F.col("score") < nearest / 100)).cast("int").alias("threshold_pct")
+    reached = _highest_threshold_reached().alias("threshold_pct")
     every_threshold = scored.sparkSession.range(0, 101, 1, 1).selectExpr("int(id)", "0", "0")
     counts = (
         scored.select(reached, "label", F.expr("1 - label AS negative"))
@@ -65,6 +70,23 @@ def best_threshold_pct(sweep: DataFrame) -> int:
     return sweep.where("is_best").first().threshold_pct
 
 
+def most_profitable(scored: DataFrame, campaign: Campaign, by: Sequence[str]) -> DataFrame:
+    """Each group's best ``threshold_pct``, the lowest on ties, with ``contacted`` and ``profit``."""
+    counts = scored.groupBy(*by, _highest_threshold_reached().alias("reached")).agg(
+        F.count("*").alias("users"), F.sum("label").alias("positives")
+    )
+    sweep = (
+        counts.withColumn("threshold_pct", F.expr("explode(sequence(1, 99))"))
+        .groupBy(*by, "threshold_pct")
+        .agg(
+            F.expr("sum(if(reached >= threshold_pct, users, 0)) AS contacted"),
+            F.expr("sum(if(reached >= threshold_pct, positives, 0)) AS tp"),
+        )
+    )
+    profit = F.col("tp") * campaign.activation_value - F.col("contacted") * campaign.contact_cost
+    return first_per_key(sweep.withColumn("profit", profit), by, [F.desc("profit"), "threshold_pct"])
+
+
 def returns_by_split(
     scored: DataFrame, splits: Sequence[str], threshold_pct: int, campaign: Campaign
 ) -> DataFrame:

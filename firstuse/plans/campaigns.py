@@ -1,5 +1,7 @@
 """Queries that turn logged scores into decisions: thresholds, profit, target lists and fairness."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,12 @@ from firstuse.evaluation.thresholds import (
 )
 from firstuse.functions.scores import recommendation
 from firstuse.functions.text import name_or_none
+from firstuse.jobs.contacts import run_campaigns
 from firstuse.operators.dedup import top_per_key
 from firstuse.operators.grouping import with_overall
 from firstuse.operators.ordering import budget_size, head_of
 from firstuse.operators.splits import TimeSplit
-from firstuse.plans.inputs import score_log
+from firstuse.plans.inputs import COHORT, score_log
 from firstuse.predictions.log import closed_horizon_scores, labelled_scores, valid_scores
 from firstuse.predictions.targeting import recommendation_mix, target_list
 from firstuse.sources.scratch import scratch_folder
@@ -33,6 +36,7 @@ from firstuse.sources.sinks import store
 COST_SETTINGS = ((1, 5), (2, 2), (5, 1))
 CHANNEL_COSTS = {"POS": (1, 2), "LOYALTY": (6, 1)}
 
+CAMPAIGNS = (Campaign(), Campaign(contact_cost=90))
 MIN_FAIRNESS_ROWS = 50
 
 
@@ -119,6 +123,13 @@ def top_propensity_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def campaign_contact_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which waiting users pay off when a contact is cheap, and which when it is costly."""
+    table, folder = f"contacts_{uuid.uuid4().hex}", scratch_folder(spark, "contacts")
+    decisions = run_campaigns(score_log(spark, data_dir), COHORT.today, table, folder, CAMPAIGNS)
+    return decisions.drop("activation_value")
+
+
 def campaign_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best tenth of users by latest score, with the funding method to promote to each."""
     return target_list(score_log(spark, data_dir))

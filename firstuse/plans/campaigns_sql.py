@@ -129,6 +129,25 @@ SELECT run_id,
        score_id, user_id, signup_date, score_w30, tx_type_reco_name
 FROM ({VALID_SCORES}) QUALIFY row_pos <= 20"""
 
+CAMPAIGN_CONTACT_RUN = f"""
+WITH users AS (
+    FROM (SELECT DISTINCT ON (user_id) * FROM ({VALID_SCORES})
+          ORDER BY user_id, scored_at_utc DESC, score_id DESC),
+         (VALUES (10), (90)) costs(contact_cost)
+), profits AS (
+    SELECT contact_cost, artifact_version, pct::INT AS threshold_pct,
+           sum(if(score_w30 >= pct / 100, 150 * label_activated_30d - contact_cost, 0)) AS profit
+    FROM users, range(1, 100) thresholds(pct) WHERE label_activated_30d IN (0, 1) GROUP BY ALL
+), best AS (
+    SELECT DISTINCT ON (contact_cost, artifact_version) * FROM profits
+    ORDER BY contact_cost, artifact_version, profit DESC, threshold_pct
+)
+SELECT contact_cost, user_id, artifact_version, score_w30, threshold_pct,
+       coalesce(score_w30 >= threshold_pct / 100, false) AS contact, tx_type_reco_name
+FROM users LEFT JOIN best USING (contact_cost, artifact_version)
+WHERE label_activated_30d IS NULL AND activation_date_ever IS NULL
+  AND DATE '2025-11-21' - signup_date BETWEEN 0 AND 29"""
+
 CAMPAIGN_TARGET_LIST = f"""
 WITH users AS (
     SELECT user_id, row_number() OVER (ORDER BY score DESC, user_id) AS row_pos, score_w30,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from firstuse.cohort.labels import labels_by_days
 from firstuse.config import LABEL
+from firstuse.evaluation.drift import feature_drift
 from firstuse.features.categories import CategoryEncoder
 from firstuse.features.leakage import audit_columns, correlation_screen, hindsight_features
-from firstuse.features.matrix import NUMERIC_FEATURES, FeatureMatrix
+from firstuse.features.matrix import NUMERIC_FEATURES, FeatureMatrix, with_raw_features
 from firstuse.features.onboarding import context_features, progress_history
 from firstuse.features.scaling import Standardiser, sketched_profiles
 from firstuse.features.signup import DAYS_PER_YEAR, calendar_features, gender_bin, profile_features
@@ -20,10 +21,12 @@ from firstuse.functions.horizons import days_to_first
 from firstuse.functions.text import plain_letters
 from firstuse.operators.splits import TimeSplit
 from firstuse.plans.inputs import EXTRACT_DATE, signups, signups_with_outcome
+from firstuse.sources.batches import typed_batch
 from firstuse.sources.files import write_document
 from firstuse.sources.scratch import scratch_folder
 from firstuse.sources.tables import Tables
 
+MEASURED_FEATURES = ("age_years", "card_linked_lag_days")
 CATEGORY_COLUMNS = ("gender", "user_type", "channel_detail", "state_name", "birth_state")
 
 
@@ -101,6 +104,16 @@ def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.transform(users, keep).select(*keep, *NUMERIC_FEATURES, flags)
 
 
+def batch_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each profile feature of the delivered batch has moved from the training rows."""
+    tables, users = Tables(spark, data_dir), signups_with_outcome(spark, data_dir)
+    states = StateSpellings.from_table(tables["state_spellings"])
+    training = with_raw_features(users.where(~TimeSplit.of(users).is_holdout), states)
+    batch = with_raw_features(typed_batch(tables["scoring_batch"]), states)
+    coded = [name for name in profile_features(states) if name not in MEASURED_FEATURES]
+    return feature_drift(training, batch, [*coded, "has_loyalty", "state_abbr"], MEASURED_FEATURES)
+
+
 def feature_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full and varied each column of the extract is, and whether a model may use it."""
     return audit_columns(Tables(spark, data_dir).as_stored("labelled_signups"))

@@ -1,6 +1,7 @@
 """Metrics, estimates and calibrators against brute force, and on degenerate input."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firstuse.config import LABEL
 from firstuse.evaluation.calibration import histograms, quantile_reliability
-from firstuse.evaluation.drift import drift_between_halves
+from firstuse.evaluation.drift import drift_between_halves, feature_drift
 from firstuse.evaluation.isotonic import Calibrators
 from firstuse.evaluation.pooling import pool_adjacent
 from firstuse.evaluation.profit import best_threshold_pct, profit_sweep
@@ -19,7 +20,7 @@ from firstuse.evaluation.thresholds import (
     best_of_all_thresholds,
     npv_threshold_from_sample,
 )
-from firstuse.plans import calibration, campaigns, quality
+from firstuse.plans import calibration, campaigns, features, quality
 from firstuse.predictions.log import labelled_scores
 from firstuse.sources.sinks import store
 from tests.brute_force import auc, average_precision, is_near_quantile, isotonic
@@ -175,3 +176,27 @@ def test_saved_thresholds_decide_later_scores(spark, tmp_path):
     decided = saved.decide(later).select("team", "threshold", "predicted")
     expected = [("own", 0.25, True), ("new", 0.75, False), (None, 0.75, True)]
     assert_same_rows(decided.collect(), expected)
+
+
+def test_feature_drift_bins_categories_deciles_and_nulls(spark):
+    draw, ddl = np.random.default_rng(5), "kind string, age double, blank double"
+    training = [("ab"[n % 2], float(draw.integers(18, 30)), None) for n in range(401)]
+    batch = [([None, "a", "c"][n % 3], draw.normal(28, 4) if n % 5 else None, 1.0) for n in range(300)]
+    sides = frame(spark, training, ddl), frame(spark, batch, ddl)
+    found = local(feature_drift(*sides, ["kind"], ["age", "blank"])).set_index("feature")
+
+    before, after = map(local, sides)
+    deciles = before.age.quantile(np.arange(1, 10) / 10).to_numpy()
+    for side in (before, after):
+        side["age"] = np.where(side.age.isna(), -1, np.searchsorted(deciles, side.age, "right"))
+    for name in before:
+        shares = [side[name].astype(str).value_counts(normalize=True) for side in (before, after)]
+        a, b = pd.concat(shares, axis=1).fillna(0).to_numpy().T
+        assert found.psi[name] == pytest.approx(((b - a) * np.log((b + 1e-9) / (a + 1e-9))).sum())
+    assert (found.train_null_share["blank"], found.batch_null_share["age"]) == (1, 0.2)
+    assert feature_drift(sides[0], sides[1].limit(0), ["kind"], ["age"]).isEmpty()
+
+
+def test_a_delivered_batch_drifts_little_in_its_profile(spark, awkward_dir):
+    found = local(features.batch_feature_drift(spark, awkward_dir)).set_index("feature")
+    assert len(found) == 11 and (found.psi >= 0).all() and found.drift["gender_bin"] == "stable"
