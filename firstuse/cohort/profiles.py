@@ -39,11 +39,13 @@ def cohort_profiles(tables: Tables, config: CohortConfig) -> DataFrame:
     return user_profiles(tables, config.cohort_start, config.cohort_end, config.zone)
 
 
-def user_profiles(tables: Tables, start: date, end: date, zone: str) -> DataFrame:
+def user_profiles(
+    tables: Tables, start: date, end: date, zone: str, *, as_recorded: bool = False
+) -> DataFrame:
     """Users who signed up on local days ``[start, end)``, with catalogue names and confirmations.
 
-    A confirmation dated before signup is a recording error: its time is cleared, but the flags
-    still count it as having happened.
+    A confirmation dated before signup is a recording error: its time is cleared unless it is
+    wanted ``as_recorded``, but the flags still count it as having happened.
     """
     named = (
         _accounts(tables, start, end, zone)
@@ -77,8 +79,8 @@ def user_profiles(tables: Tables, start: date, end: date, zone: str) -> DataFram
         "is_active",
         flag(phone.isNotNull()).alias("phn_confir"),
         flag(email.isNotNull()).alias("email_confir"),
-        F.when(phone >= signup, phone).alias("phone_conf_ts"),
-        F.when(email >= signup, email).alias("email_conf_ts"),
+        F.when((phone >= signup) | as_recorded, phone).alias("phone_conf_ts"),
+        F.when((email >= signup) | as_recorded, email).alias("email_conf_ts"),
         flag(phone_early).alias("phn_confir_d7"),
         flag(email_early).alias("email_confir_d7"),
         flag(phone_early & email_early).alias("both_confir_d7"),

@@ -46,8 +46,8 @@ class CohortConfig:
 class Boosting:
     """Settings of one boosted-tree fit.
 
-    ``stopping_share`` of the rows is set aside, and boosting stops before ``max_trees`` once a
-    new tree fails to lower their loss. A share of 0 always grows ``max_trees``.
+    All ``max_trees`` are grown by default. With a ``stopping_share``, that share of the rows is set
+    aside, and boosting stops at the first tree that fails to lower their loss.
     """
 
     learning_rate: float = 0.05
@@ -55,7 +55,7 @@ class Boosting:
     min_leaf_rows: int = 50
     max_trees: int = 100
     max_bins: int = 255
-    stopping_share: float = 0.1
+    stopping_share: float = 0.0
     seed: int = SEED
 
 
@@ -69,7 +69,11 @@ class Campaign:
 
 @dataclass(frozen=True)
 class TrainingConfig:
-    """How the activation and first-transaction models are split, validated and fitted."""
+    """How the activation and first-transaction models are split, validated and fitted.
+
+    ``sample_pct`` below 100 fits the trees on that share of the training users, drawn by a hash of
+    their ids. Scaling is still learnt from all of them, and every user is still scored.
+    """
 
     label: str = LABEL
     zone: str = LOCAL_ZONE

@@ -53,19 +53,31 @@ def stability_over_folds(scored: DataFrame, folds: int = 5, embargo_days: int =
         validated = expanding_folds(dated, "id", folds, embargo_days).where("is_validated")
     except TooFewRowsError:
         validated = dated.limit(0).withColumn("fold", F.lit(0))
-    return ranking_metrics(validated, ["fold"]).selectExpr(
-        "fold",
-        "n AS n_val",
-        "ap",
-        "auc",
-        "brier",
-        "avg(ap) OVER () AS ap_mean",
-        "stddev_samp(ap) OVER () AS ap_std",
-        "avg(auc) OVER () AS auc_mean",
-        "stddev_samp(auc) OVER () AS auc_std",
+    metrics = ranking_metrics(validated, ["fold"])
+    return metrics.selectExpr("fold", "n AS n_val", "ap", "auc", "brier", *_spread("ap", "auc"))
+
+
+def fold_metrics(out_of_fold: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each fold's sizes and the metrics of its scores, with their mean and spread over the folds.
+
+    ``examples`` holds the ``fold`` of every training row, validated or not.
+    """
+    blocks = examples.where("fold IS NOT NULL").groupBy("fold").agg(F.count("*").alias("size"))
+    sizes = blocks.selectExpr("*", "sum(size) OVER (ORDER BY fold) - size AS n_train")
+    names = "ap", "auc", "brier"
+    return (
+        ranking_metrics(out_of_fold, ["fold"])
+        .join(sizes, "fold")
+        .selectExpr("fold", "n_train", "n AS n_val", "positives", "size - n AS n_embargoed", *names)
+        .selectExpr("*", *_spread(*names))
     )
 
 
+def _spread(*metrics: str) -> list[str]:
+    statistics = {"mean": "avg", "std": "stddev_samp"}
+    return [f"{how}({one}) OVER () AS {one}_{name}" for one in metrics for name, how in statistics.items()]
+
+
 def rank_models(scored: DataFrame, task: str, model: str) -> DataFrame:
     """Each model's metrics on each task, and its ``model_rank`` there by average precision.
 

@@ -21,7 +21,7 @@ from firstuse.evaluation.profit import (
 )
 from firstuse.evaluation.ranking import BEST_FIRST, metric_suite
 from firstuse.features.leakage import check_features, correlation_screen, hindsight_features
-from firstuse.models.boosting import CalibratedBooster, FoldEnsemble, unseen_score
+from firstuse.models.boosting import CalibratedBooster, FoldEnsemble
 from firstuse.models.examples import Examples, feature_array, labelled_users
 from firstuse.models.importance import permutation_importances
 from firstuse.operators.grouping import with_overall
@@ -51,9 +51,8 @@ def final_evaluation(
     users = labelled_users(signups, config.label)
     period = TimeSplit.of(users, config.holdout_days).period
     examples = Examples.prepare(users, period == "train", spellings, config)
-    scored = FoldEnsemble.fit(examples.folds, config.boosting).with_scores(examples.rows)
     split_name = F.when(period == "train", "train_oof").otherwise(period)
-    scores = store(_unseen(scored, split_name), f"{folder}/scores")
+    scores = store(_unseen_scores(examples, config, split_name), f"{folder}/scores")
 
     sweep = materialise(profit_sweep(scores.where("split_name = 'validation'"), campaign))
     threshold_pct = best_threshold_pct(sweep)
@@ -79,10 +78,12 @@ def final_evaluation(
     return comparison
 
 
-def _unseen(scored: DataFrame, split_name: Column) -> DataFrame:
-    return scored.where("fold IS NULL OR is_validated").select(
-        "id", split_name.alias("split_name"), "label", unseen_score().alias("score")
-    )
+def _unseen_scores(examples: Examples, config: TrainingConfig, split_name: Column) -> DataFrame:
+    """Train, then score validated rows by their own fold's model and untrained rows by all."""
+    model = FoldEnsemble.fit(examples.folds, config.boosting)
+    outside = model.with_scores(examples.rows.where("fold IS NULL"))
+    scored = model.out_of_fold(examples.folds).union(outside)
+    return scored.select("id", split_name.alias("split_name"), "label", "score")
 
 
 def out_of_fold_audit(
@@ -99,9 +100,9 @@ def out_of_fold_audit(
     examples = Examples.prepare(users, F.lit(True), spellings, unembargoed, groups, scale=False)
     model = FoldEnsemble.fit(examples.folds, config.boosting, ClassSizes.ratio_weight)
     history = materialise(
-        model.with_scores(examples.rows).select(
-            "id", "signup_date", "fold", "label", *groups, unseen_score().alias("score")
-        )
+        model.out_of_fold(examples.folds)
+        .unionByName(examples.rows.where("fold = 0"), allowMissingColumns=True)
+        .select("id", "signup_date", "fold", "label", *groups, "score")
     )
     scored = history.where("fold > 0")
     budget = head_of(scored, BEST_FIRST, f"n * {AUDIT_BUDGET_PCT} div 100")
@@ -139,8 +140,7 @@ def leakage_comparison(
     leaky = replace(clean, rows=clean.rows.withColumn("features", widened))
 
     def scores_of(variant: str, examples: Examples) -> DataFrame:
-        scored = FoldEnsemble.fit(examples.folds, config.boosting).with_scores(examples.rows)
-        unseen = _unseen(scored, F.when(is_holdout, "holdout").otherwise("oof"))
+        unseen = _unseen_scores(examples, config, F.when(is_holdout, "holdout").otherwise("oof"))
         return unseen.withColumn("variant", F.lit(variant))
 
     variants = [partial(scores_of, "clean", clean), partial(scores_of, "leaky", leaky)]

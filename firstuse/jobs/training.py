@@ -2,15 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstuse.cohort.rules import with_true_class
 from firstuse.config import TrainingConfig
+from firstuse.evaluation.comparison import fold_metrics
 from firstuse.evaluation.decisions import confusion_matrix
 from firstuse.evaluation.ranking import metric_suite
 from firstuse.functions.scores import class_columns, most_probable
-from firstuse.models.boosting import FoldEnsemble, unseen_score
+from firstuse.models.boosting import FoldEnsemble
 from firstuse.models.bundle import ModelBundle
 from firstuse.models.classes import ClassModel
 from firstuse.models.examples import Examples, labelled_users
@@ -21,7 +22,12 @@ from firstuse.sources.batches import require_columns
 from firstuse.sources.csv_files import csv_writer
 from firstuse.sources.files import is_complete, write_document
 from firstuse.sources.scratch import materialise
-from firstuse.sources.sinks import write_json
+from firstuse.sources.sinks import store, write_json
+
+_FOLD_REPORT = """
+    fold int, n_train bigint, n_val bigint, positives bigint, n_embargoed bigint, ap double,
+    auc double, brier double, ap_mean double, ap_std double, auc_mean double, auc_std double,
+    brier_mean double, brier_std double"""
 
 
 def _classified_users(
@@ -41,8 +47,9 @@ def train_models(
 ) -> DataFrame:
     """Fit both models on the users before the holdout, and return every labelled user's scores.
 
-    Writes ``predictions``, ``splits``, ``metrics`` and ``first_tx_confusion`` to the folder, and
-    last the ``bundle``. Each training needs a folder that holds no finished bundle yet.
+    Writes ``predictions``, the ``oof`` scores, and the reports ``splits``, ``metrics``, ``folds``
+    and ``first_tx_confusion`` to the folder, and last the ``bundle``. Each training needs a folder
+    that holds no finished bundle yet.
     """
     spark = signups.sparkSession
     if is_complete(spark, f"{folder}/bundle"):
@@ -60,21 +67,29 @@ def train_models(
         "id AS user_id", "signup_date", *bundle.prediction_columns, "is_holdout"
     )
 
-    unseen = scored.withColumns(
-        {"score": unseen_score(), "split_name": F.expr("if(is_holdout, 'holdout', 'oof')")}
-    ).where("is_holdout OR is_validated")
+    oof = bundle.activation.out_of_fold(examples.folds).select("id", "fold", "label", "score")
+    oof = store(oof, f"{folder}/oof")
+    unseen = oof.union(scored.where("is_holdout").select(*oof.columns)).withColumn(
+        "split_name", F.expr("if(fold IS NULL, 'holdout', 'oof')")
+    )
     recommended = scored.where("is_holdout").withColumnRenamed("tx_type_reco", "predicted_class")
     reports = {
-        "splits": split.summary(scored, "label"),
-        "metrics": metric_suite(unseen, ["split_name"], config.lift_pcts),
-        "first_tx_confusion": confusion_matrix(recommended, len(config.class_names)),
+        "splits": lambda: split.summary(scored, "label"),
+        "metrics": lambda: metric_suite(unseen, ["split_name"], config.lift_pcts),
+        "folds": lambda: fold_metrics(oof, scored),
+        "first_tx_confusion": lambda: confusion_matrix(recommended, len(config.class_names)),
     }
-    writes = [partial(write_json, report, f"{folder}/{name}") for name, report in reports.items()]
+    writes = [lambda name=name: write_json(reports[name](), f"{folder}/{name}") for name in reports]
     in_parallel(spark, [*writes, partial(csv_writer(predictions).save, f"{folder}/predictions")])
     bundle.save(spark, f"{folder}/bundle")
     return predictions
 
 
+def saved_fold_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``folds`` report that :func:`train_models` left in the folder."""
+    return spark.read.schema(_FOLD_REPORT).json(f"{folder}/folds")
+
+
 def train_first_tx_model(
     signups: DataFrame,
     spellings: DataFrame,

@@ -4,7 +4,7 @@ import threading
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial, reduce
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -17,7 +17,7 @@ from firstuse.config import Boosting
 from firstuse.models.examples import Fold
 from firstuse.operators.splits import TooFewRowsError
 from firstuse.operators.weights import ClassSizes
-from firstuse.session import CONCURRENT_JOBS, in_parallel
+from firstuse.session import concurrent_jobs, in_parallel
 from firstuse.sources.files import read_document, write_document
 from firstuse.sources.scratch import checkpoint_root
 
@@ -26,8 +26,12 @@ type Weighting = Callable[[ClassSizes], Column]
 # The least relative fall in the stopping rows' loss for which boosting goes on.
 MIN_IMPROVEMENT = 1e-7
 _LOG_ODDS_LIMIT = 30.0
-# Each running fit caches its own binned copy of the rows, so only so many may run at once.
-_FIT_SLOTS = threading.BoundedSemaphore(CONCURRENT_JOBS)
+
+
+@cache
+def _fit_slots(limit: int) -> threading.Semaphore:
+    """Each running fit caches its own binned copy of the rows, so only so many may run at once."""
+    return threading.BoundedSemaphore(limit)
 
 
 @dataclass(frozen=True)
@@ -57,7 +61,7 @@ class TrainingSet:
         is_weighted = weighting and len(sizes) > 1
         weight = weighting(ClassSizes(weighted_by, dict(sizes))) if is_weighted else F.lit(1.0)
         return cls(
-            marked.select("label", "stops", weight.alias("weight"), _vector(marked)),
+            marked.select("label", "stops", weight.alias("weight"), _vector()),
             stops_early=len({row.stops for row in counts}) == 2,
         )
 
@@ -78,7 +82,7 @@ class TrainingSet:
         )
         if self.stops_early:
             estimator.setValidationIndicatorCol("stops")
-        with _FIT_SLOTS:
+        with _fit_slots(concurrent_jobs(self.rows.sparkSession)):
             trees = estimator.fit(self.rows)
         return Booster(trees.setProbabilityCol("").setRawPredictionCol("_margins"))
 
@@ -103,7 +107,7 @@ class Booster:
 
     def with_log_odds(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the log-odds of label 1. Spark's margin is half of them."""
-        margins = self.trees.transform(rows.select("*", _vector(rows)))
+        margins = self.trees.transform(rows.select("*", _vector()))
         log_odds = vector_to_array(F.col("_margins"))[1] * 2 + self.offset
         return margins.withColumn(name, log_odds).drop("_vector", "_margins")
 
@@ -141,10 +145,8 @@ class Booster:
         return cls(GBTClassificationModel.load(f"{folder}/trees"), offset)
 
 
-def _vector(rows: DataFrame) -> Column:
-    """The features as Spark ML takes them, with their note of which are categories."""
-    metadata = rows.schema["features"].metadata
-    return array_to_vector(F.col("features")).alias("_vector", metadata=metadata)
+def _vector() -> Column:
+    return array_to_vector(F.col("features")).alias("_vector")
 
 
 @dataclass(frozen=True)
@@ -207,18 +209,13 @@ class FoldEnsemble:
         return cls(in_parallel(folds[0].training.sparkSession, fits))
 
     def with_scores(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, and each member's own probability in the array ``fold_scores``."""
+        """Add ``score``, the mean of the members' probabilities."""
         names = [f"_fold_{number}" for number in range(len(self.members))]
         for name, member in zip(names, self.members):
             rows = member.with_probability(rows, name)
-        mean = F.expr(f"({' + '.join(names)}) / {len(names)}")
-        return rows.withColumns({"score": mean, "fold_scores": F.array(*names)}).drop(*names)
-
-
-def unseen_score() -> Column:
-    """An example's score from trees that were not trained on it; null if there is none.
+        return rows.withColumn("score", F.expr(f"({' + '.join(names)}) / {len(names)}")).drop(*names)
 
-    That is its own fold's score if the fold validates it, and the mean for rows outside training.
-    """
-    own_fold = F.expr("fold_scores[fold - 1]")
-    return F.when(F.col("fold").isNull(), F.col("score")).when(F.col("is_validated"), own_fold)
+    def out_of_fold(self, folds: Sequence[Fold]) -> DataFrame:
+        """The validation rows of the folds it was fitted on, each scored by its own member alone."""
+        pairs = zip(self.members, folds, strict=True)
+        return reduce(DataFrame.union, [one.with_probability(fold.validation) for one, fold in pairs])

@@ -22,8 +22,10 @@ MISSING = -1e12
 
 # A fit runs hundreds of short jobs, so each task should have enough rows to be worth starting,
 # and few enough to stay cached.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
+# Tasks grow beyond the minimum only once a fit has this many.
+SMALL_TASKS = 64
 
 
 def feature_array(names: Sequence[str], fills: Mapping[str, float] | None = None) -> Column:
@@ -36,11 +38,10 @@ def feature_array(names: Sequence[str], fills: Mapping[str, float] | None = None
 def spread_for_fitting(rows: DataFrame, count: int, min_rows: int = MIN_ROWS_PER_TASK) -> DataFrame:
     """Partition and sort about ``count`` rows by ``id``.
 
-    Every time fold is then spread over all tasks, and a fit gives the same model however the
-    input files are ordered or divided.
+    Every time fold is then spread over all tasks. The layout follows from the rows alone, so a seed
+    gives the same model on any cluster and however the input files are ordered or divided.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(count / min_rows))
+    worthwhile = min(SMALL_TASKS, math.ceil(count / min_rows))
     tasks = max(1, worthwhile, math.ceil(count / MAX_ROWS_PER_TASK))
     return rows.repartition(tasks, "id").sortWithinPartitions("id")
 
@@ -98,7 +99,7 @@ class Examples:
                 return expanding_folds(training, "id", config.folds, config.embargo_days)
             return training.withColumns({"fold": F.lit(0), "is_validated": F.lit(False)})
 
-        steps = [fit_features, cut_folds, training.count]
+        steps = [fit_features, cut_folds, users.count]
         matrix, folded, count = in_parallel(users.sparkSession, steps)
         everyone = folded.unionByName(users.where(~is_training), allowMissingColumns=True)
         columns = ["id", "label", "signup_date", "fold", "is_validated", *keep]

@@ -52,12 +52,11 @@ def permutation_importances(
         "size(features) AS width",
         "posexplode(donor) AS (place, value)",
     )
+    swaps = swaps.withColumn("is_changed", F.expr("value != features[place]"))
     swapped = "concat(slice(features, 1, place), array(value), slice(features, place + 2, width))"
-    changed = swaps.where("value != features[place]").withColumn("features", F.expr(swapped))
-    unchanged = swaps.where("value = features[place]").withColumn("score", F.col("before"))
+    rescored = model.with_probability(swaps.withColumn("features", F.expr(swapped)))
     tally = materialise(
-        model.with_probability(changed)
-        .unionByName(unchanged)
+        rescored.withColumn("score", F.expr("if(is_changed, score, before)"))
         .groupBy("place", "repeat", "score", F.expr("score != before AS moved"))
         .agg(F.count("*").alias("rows"), F.sum("label").alias("label"))
     )

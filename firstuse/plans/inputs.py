@@ -1,6 +1,7 @@
 """The dates and inputs that the ready-made queries share."""
 
-from datetime import date
+from datetime import date, datetime, time
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from firstuse.functions.scores import is_binary
 from firstuse.sources.tables import Tables
 
 COHORT = CohortConfig(today=date(2025, 11, 21))
+END_OF_TODAY = datetime.combine(COHORT.tomorrow, time(), ZoneInfo(COHORT.zone))
 # The day on which the archived training extract was taken.
 EXTRACT_DATE = date(2025, 1, 31)
 

@@ -1,6 +1,6 @@
 """Day, week and month scores and segments, composed from the horizon probabilities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstuse.functions.horizons import days_to_first
@@ -35,13 +35,18 @@ def viable_types(rows: DataFrame) -> DataFrame:
     return counts.groupBy("channel_detail").agg(*commonest)
 
 
-def with_segments(rows: DataFrame) -> DataFrame:
-    """Add ``SEGMENT_COLUMNS``. A missing probability counts as 0, and scores stay in [0, 1]."""
+def period_scores() -> dict[str, Column]:
+    """Day, week and month scores. A missing probability counts as 0, and scores stay in [0, 1]."""
     columns, score, zero = {}, F.lit(0.0), F.lit(0.0)
     for period, (probabilities, _) in PERIODS.items():
         for name in probabilities:
             score += F.coalesce(F.nanvl(name, zero), zero)
-        score = F.least(F.greatest(score, zero), F.lit(1.0))
-        columns |= {f"score_{period}": score, f"seg_first_tx_{period}": segment(score)}
-    viable = materialise(viable_types(rows))
-    return join_lookup(rows.withColumns(columns), viable, ["channel_detail"])
+        columns[f"score_{period}"] = score = F.least(F.greatest(score, zero), F.lit(1.0))
+    return columns
+
+
+def with_segments(rows: DataFrame) -> DataFrame:
+    """Add ``SEGMENT_COLUMNS``: :func:`period_scores`, their segments and the viable types."""
+    segments = {f"seg_first_tx_{period}": segment(F.col(f"score_{period}")) for period in PERIODS}
+    scored = rows.withColumns(period_scores()).withColumns(segments)
+    return join_lookup(scored, materialise(viable_types(rows)), ["channel_detail"])

@@ -15,7 +15,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-CONCURRENT_JOBS = 8
+# How many fits or reports run side by side; a session setting with this default.
+CONCURRENT_JOBS_SETTING = "spark.firstuse.concurrentJobs"
+CONCURRENT_JOBS = 16
 
 
 def build_session(name: str = "firstuse", settings: dict[str, str] | None = None) -> SparkSession:
@@ -24,6 +26,11 @@ def build_session(name: str = "firstuse", settings: dict[str, str] | None = None
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def concurrent_jobs(spark: SparkSession) -> int:
+    """How many independent jobs this session may run at once."""
+    return int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(CONCURRENT_JOBS)))
+
+
 def in_parallel[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
@@ -31,5 +38,5 @@ def in_parallel[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> lis
     reports are overlapped. The threads inherit the caller's job group and can be cancelled with it.
     """
     inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(concurrent_jobs(spark)) as pool:
         return list(pool.map(lambda task: task(), [inherit(task) for task in tasks]))

@@ -1,31 +1,49 @@
 """The jobs that fit and judge models, held to their invariants and to held-out accuracy."""
 
 import json
-from dataclasses import replace
-from datetime import timedelta
+from dataclasses import asdict, replace
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from firstuse.cli import main
 from firstuse.config import LABEL, Boosting, TrainingConfig
+from firstuse.features.matrix import NUMERIC_FEATURES
 from firstuse.functions.horizons import CUMULATIVE_HORIZONS, DISJOINT_HORIZONS, HORIZONS
-from firstuse.jobs.assessment import final_evaluation, leakage_comparison, out_of_fold_audit
+from firstuse.jobs.assessment import feature_importance, leakage_comparison, out_of_fold_audit
+from firstuse.jobs.backtest import replay_retraining
 from firstuse.jobs.end_to_end import ledger_to_scores
-from firstuse.jobs.horizons import calibrate_cumulative, score_horizons, validate_horizons
+from firstuse.jobs.horizons import (
+    calibrate_cumulative,
+    score_horizons,
+    score_recent_signups,
+    validate_horizons,
+)
 from firstuse.jobs.training import train_models
-from firstuse.jobs.tuning import tune_activation, tune_horizons
+from firstuse.jobs.tuning import tune_horizons
 from firstuse.models.baselines import Forest, LogisticBaseline, forest_scores
 from firstuse.models.boosting import Booster
 from firstuse.models.examples import Examples, labelled_users
-from firstuse.models.search import Stage
+from firstuse.models.horizon import HORIZON_BOOSTING, HorizonModel, horizon_users
+from firstuse.models.search import DEPTHS, LEAF_ROWS, LEARNING_RATES, Budget
 from firstuse.operators.ordering import MIN_RANGE_ROWS, MIN_RANGE_ROWS_SETTING
 from firstuse.operators.splits import TimeSplit, TooFewRowsError
-from firstuse.plans import features_sql, models, splits_sql
-from firstuse.plans.inputs import COHORT, EXTRACT_DATE
-from tests.brute_force import auc, average_precision, channel_rates, isotonic, users_with_outcome
-from tests.builders import local, source_table
+from firstuse.plans import cohort_sql, features_sql, models, splits_sql
+from firstuse.plans.inputs import COHORT, END_OF_TODAY, EXTRACT_DATE
+from firstuse.sources.tables import Tables
+from tests.brute_force import (
+    auc,
+    average_precision,
+    channel_rates,
+    isotonic,
+    state_codes,
+    users_with_outcome,
+)
+from tests.builders import local, records, source_table, utc, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.models
@@ -56,6 +74,19 @@ def everyone(data_dir) -> pd.DataFrame:
     return source_table(data_dir, "labelled_signups")[["user_id", "channel_detail"]].merge(labels)
 
 
+@pytest.fixture(scope="module")
+def horizon_folder(tables, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("horizons")
+    score_horizons(tables["labelled_signups"], str(folder), QUICK_HORIZONS)
+    return folder
+
+
+@pytest.fixture
+def quick_options(data_dir, tmp_path) -> list[str]:
+    (tmp_path / "quick.json").write_text(json.dumps(asdict(QUICK)))
+    return [f"--data={data_dir}", f"--config={tmp_path}/quick.json", f"--output={tmp_path}"]
+
+
 def forbid_fitting(monkeypatch) -> None:
     monkeypatch.setattr(Booster, "fit", lambda *_: pytest.fail("a finished model was fitted again"))
 
@@ -82,13 +113,20 @@ def test_a_training_sample_leaves_the_other_users_to_be_scored(extract, users):
     assert examples.rows.count() == len(users)
 
 
-def test_final_evaluation_follows_from_its_stored_scores(extract, users, tmp_path):
-    report = local(final_evaluation(*extract, str(tmp_path), QUICK)).set_index("split_name")
+@pytest.mark.parametrize(
+    ("options", "cost", "value"),
+    [([], 10, 150), (["--contact-cost=70", "--activation-value=120"], 70, 120)],
+)
+def test_final_evaluation_follows_from_its_stored_scores(
+    spark, quick_options, users, tmp_path, options, cost, value
+):
+    main(["evaluate", *quick_options, *options])
+    report = pd.concat(map(pd.read_csv, tmp_path.glob("comparison/*.csv"))).set_index("split_name")
     scores = pd.read_parquet(tmp_path / "scores").merge(users, left_on="id", right_on="user_id")
     training = users[users.signup_date < users.signup_date.max() - timedelta(days=22)]
 
     def profit(rows, pct):
-        return (150 * rows.y - 10)[rows.score >= pct / 100].sum()
+        return (value * rows.y - cost)[rows.score >= pct / 100].sum()
 
     validation = scores.query("split_name == 'validation'")
     best = max(range(1, 100), key=lambda pct: profit(validation, pct))
@@ -156,11 +194,15 @@ def test_logistic_baseline_needs_both_classes(tables):
         LogisticBaseline.fit(labelled_users(tables["labelled_signups"], LABEL).where("label = 1"))
 
 
-def test_forest_beats_the_channel_rate_on_the_holdout(extract, users):
+def test_forest_beats_the_channel_rate_on_any_number_of_cores(extract, users, monkeypatch):
     known = labelled_users(extract[0], LABEL)
     held_out = TimeSplit.of(known).is_holdout
     parts = known.where(~held_out), known.where(held_out)
-    scored = forest_scores(*parts, extract[1], Forest(trees=30))
+    scored = forest_scores(*parts, extract[1], Forest(trees=35))
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    again = forest_scores(parts[0].repartition(3), parts[1], extract[1], Forest(trees=35))
+    assert_same_rows(again.collect(), scored.collect(), tolerance=0)
+    assert (Forest().trees, Forest().max_depth) == (600, 30)
     holdout = users.merge(local(scored), left_on="user_id", right_on="id")
     assert len(holdout) == users.held_out.sum()
     by_channel = channel_rates(users[~users.held_out], holdout)
@@ -182,19 +224,80 @@ def test_end_to_end_scores_the_newcomers_and_resumes(tables, tmp_path, monkeypat
     assert_same_rows(resumed.collect(), first)
 
 
-def test_horizon_scores_keep_their_base_rates_and_resume(extract, everyone, tmp_path, monkeypatch):
-    table = score_horizons(extract[0], str(tmp_path), QUICK_HORIZONS)
+def test_horizon_scores_keep_their_base_rates_and_resume(
+    spark, extract, everyone, horizon_folder, monkeypatch
+):
+    table = spark.read.parquet(str(horizon_folder / "scores"))
     first, rows = table.collect(), everyone.merge(local(table).drop(columns="channel_detail"))
     assert len(rows) == len(everyone)
     for horizon in DISJOINT_HORIZONS:
         labels, scores = rows[horizon.label], rows[horizon.score]
         assert scores.mean() == pytest.approx(labels.mean(), abs=0.005)
         assert auc(labels, scores) > auc(labels, channel_rates(rows, rows, horizon.label))
-    used = json.loads((tmp_path / "models/W30/numbers.json").read_text())["numbers"]
+    used = json.loads((horizon_folder / "models/W30/numbers.json").read_text())["numbers"]
     assert "baseline" in used and not {horizon.label for horizon in HORIZONS} & set(used)
 
     forbid_fitting(monkeypatch)
-    assert_same_rows(score_horizons(extract[0], str(tmp_path), QUICK_HORIZONS).collect(), first)
+    resumed = score_horizons(extract[0], str(horizon_folder), QUICK_HORIZONS)
+    assert_same_rows(resumed.collect(), first)
+
+
+def test_horizon_trees_reach_depth_seven_and_unseen_categories_are_zeros(extract):
+    users = horizon_users(extract[0])
+    model = HorizonModel.fit(users, DISJOINT_HORIZONS[0], replace(HORIZON_BOOSTING, max_trees=3))
+    assert [tree.depth for tree in model.booster.trees.trees] == [7, 7, 7]
+    categories, numbers = model.encoder.categories.fills, len(model.encoder.numbers)
+    strangers = users.withColumns(dict.fromkeys(categories, F.lit("never seen")))
+    known, unseen = (model.encoder.with_features(one).first().features for one in (users, strangers))
+    assert (sum(known[:-numbers]), sum(unseen[:-numbers])) == (len(categories), 0)
+
+
+def test_saved_horizon_models_score_recent_accounts(tables, horizon_folder, tmp_path, monkeypatch):
+    forbid_fitting(monkeypatch)
+    saved, now = f"{horizon_folder}/models", END_OF_TODAY
+    options = {"data": tables.folder, "models": saved, "now": now.isoformat(), "output": tmp_path}
+    main(["horizon-scoring", *(f"--{name}={value}" for name, value in options.items())])
+    first = tables.spark.read.parquet(f"{tmp_path}/scores").collect()
+    accounts = source_table(tables.folder, "dim_user").set_index("user_identifier")
+    hours = (now - accounts.created_account_date).dt.total_seconds() / 3_600
+    rows = pd.read_parquet(tmp_path / "scores").set_index("user_id")
+    assert sorted(rows.index) == sorted(hours.index[hours.between(0, 31 * 24, "right")])
+    for name, age in {"p_w0": 0, "p_w1": 0, "p_w7": 24, "p_w30": 168}.items():
+        assert (rows[name].isna() == (hours[rows.index] < age)).all()
+    np.testing.assert_allclose(rows.score_mes, rows.filter(like="p_w").sum(axis=1).clip(upper=1))
+
+    others = [row for row in records(tables["fact_transaction"]) if row["user_identifier"] not in rows.index]
+    quiet = Tables(tables.spark, write_tables(tables.folder, tmp_path / "quiet", fact_transaction=others))
+    assert_same_rows(score_recent_signups(quiet, saved, now, str(tmp_path)).collect(), first)
+    with pytest.raises(FileNotFoundError, match="W0 has no trees.*slots.json"):
+        score_recent_signups(tables, str(tmp_path / "nowhere"), now, str(tmp_path))
+
+
+def test_a_backtest_learns_nothing_from_later_loads(tables, quick_options, tmp_path):
+    as_of, ledger = date(2025, 9, 1), records(tables["fact_transaction"])
+    main(["backtest", *quick_options, "--today=2025-11-21", f"--retrain-on={as_of}"])
+    rows = pd.read_parquet(tmp_path / f"scores/{as_of}").set_index("id")
+    final = run_sql(cohort_sql.ACTIVATION_COHORT_BUILD, tables.folder).to_pandas().set_index("user_id")
+    served = final[final.signup_date.between(as_of, date(2025, 9, 30))]
+    assert rows.label.to_dict() == served[LABEL].to_dict() and rows.score.between(0, 1).all()
+
+    loaded = [row for row in ledger if row["loaded_at"] < utc("2025-09-01 06:00")]
+    past = Tables(tables.spark, write_tables(tables.folder, tmp_path / "past", fact_transaction=loaded))
+    known = run_sql(cohort_sql.ACTIVATION_COHORT_BUILD, past.folder).to_pandas()
+    known = known[known.signup_date < as_of - timedelta(days=30)]
+    assert set(zip(rows.n_known, rows.known_positives)) == {(len(known), known[LABEL].sum())}
+    replayed = replay_retraining(past, COHORT, [as_of], str(tmp_path / "again"), QUICK)
+    assert dict(replayed.select("id", "score").collect()) == pytest.approx(rows.score.to_dict())
+
+
+def test_every_feature_gets_an_importance_on_the_last_block(extract, users, data_dir):
+    signups = extract[0].withColumn("has_loyalty", F.lit(1))
+    found = local(feature_importance(signups, extract[1], QUICK)).set_index("feature")
+    training = users[~users.held_out]
+    states = {f"state_{code}" for code in [*state_codes(training.state_name, data_dir), "OT"]}
+    assert sorted(found.index) == sorted([*NUMERIC_FEATURES, *states])
+    assert set(found.n_rows) == {len(training) // 6} and found.in_top_25.sum() == 25
+    assert found.importance["has_loyalty"] == 0 and found.importance.max() > 0.01
 
 
 def test_horizon_validation_uses_the_purged_folds(extract, data_dir, tmp_path, monkeypatch):
@@ -224,20 +327,36 @@ def test_cumulative_probabilities_beat_the_channel_rate(extract, everyone, tmp_p
         assert ((rows.score - rows.label) ** 2).mean() < ((by_channel - rows.label) ** 2).mean()
 
 
-def test_activation_tuning_saves_a_configuration_for_training(extract, tmp_path):
-    trials = local(tune_activation(*extract, str(tmp_path), stages=[Stage(3, max_trees=1)]))
+def test_fifty_activation_settings_are_compared_alike(spark, data_dir, users, tmp_path):
+    main(["tune", f"--data={data_dir}", f"--output={tmp_path}", "--trees=1"])
+    trials = pd.read_parquet(tmp_path / "trials")
+    assert list(trials.trial) == list(range(1, 51)) and set(trials.max_trees) == {1}
+    assert trials.learning_rate.between(*LEARNING_RATES).all()
+    assert trials.max_depth.between(*DEPTHS).all() and trials.min_leaf_rows.between(*LEAF_ROWS).all()
     np.testing.assert_allclose(trials.mean_ap, trials[["ap_1", "ap_2", "ap_3"]].mean(axis=1))
     assert list(trials.index[trials.is_best]) == [trials.mean_ap.idxmax()]
+
+    history = users[~users.held_out].sort_values(["signup_date", "user_id"])
+    block, validated, floors = len(history) // 4, 0, []
+    for start in range(len(history) - 3 * block, len(history), block):
+        past, fold = history[:start], history[start : start + block]
+        fold = fold[fold.signup_date >= past.signup_date.max() + timedelta(days=3)]
+        validated += len(fold)
+        floors.append(average_precision(fold.y, channel_rates(past, fold)))
+    assert set(trials.n_val) == {validated} and trials.mean_ap.max() > np.mean(floors)
+
     saved = TrainingConfig.from_dict(json.loads((tmp_path / "best_config.json").read_text()))
     assert saved.boosting.learning_rate == trials.learning_rate[trials.is_best].item()
-    assert saved.folds == TrainingConfig().folds
+    assert (saved.folds, saved.boosting.max_trees) == (TrainingConfig().folds, 1)
 
 
-def test_horizon_tuning_picks_its_winner_on_all_folds(extract, tmp_path):
-    stages = [Stage(3, max_trees=1, last_folds=1), Stage(2, max_trees=1)]
-    tuned = tune_horizons(extract[0], str(tmp_path), stages=stages, horizons=DISJOINT_HORIZONS[:1])
-    trials = local(tuned)
-    assert sorted(trials.n_folds) == [1, 4, 4] and sorted(trials.trial) == [1, 2, 3]
-    assert list(trials.index[trials.is_best]) == [trials.query("n_folds == 4").ap.idxmax()]
-    saved = Boosting(**json.loads((tmp_path / "best_settings.json").read_text())["W0"])
-    assert saved.max_depth == trials.max_depth[trials.is_best].item()
+def test_every_horizon_setting_is_validated_on_all_folds(extract, data_dir, tmp_path):
+    tuned = local(tune_horizons(extract[0], str(tmp_path), budget=Budget(trials=3, trees=1)))
+    folds = run_sql(splits_sql.PURGED_TIME_FOLDS, data_dir).to_pandas()
+    winners = json.loads((tmp_path / "best_settings.json").read_text())
+    for horizon in DISJOINT_HORIZONS:
+        trials, saved = tuned[tuned.horizon == horizon.name], Boosting(**winners[horizon.name])
+        assert sorted(trials.trial) == [1, 2, 3] and set(trials.n_folds) == {4}
+        assert set(trials.n_oof) == {folds.n_val[folds.gap_days == horizon.gap_days].sum()}
+        assert list(trials.index[trials.is_best]) == [trials.ap.idxmax()]
+        assert (saved.max_depth, saved.max_trees) == (trials.max_depth[trials.is_best].item(), 1)

@@ -5,14 +5,15 @@ from operator import attrgetter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from firstuse.config import FUNDING_CLASSES, Boosting
-from firstuse.models.boosting import Booster, CalibratedBooster
+from firstuse.models.boosting import Booster, CalibratedBooster, TrainingSet
 from firstuse.models.classes import ClassModel
 from firstuse.models.examples import Fold, feature_array, spread_for_fitting
 from firstuse.models.importance import permutation_importances
-from firstuse.models.search import Stage, drawn_settings, grid_settings, search
+from firstuse.models.search import best_of, drawn_settings, grid_settings, search
 from firstuse.operators.splits import TooFewRowsError
 from firstuse.sources.scratch import materialise
 from tests.brute_force import auc, average_precision, isotonic
@@ -91,16 +92,31 @@ def test_no_rows_are_an_error(examples):
         Booster.fit(examples.limit(0), QUICK)
 
 
-def test_search_gives_more_trees_to_the_better_setting(fold):
-    unable_to_split = replace(QUICK, min_leaf_rows=1_000)
-    stages = (Stage(2, max_trees=1), Stage(1, max_trees=3))
-    quality = attrgetter("mean_ap")
-    poor, good = search([unable_to_split, QUICK], [fold], stages, quality)
-    assert (poor.settings.max_trees, good.settings) == (1, QUICK)
+def test_a_seed_gives_the_same_model_on_any_number_of_cores(fold, monkeypatch):
+    scores = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        spread = materialise(spread_for_fitting(fold.training, 700, min_rows=200))
+        assert spread.rdd.getNumPartitions() == 4
+        scores.append(Booster.fit(spread, QUICK).with_probability(fold.validation).collect())
+    assert scores[0] == scores[1]
+
+
+def test_search_trains_every_setting_in_full_and_resumes(fold, tmp_path, monkeypatch):
+    candidates = [replace(QUICK, min_leaf_rows=1_000), QUICK]
+    poor, good = search(candidates, [fold], str(tmp_path))
+    assert [poor.settings, good.settings] == candidates
+    assert best_of([poor, good], attrgetter("mean_ap")) is good
     rows = local(Booster.fit(fold.training, QUICK).with_probability(fold.validation))
     assert good.mean_ap == pytest.approx(average_precision(rows.label, rows.score))
     assert poor.mean_ap == pytest.approx(rows.label.mean())
 
+    (tmp_path / "trial-2/_SUCCESS").unlink()
+    fitted, boost = [], TrainingSet.boost
+    monkeypatch.setattr(TrainingSet, "boost", lambda own, one: fitted.append(one) or boost(own, one))
+    assert search(candidates, [fold], str(tmp_path))[1].mean_ap == pytest.approx(good.mean_ap)
+    assert fitted == [QUICK]
+
 
 @pytest.mark.parametrize("propose", [drawn_settings, grid_settings])
 def test_proposed_settings_differ_and_follow_the_seed(propose):

@@ -7,19 +7,22 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from firstuse.cli import main
 from firstuse.config import FUNDING_CLASSES
 from firstuse.jobs.scoring import Run, score_batch
-from firstuse.jobs.training import train_models
+from firstuse.jobs.training import saved_fold_metrics, train_models
 from firstuse.models.bundle import BundleError, ModelBundle
+from firstuse.plans import splits_sql
 from firstuse.sources.batches import BatchSource, MissingColumnsError, typed_batch
+from firstuse.sources.csv_files import csv_writer
 from firstuse.sources.tables import Tables
-from firstuse.streaming.deliveries import arriving
+from firstuse.streaming.deliveries import arriving, start
 from firstuse.streaming.scores import score_arrivals
-from tests.brute_force import auc, channel_rates, users_with_outcome
+from tests.brute_force import auc, average_precision, channel_rates, users_with_outcome
 from tests.builders import local, utc
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 
 pytestmark = pytest.mark.models
 
@@ -71,6 +74,40 @@ def test_holdout_beats_the_channel_rate_and_is_reported(spark, predictions, fold
     assert spark.read.csv(str(folder / "predictions"), header=True).count() == len(users)
 
 
+def test_every_model_grows_all_its_trees(bundle):
+    boosters = [*(one.booster for one in bundle.activation.members), *bundle.first_tx.boosters.values()]
+    assert [booster.trees.getNumTrees for booster in boosters] == [100] * 8
+
+
+def test_fold_metrics_follow_from_the_stored_scores(spark, predictions, folder, data_dir):
+    report, oof = local(saved_fold_metrics(spark, str(folder))), pd.read_parquet(folder / "oof")
+    folds = run_sql(splits_sql.EXPANDING_EMBARGO_FOLDS, data_dir).to_pandas()
+    assert sorted(report.fold) == [1, 2, 3, 4, 5]
+    assert sorted(oof.id) == sorted(folds.user_id[folds.is_validated])
+    for row in report.itertuples():
+        own, block = oof[oof.fold == row.fold], folds[folds.fold == row.fold]
+        assert (row.n_train, row.n_val) == ((folds.fold < row.fold).sum(), len(own))
+        assert (row.positives, row.n_embargoed) == (own.label.sum(), len(block) - len(own))
+        assert row.ap == pytest.approx(average_precision(own.label, own.score))
+        assert row.brier <= own.label.var(ddof=0)
+        assert (row.auc_mean, row.brier_std) == pytest.approx((report.auc.mean(), report.brier.std()))
+
+
+def test_invalid_signup_times_have_no_calendar_features(spark, bundle, tables, tmp_path):
+    # The impossible times are made up for this test.
+    invalid = {"signup_ts": F.lit("2025-02-30 25:00:00"), "signup_date": F.lit("2025-02-30")}
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "features")
+    tables["scoring_batch"].withColumns(invalid).write.parquet(inbox)
+    prefixes = "signup_", "near_payday", "is_holiday"
+    calendar = [name for name in bundle.matrix.feature_names if name.startswith(prefixes)]
+    batch, stream = (
+        bundle.matrix.transform(typed_batch(lines), []).select(*calendar)
+        for lines in (spark.read.parquet(inbox), arriving(spark, inbox, "scoring_batch"))
+    )
+    start(stream.writeStream.option("path", output), str(tmp_path)).awaitTermination()
+    assert set(batch.collect()) == set(spark.read.parquet(output).collect()) == {(None,) * 9}
+
+
 def test_reloaded_bundle_repeats_the_scores_without_any_outcome_column(bundle, predictions, tables):
     trained_on = tables["labelled_signups"].where("label_activated_30d IN (0, 1)")
     blind = trained_on.drop(
@@ -128,6 +165,27 @@ def test_a_rerun_replaces_its_files_and_appends_once(spark, bundle_folder, awkwa
     assert metadata["p50"] == pytest.approx(local(scored).score_w30.median())
 
 
+def test_a_corrected_rerun_replaces_its_history(spark, bundle_folder, tables, tmp_path):
+    lines = tables["scoring_batch"].where("line_id % 2 = 0").drop("agent_note", "phone_conf_ts")
+    csv_writer(lines.withColumn("state_name", F.lit("Sonora"))).save(str(tmp_path / "batch"))
+    command = ["score", f"--bundle={bundle_folder}", f"--source={tmp_path}/batch", "--format=csv"]
+    command += [f"--output={tmp_path}", "--single-line", "--append-to=corrected"]
+    command += ["--id-columns", "line_id", "gender"]
+    for options in (["--run-id=other"], ["--run-id=own"], ["--run-id=own", "--where=gender = 'male'"]):
+        main([*command, *options])
+
+    history = local(spark.table("corrected"))
+    published = pd.concat(map(pd.read_csv, tmp_path.glob("runs/run_id=own/*.csv")))
+    columns = ["line_id", "gender", "score_w30"]
+    assert_same_rows(history.query("run_id == 'own'")[columns].values, published[columns].values)
+    assert set(published.gender) == {"male"} and "user_id" not in history
+    assert (history.run_id == "other").sum() == lines.count()
+    metadata = json.loads((tmp_path / "metadata/own.json").read_text())
+    assert metadata["assumed_features"] == {"phn_confir": 0} and not metadata["source"]["line_breaks"]
+    with pytest.raises(ValueError, match="not empty"):
+        main([*command, "--run-id=third", "--table-mode=fail_if_not_empty"])
+
+
 def test_an_empty_batch_writes_nothing(spark, bundle_folder, tables, tmp_path):
     source = BatchSource(tables.path("scoring_batch"), condition="signup_date < DATE '2000-01-01'")
     assert score_batch(spark, bundle_folder, source, RUN, str(tmp_path)).isEmpty()
