@@ -75,7 +75,11 @@ def fold_metrics(out_of_fold: DataFrame, examples: DataFrame) -> DataFrame:
 
 def _spread(*metrics: str) -> list[str]:
     statistics = {"mean": "avg", "std": "stddev_samp"}
-    return [f"{how}({one}) OVER () AS {one}_{name}" for one in metrics for name, how in statistics.items()]
+    return [
+        f"{function}({metric}) OVER () AS {metric}_{suffix}"
+        for metric in metrics
+        for suffix, function in statistics.items()
+    ]
 
 
 def rank_models(scored: DataFrame, task: str, model: str) -> DataFrame:

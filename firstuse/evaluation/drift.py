@@ -60,7 +60,8 @@ def _with_psi(rows: DataFrame, expected: str, observed: str) -> DataFrame:
         before = expected_rows / F.greatest(_total(expected), F.lit(1))
         return _psi_term(before, observed_rows / F.greatest(_total(observed), F.lit(1)))
 
-    psi = F.aggregate(F.zip_with(expected, observed, term), F.lit(0.0), lambda psi, part: psi + part)
+    terms = F.zip_with(expected, observed, term)
+    psi = F.aggregate(terms, F.lit(0.0), lambda total, part: total + part)
     return _graded(rows.withColumn("psi", psi))
 
 
@@ -121,15 +122,17 @@ def feature_drift(
     Each value of a category is a bin, a measure is cut at its training deciles, and null is a bin
     of its own. Each side is read once. If either has no rows, the result has none.
     """
-    values = {name: F.expr(f"(string({name}) AS code, double(NULL) AS amount)") for name in categories}
-    values |= {name: F.expr(f"(string(NULL) AS code, double({name}) AS amount)") for name in measures}
+    either = "struct(string({}) AS code, double({}) AS amount)"
+    values = {name: F.expr(either.format(name, "NULL")) for name in categories}
+    values |= {name: F.expr(either.format("NULL", name)) for name in measures}
     sides = [
         long_form(rows, values, "feature").selectExpr("feature", "value.*", f"{flag} AS trains")
         for rows, flag in ((training, "true"), (batch, "false"))
     ]
     sizes = F.expr("count_if(trains) AS before"), F.expr("count_if(NOT trains) AS after")
     tally = materialise(DataFrame.union(*sides).groupBy("feature", "code", "amount").agg(*sizes))
-    totals = [(total or 0) // len(values) for total in tally.groupBy().sum("before", "after").first()]
+    cells = tally.agg(F.sum("before"), F.sum("after")).first()
+    totals = [(count or 0) // len(values) for count in cells]
 
     trained = tally.where("amount IS NOT NULL AND before > 0")
     grid = quantile_grid(trained, "amount", BINS, range(1, BINS), ["feature"], weight="before")

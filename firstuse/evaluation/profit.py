@@ -71,7 +71,7 @@ def best_threshold_pct(sweep: DataFrame) -> int:
 
 
 def most_profitable(scored: DataFrame, campaign: Campaign, by: Sequence[str]) -> DataFrame:
-    """Each group's best ``threshold_pct``, the lowest on ties, with ``contacted`` and ``profit``."""
+    """Each group's best ``threshold_pct``, the lowest on ties, with its contacts and profit."""
     counts = scored.groupBy(*by, _highest_threshold_reached().alias("reached")).agg(
         F.count("*").alias("users"), F.sum("label").alias("positives")
     )
@@ -84,7 +84,8 @@ def most_profitable(scored: DataFrame, campaign: Campaign, by: Sequence[str]) ->
         )
     )
     profit = F.col("tp") * campaign.activation_value - F.col("contacted") * campaign.contact_cost
-    return first_per_key(sweep.withColumn("profit", profit), by, [F.desc("profit"), "threshold_pct"])
+    best_first = [F.desc("profit"), "threshold_pct"]
+    return first_per_key(sweep.withColumn("profit", profit), by, best_first)
 
 
 def returns_by_split(

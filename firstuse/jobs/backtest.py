@@ -46,7 +46,8 @@ def replay_retraining(
         ledger = tables["fact_transaction"].where(loaded)
         known = materialise(labelled_cohort(tables, replace(config, today=as_of), ledger))
         users = labelled_users(known, training.label)
-        latest, count, positives = users.selectExpr("max(signup_date)", "count(*)", "sum(label)").first()
+        summary = users.selectExpr("max(signup_date)", "count(*)", "sum(label)")
+        latest, count, positives = summary.first()
         is_holdout = TimeSplit(latest, training.holdout_days).is_holdout
         examples = Examples.prepare(users, ~is_holdout, tables["state_spellings"], training)
         model, matrix = FoldEnsemble.fit(examples.folds, training.boosting), examples.matrix

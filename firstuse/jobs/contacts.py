@@ -39,9 +39,11 @@ def run_campaigns(
     latest = latest_per_user(require_columns(predictions, id_columns)).withColumns(recommendation())
     is_open = F.datediff(F.lit(today), "signup_date").between(0, CohortConfig.window_days - 1)
     is_waiting = is_open & F.col(LABEL).isNull() & F.col("activation_date_ever").isNull()
-    needed = dict.fromkeys([*id_columns, "artifact_version", "score_w30", "tx_type_reco_name", LABEL])
-    users = materialise(latest.where(is_waiting | is_binary(LABEL)).select(*needed))
-    labelled = users.where(is_binary(LABEL)).withColumnsRenamed({"score_w30": "score", LABEL: "label"})
+    needed = [*id_columns, "artifact_version", "score_w30", "tx_type_reco_name", LABEL]
+    users = materialise(latest.where(is_waiting | is_binary(LABEL)).select(*dict.fromkeys(needed)))
+    labelled = users.where(is_binary(LABEL)).selectExpr(
+        "artifact_version", "score_w30 AS score", f"{LABEL} AS label"
+    )
 
     terms = {
         campaign: F.struct(
@@ -55,7 +57,8 @@ def run_campaigns(
         for campaign, own in terms.items()
     ]
     thresholds = store(reduce(DataFrame.union, chosen), f"{folder}/thresholds")
-    waiting = users.where(F.col(LABEL).isNull()).withColumn("campaign", F.explode(F.array(*terms.values())))
+    each_campaign = F.explode(F.array(*terms.values()))
+    waiting = users.where(F.col(LABEL).isNull()).withColumn("campaign", each_campaign)
     decisions = (
         join_lookup(waiting, thresholds, ["campaign", "artifact_version"])
         .withColumn("contact", F.expr("coalesce(score_w30 >= threshold_pct / 100, false)"))

@@ -213,9 +213,11 @@ class FoldEnsemble:
         names = [f"_fold_{number}" for number in range(len(self.members))]
         for name, member in zip(names, self.members):
             rows = member.with_probability(rows, name)
-        return rows.withColumn("score", F.expr(f"({' + '.join(names)}) / {len(names)}")).drop(*names)
+        mean = F.expr(f"({' + '.join(names)}) / {len(names)}")
+        return rows.withColumn("score", mean).drop(*names)
 
     def out_of_fold(self, folds: Sequence[Fold]) -> DataFrame:
-        """The validation rows of the folds it was fitted on, each scored by its own member alone."""
+        """The validation rows of the folds it was fitted on, each scored by its own member."""
         pairs = zip(self.members, folds, strict=True)
-        return reduce(DataFrame.union, [one.with_probability(fold.validation) for one, fold in pairs])
+        parts = [member.with_probability(fold.validation) for member, fold in pairs]
+        return reduce(DataFrame.union, parts)

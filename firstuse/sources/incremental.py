@@ -131,8 +131,8 @@ class IncrementalTable:
         newest = first_per_key(self._scan(parts), self.keys, [F.desc("load")])
         self._save(target, newest.orderBy(*self.keys))
         key = self.keys[0]
-        files = self._scan([target]).select("_metadata.file_name", key).dropna().groupBy("file_name")
-        ranges = dict(files.agg(F.array(F.min(key), F.max(key))).collect())
+        files = self._scan([target]).select("_metadata.file_name", key).dropna()
+        ranges = dict(files.groupBy("file_name").agg(F.array(F.min(key), F.max(key))).collect())
         write_document(self.spark, self._ranges_path(target), ranges)
 
     def _overlapping(self, ranges: dict[str, list], wanted: DataFrame) -> list[str]:
@@ -145,7 +145,8 @@ class IncrementalTable:
             return []
         key, ends = self.keys[0], sorted({end for bounds in ranges.values() for end in bounds})
         literal = constant(ends, f"array<{wanted.schema[key].dataType.simpleString()}>")
-        placed = count_below(wanted.select(key, literal.alias("ends")), key, "ends", len(ends), "at")
+        keys = wanted.select(key, literal.alias("ends"))
+        placed = count_below(keys, key, "ends", len(ends), "at")
         occupied = placed.selectExpr(f"2 * at + int(get(ends, at) <=> {key})").distinct()
         cells = sorted(cell for (cell,) in occupied.collect())
         cell_of = {end: 2 * place + 1 for place, end in enumerate(ends)}
@@ -166,5 +167,5 @@ class IncrementalTable:
         return reader.parquet(*[f"{self.folder}/{part}" for part in parts])
 
     def _save(self, part: str, rows: DataFrame) -> None:
-        writer = rows.to(self._stored_schema()).write.option("maxRecordsPerFile", self.rows_per_file)
-        writer.mode("overwrite").parquet(f"{self.folder}/{part}")
+        writer = rows.to(self._stored_schema()).write.mode("overwrite")
+        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(f"{self.folder}/{part}")

@@ -181,7 +181,8 @@ def test_saved_thresholds_decide_later_scores(spark, tmp_path):
 def test_feature_drift_bins_categories_deciles_and_nulls(spark):
     draw, ddl = np.random.default_rng(5), "kind string, age double, blank double"
     training = [("ab"[n % 2], float(draw.integers(18, 30)), None) for n in range(401)]
-    batch = [([None, "a", "c"][n % 3], draw.normal(28, 4) if n % 5 else None, 1.0) for n in range(300)]
+    ages = [draw.normal(28, 4) if n % 5 else None for n in range(300)]
+    batch = [([None, "a", "c"][n % 3], age, 1.0) for n, age in enumerate(ages)]
     sides = frame(spark, training, ddl), frame(spark, batch, ddl)
     found = local(feature_drift(*sides, ["kind"], ["age", "blank"])).set_index("feature")
 

@@ -87,6 +87,12 @@ def quick_options(data_dir, tmp_path) -> list[str]:
     return [f"--data={data_dir}", f"--config={tmp_path}/quick.json", f"--output={tmp_path}"]
 
 
+def with_ledger_rows(tables: Tables, folder, keeps) -> Tables:
+    ledger = list(filter(keeps, records(tables["fact_transaction"])))
+    copy = write_tables(tables.folder, folder / "tables", fact_transaction=ledger)
+    return Tables(tables.spark, copy)
+
+
 def forbid_fitting(monkeypatch) -> None:
     monkeypatch.setattr(Booster, "fit", lambda *_: pytest.fail("a finished model was fitted again"))
 
@@ -248,7 +254,8 @@ def test_horizon_trees_reach_depth_seven_and_unseen_categories_are_zeros(extract
     assert [tree.depth for tree in model.booster.trees.trees] == [7, 7, 7]
     categories, numbers = model.encoder.categories.fills, len(model.encoder.numbers)
     strangers = users.withColumns(dict.fromkeys(categories, F.lit("never seen")))
-    known, unseen = (model.encoder.with_features(one).first().features for one in (users, strangers))
+    known = model.encoder.with_features(users).first().features
+    unseen = model.encoder.with_features(strangers).first().features
     assert (sum(known[:-numbers]), sum(unseen[:-numbers])) == (len(categories), 0)
 
 
@@ -266,23 +273,21 @@ def test_saved_horizon_models_score_recent_accounts(tables, horizon_folder, tmp_
         assert (rows[name].isna() == (hours[rows.index] < age)).all()
     np.testing.assert_allclose(rows.score_mes, rows.filter(like="p_w").sum(axis=1).clip(upper=1))
 
-    others = [row for row in records(tables["fact_transaction"]) if row["user_identifier"] not in rows.index]
-    quiet = Tables(tables.spark, write_tables(tables.folder, tmp_path / "quiet", fact_transaction=others))
+    quiet = with_ledger_rows(tables, tmp_path, lambda row: row["user_identifier"] not in rows.index)
     assert_same_rows(score_recent_signups(quiet, saved, now, str(tmp_path)).collect(), first)
     with pytest.raises(FileNotFoundError, match="W0 has no trees.*slots.json"):
         score_recent_signups(tables, str(tmp_path / "nowhere"), now, str(tmp_path))
 
 
 def test_a_backtest_learns_nothing_from_later_loads(tables, quick_options, tmp_path):
-    as_of, ledger = date(2025, 9, 1), records(tables["fact_transaction"])
+    as_of = date(2025, 9, 1)
     main(["backtest", *quick_options, "--today=2025-11-21", f"--retrain-on={as_of}"])
     rows = pd.read_parquet(tmp_path / f"scores/{as_of}").set_index("id")
-    final = run_sql(cohort_sql.ACTIVATION_COHORT_BUILD, tables.folder).to_pandas().set_index("user_id")
-    served = final[final.signup_date.between(as_of, date(2025, 9, 30))]
+    final = run_sql(cohort_sql.ACTIVATION_COHORT_BUILD, tables.folder).to_pandas()
+    served = final[final.signup_date.between(as_of, date(2025, 9, 30))].set_index("user_id")
     assert rows.label.to_dict() == served[LABEL].to_dict() and rows.score.between(0, 1).all()
 
-    loaded = [row for row in ledger if row["loaded_at"] < utc("2025-09-01 06:00")]
-    past = Tables(tables.spark, write_tables(tables.folder, tmp_path / "past", fact_transaction=loaded))
+    past = with_ledger_rows(tables, tmp_path, lambda row: row["loaded_at"] < utc(f"{as_of} 06:00"))
     known = run_sql(cohort_sql.ACTIVATION_COHORT_BUILD, past.folder).to_pandas()
     known = known[known.signup_date < as_of - timedelta(days=30)]
     assert set(zip(rows.n_known, rows.known_positives)) == {(len(known), known[LABEL].sum())}
@@ -332,7 +337,8 @@ def test_fifty_activation_settings_are_compared_alike(spark, data_dir, users, tm
     trials = pd.read_parquet(tmp_path / "trials")
     assert list(trials.trial) == list(range(1, 51)) and set(trials.max_trees) == {1}
     assert trials.learning_rate.between(*LEARNING_RATES).all()
-    assert trials.max_depth.between(*DEPTHS).all() and trials.min_leaf_rows.between(*LEAF_ROWS).all()
+    assert trials.max_depth.between(*DEPTHS).all()
+    assert trials.min_leaf_rows.between(*LEAF_ROWS).all()
     np.testing.assert_allclose(trials.mean_ap, trials[["ap_1", "ap_2", "ap_3"]].mean(axis=1))
     assert list(trials.index[trials.is_best]) == [trials.mean_ap.idxmax()]
 

@@ -113,7 +113,7 @@ def test_search_trains_every_setting_in_full_and_resumes(fold, tmp_path, monkeyp
 
     (tmp_path / "trial-2/_SUCCESS").unlink()
     fitted, boost = [], TrainingSet.boost
-    monkeypatch.setattr(TrainingSet, "boost", lambda own, one: fitted.append(one) or boost(own, one))
+    monkeypatch.setattr(TrainingSet, "boost", lambda *args: fitted.append(args[1]) or boost(*args))
     assert search(candidates, [fold], str(tmp_path))[1].mean_ap == pytest.approx(good.mean_ap)
     assert fitted == [QUICK]
 

@@ -105,7 +105,7 @@ def test_a_lookup_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path):
     assert (len(nearby.inputFiles()), len(table.read().inputFiles())) == (3, 20)
 
 
-def test_fifty_loads_equal_a_rebuild_and_cost_no_more_as_they_go(spark, tiny_dir, tmp_path, monkeypatch):
+def test_fifty_loads_equal_a_rebuild_at_a_steady_cost(spark, tiny_dir, tmp_path, monkeypatch):
     calls, folders, locate, scan = [], [], files._locate, IncrementalTable._scan
     monkeypatch.setattr(files, "_locate", lambda *given: calls[-1].append(given) or locate(*given))
     monkeypatch.setattr(

@@ -75,7 +75,8 @@ def test_holdout_beats_the_channel_rate_and_is_reported(spark, predictions, fold
 
 
 def test_every_model_grows_all_its_trees(bundle):
-    boosters = [*(one.booster for one in bundle.activation.members), *bundle.first_tx.boosters.values()]
+    boosters = [member.booster for member in bundle.activation.members]
+    boosters += bundle.first_tx.boosters.values()
     assert [booster.trees.getNumTrees for booster in boosters] == [100] * 8
 
 
@@ -90,7 +91,8 @@ def test_fold_metrics_follow_from_the_stored_scores(spark, predictions, folder,
         assert (row.positives, row.n_embargoed) == (own.label.sum(), len(block) - len(own))
         assert row.ap == pytest.approx(average_precision(own.label, own.score))
         assert row.brier <= own.label.var(ddof=0)
-        assert (row.auc_mean, row.brier_std) == pytest.approx((report.auc.mean(), report.brier.std()))
+        assert row.auc_mean == pytest.approx(report.auc.mean())
+        assert row.brier_std == pytest.approx(report.brier.std())
 
 
 def test_invalid_signup_times_have_no_calendar_features(spark, bundle, tables, tmp_path):
@@ -171,8 +173,9 @@ def test_a_corrected_rerun_replaces_its_history(spark, bundle_folder, tables, tm
     command = ["score", f"--bundle={bundle_folder}", f"--source={tmp_path}/batch", "--format=csv"]
     command += [f"--output={tmp_path}", "--single-line", "--append-to=corrected"]
     command += ["--id-columns", "line_id", "gender"]
-    for options in (["--run-id=other"], ["--run-id=own"], ["--run-id=own", "--where=gender = 'male'"]):
-        main([*command, *options])
+    main([*command, "--run-id=other"])
+    main([*command, "--run-id=own"])
+    main([*command, "--run-id=own", "--where=gender = 'male'"])
 
     history = local(spark.table("corrected"))
     published = pd.concat(map(pd.read_csv, tmp_path.glob("runs/run_id=own/*.csv")))
@@ -181,7 +184,8 @@ def test_a_corrected_rerun_replaces_its_history(spark, bundle_folder, tables, tm
     assert set(published.gender) == {"male"} and "user_id" not in history
     assert (history.run_id == "other").sum() == lines.count()
     metadata = json.loads((tmp_path / "metadata/own.json").read_text())
-    assert metadata["assumed_features"] == {"phn_confir": 0} and not metadata["source"]["line_breaks"]
+    assert metadata["assumed_features"] == {"phn_confir": 0}
+    assert not metadata["source"]["line_breaks"]
     with pytest.raises(ValueError, match="not empty"):
         main([*command, "--run-id=third", "--table-mode=fail_if_not_empty"])
 
