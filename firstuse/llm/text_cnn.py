@@ -21,7 +21,7 @@ FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
 STEPS = 16_000
 LEARNING_RATE = 0.03
-EMBEDDING_RATE = 0.003
+EMBEDDING_RATE = 0.02
 
 _REACH = max(FILTER_WIDTHS)
 _WINDOWS_PER_STEP = 65_536
