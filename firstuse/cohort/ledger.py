@@ -51,7 +51,9 @@ def counted_transactions(
         "transaction_amount AS cents",
     )
     members = cohort_members(tables, config).select("user_id", "signup_date")
-    copies = join_lookup(valid, members, ["user_id"], "inner")
+    busy = config.busy_accounts
+    is_hot = None if busy is None else F.col("user_id").isin(list(busy))
+    copies = join_lookup(valid, members, ["user_id"], "inner", is_hot)
     counted = first_per_key(copies, ["tx_id"], copy_preference())
     return counted.withColumn("tx_date", local_date("tx_ts", config.zone))
 

@@ -18,6 +18,8 @@ class CohortConfig:
 
     ``today`` is never read from the clock, so a rerun gives the same table.
     ``activation_types`` replaces the ``activation`` rule set when it is given.
+    ``busy_accounts`` names the accounts that own much of the ledger, so that a large join need not
+    sample for them; it changes no result.
     """
 
     today: date
@@ -26,6 +28,7 @@ class CohortConfig:
     target_tx_count: int = 5
     activation_types: tuple[str, ...] | None = None
     zone: str = LOCAL_ZONE
+    busy_accounts: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         if self.window_days < 1 or self.target_tx_count < 1:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -17,17 +17,21 @@ MAX_SALTS = 8_192
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    is_hot: Column | None = None,
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key; ``how`` is left, inner or left_semi.
 
     The lookup is measured first, so pass one that is cheap to read twice. It is broadcast if it is
-    small enough; otherwise the join is a salted shuffle.
+    small enough; otherwise the join is a :func:`salted_join`.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
     if _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    return salted_join(rows, lookup, on, how, is_hot)
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -41,19 +45,27 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"sum({' + '.join(lengths)})").first()[0] or 0
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _among_commonest(rows: DataFrame, on: Sequence[str]) -> Column:
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    sampled = rows.select(key.alias("key")).sample(HOT_KEY_SAMPLE_SHARE, seed=0)
+    commonest = sampled.groupBy("key").count().orderBy(F.desc("count"), "key").take(HOT_KEYS)
+    return key.isin([row.key for row in commonest])
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, is_hot: Column | None = None
+) -> DataFrame:
     """Shuffle join that spreads the commonest keys of ``rows`` over all partitions.
 
-    A sample finds those keys. Their rows are salted by the partition they come from, which also
-    separates identical copies, and their lookup rows are repeated once per salt. The sample
-    decides only where rows meet, never which rows come out.
+    A sample finds those keys, unless the condition ``is_hot`` names them and saves that scan. Their
+    rows are salted by the partition they come from, which also separates identical copies, and
+    their lookup rows are repeated once per salt. The choice of keys decides only where rows meet,
+    never which rows come out.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = min(SALTS_PER_PARTITION * partitions, MAX_SALTS)
-    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
-    sampled = rows.select(key.alias("key")).sample(HOT_KEY_SAMPLE_SHARE, seed=0)
-    commonest = sampled.groupBy("key").count().orderBy(F.desc("count"), "key").take(HOT_KEYS)
-    is_hot = key.isin([row.key for row in commonest])
+    if is_hot is None:
+        is_hot = _among_commonest(rows, on)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, repeated = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)

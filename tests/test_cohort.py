@@ -8,6 +8,7 @@ import pytest
 from firstuse.cohort.labels import labelled_cohort
 from firstuse.cohort.refresh import DailyTotals, LabelTable, TransactionJournal
 from firstuse.config import CohortConfig
+from firstuse.operators import joins
 from firstuse.sources.tables import SCHEMAS, Tables
 from firstuse.streaming.deliveries import arriving
 from firstuse.streaming.ledger import follow_ledger
@@ -121,6 +122,13 @@ def test_window_target_and_types_are_parameters(wallet):
     assert dict(labels.collect()) == {"ana": 1, "ben": 0, "cai": 0, "too new": 0}
 
 
+def test_named_busy_accounts_spare_the_sample(wallet, without_broadcasts, monkeypatch):
+    expected = labelled_cohort(wallet, CONFIG).collect()
+    monkeypatch.delattr(joins, "_among_commonest")
+    named = labelled_cohort(wallet, replace(CONFIG, busy_accounts=("ana", "nobody")))
+    assert_same_rows(named.collect(), expected)
+
+
 @pytest.mark.parametrize("loads", [LOADS, LOADS[::-1]], ids=["in order", "backwards"])
 def test_labels_equal_a_rebuild_when_a_resent_row_changes_owner(spark, wallet, tmp_path, loads):
     labels = LabelTable(wallet, CONFIG, str(tmp_path))
