@@ -95,13 +95,20 @@ def apply_notes(
     return derive(noted, edit(note), columns).drop(name)
 
 
+def each_number(first: Column | int, last: Column, step: int = 1) -> Column:
+    """A generator that repeats its row for each number from ``first`` to ``last``, one at a time.
+
+    Generated code would hold all copies of a row at once. The higher-order function keeps this
+    generator out of it, which matters when a row carries text.
+    """
+    return F.explode(F.transform(F.sequence(F.lit(first), last, F.lit(step)), lambda number: number))
+
+
 def repeat_rows(rows: DataFrame, count: str, number: str) -> DataFrame:
-    """Each row ``count`` times, numbered from 0 in ``number``, without one array of all copies."""
-    last = F.col(count).cast("long") - 1
-    firsts = F.sequence(F.lit(0), last, F.lit(_COPIES_PER_STEP))
-    numbers = F.sequence(F.col(number), F.least(F.col(number) + _COPIES_PER_STEP - 1, last))
-    stepped = rows.where(last >= 0).withColumn(number, F.explode(firsts))
-    return stepped.withColumn(number, F.explode(numbers))
+    """Each row ``count`` times, numbered from 0 in ``number``, in bounded memory."""
+    first, last = F.col(number), F.col(count).cast("long") - 1
+    stepped = rows.where(last >= 0).withColumn(number, each_number(0, last, _COPIES_PER_STEP))
+    return stepped.withColumn(number, each_number(first, F.least(first + _COPIES_PER_STEP - 1, last)))
 
 
 def uniform(*values: Column | str) -> Column:

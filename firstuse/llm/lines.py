@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstuse.llm.edit_distance import bounded_edit_distance
-from firstuse.llm.frames import TEXT_KEY, apply_notes, keyed_texts, let, stored
+from firstuse.llm.frames import TEXT_KEY, apply_notes, each_number, keyed_texts, let, stored
 from firstuse.llm.skew import spread_join
 from firstuse.llm.texts import WORD
 
@@ -194,7 +194,7 @@ def _near_copies(suspects: DataFrame, max_edits: int, tile_lines: int) -> DataFr
     large = stored(sizes.where(F.col("size") > tile_lines), "large-buckets")
     sized = spread_join(suspects, large, ["bucket"], "left")
     tiles = F.coalesce(F.ceil(F.col("size") / tile_lines), F.lit(1))
-    own, every = F.pmod(F.xxhash64("place"), tiles), F.explode(F.sequence(F.lit(0), tiles - 1))
+    own, every = F.pmod(F.xxhash64("place"), tiles), each_number(0, tiles - 1)
 
     later = sized.select("*", own.alias("tile_row"), every.alias("tile_column"))
     earlier = sized.where("is_segment").select("*", every.alias("tile_row"), own.alias("tile_column"))

@@ -10,56 +10,72 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from firstuse.llm.frames import repeat_rows
 from firstuse.operators.joins import BROADCAST_BYTES, BROADCAST_BYTES_SETTING
 
 Index = Mapping[str, np.ndarray]
+Build = Callable[[pa.Table], Index]
+Search = Callable[[Index, pa.Table], dict[str, Sequence]]
 
+_BLOCK = ("shard", "block")
 
-def build_indexes(entries: DataFrame, build: Callable[[pa.Table], Index]) -> DataFrame:
-    """One row per ``shard`` of the entries, with the serialised ``index`` that ``build`` makes.
 
-    The caller keeps shards bounded. An entry's ``blocks`` says over how many blocks the probes
-    for it are spread; a shard gets the greatest of its entries.
-    """
-
-    def build_shard(table: pa.Table) -> pa.Table:
-        packed = io.BytesIO()
-        np.savez(packed, **build(table))
-        blocks = table["blocks"].to_numpy().max(keepdims=True)
-        return pa.table({"shard": table["shard"][:1], "blocks": blocks, "index": [packed.getvalue()]})
-
-    typed = entries.withColumns({name: F.col(name).cast("long") for name in ("shard", "blocks")})
-    return typed.groupBy("shard").applyInArrow(build_shard, "shard long, blocks long, index binary")
-
-
-def search_indexes(
-    indexes: DataFrame,
-    index_bytes: int,
+def search_shards(
+    entries: DataFrame,
     probes: DataFrame,
-    search: Callable[[Index, pa.RecordBatch], Mapping[str, Sequence]],
+    build: Build,
+    search: Search,
     returns: str,
+    index_bytes: int,
 ) -> DataFrame:
-    """Run each ``shard`` and ``block`` of the probes through that shard's index.
+    """Build an index from each ``shard`` of the entries, and search it for that shard's probes.
+
+    The probes of a shard come in numbered ``block``s, and an entry is needed by the first
+    ``blocks`` of them. The caller keeps shards and blocks bounded.
 
     ``index_bytes`` is an upper bound on the size of all indexes. While it is within the session's
-    broadcast limit they are broadcast. Beyond it, a shuffle carries a copy of each index to each
-    of its blocks, and nothing passes through the Spark driver. The result is the same.
+    broadcast limit, each index is built once and broadcast. Beyond it, each is built where its
+    probes are, and nothing passes through one machine. The result is the same.
     """
-    payload = [name for name in probes.columns if name not in ("shard", "block")]
-    blocks = probes.groupBy("shard", "block").agg(F.collect_list(F.struct(*payload)).alias("probes"))
     limit = int(probes.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
-    if index_bytes <= limit:
-        paired = blocks.join(F.broadcast(indexes), "shard")
-    else:
-        copies = indexes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        paired = blocks.join(copies.hint("shuffle_merge"), ["shard", "block"])
-    schema = to_arrow_schema(StructType.fromDDL(returns))
+    strategy = _broadcast_search if index_bytes <= limit else _colocated_search
+    return strategy(entries, probes, build, search, StructType.fromDDL(returns))
+
+
+def _broadcast_search(
+    entries: DataFrame, probes: DataFrame, build: Build, search: Search, returns: StructType
+) -> DataFrame:
+    schema = to_arrow_schema(returns)
+
+    def build_shard(shard: pa.Table) -> pa.Table:
+        packed = io.BytesIO()
+        np.savez(packed, **build(shard))
+        return pa.table({"shard": shard["shard"][:1], "index": [packed.getvalue()]})
 
     def search_blocks(batches):
         for batch in batches:
             for packed, block in zip(batch["index"], batch["probes"]):
                 index = dict(np.load(io.BytesIO(packed.as_py())))
-                found = search(index, pa.RecordBatch.from_struct_array(block.values))
-                yield pa.record_batch(dict(found), schema=schema)
+                found = search(index, pa.Table.from_struct_array(block.values))
+                yield pa.record_batch(found, schema=schema)
 
+    indexes = entries.groupBy("shard").applyInArrow(build_shard, "shard long, index binary")
+    payload = F.collect_list(F.struct(*probes.drop(*_BLOCK).columns)).alias("probes")
+    paired = probes.groupBy(*_BLOCK).agg(payload).join(F.broadcast(indexes), "shard")
     return paired.select("index", "probes").mapInArrow(search_blocks, returns)
+
+
+def _colocated_search(
+    entries: DataFrame, probes: DataFrame, build: Build, search: Search, returns: StructType
+) -> DataFrame:
+    schema = to_arrow_schema(returns)
+
+    def search_block(shard: pa.Table, block: pa.Table) -> pa.Table:
+        if not (shard.num_rows and block.num_rows):
+            return schema.empty_table()
+        return pa.table(search(build(shard), block), schema=schema)
+
+    # Both sides may stem from one table, so the probes' columns are given identities of their own.
+    blocks = probes.toDF(*probes.columns).groupBy(*_BLOCK)
+    shards = repeat_rows(entries, "blocks", "block").groupBy(*_BLOCK)
+    return shards.cogroup(blocks).applyInArrow(search_block, returns)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from firstuse.llm.bk_tree import Forest, build_forest, search_forest
 from firstuse.llm.components import connected_components
 from firstuse.llm.frames import TEXT_KEY, stored
-from firstuse.llm.shard_search import Index, build_indexes, search_indexes
+from firstuse.llm.shard_search import Index, search_shards
 from firstuse.llm.skew import spread_join
 from firstuse.llm.texts import over_texts
 
@@ -142,16 +142,11 @@ def _links(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame
     own_piece = F.pmod(F.xxhash64("fingerprint"), pieces)
     entries = in_tree(members.withColumn("blocks", pieces), own_piece)
     visits = members.withColumn("block", F.explode(F.sequence(F.lit(0), own_piece)))
-    return search_indexes(
-        build_indexes(entries, _build),
-        nodes * _BYTES_PER_NODE,
-        in_tree(visits, own_piece - F.col("block")),
-        partial(_search, radius=max_distance),
-        "a long, b long",
-    )
+    probes, search = in_tree(visits, own_piece - F.col("block")), partial(_search, max_distance)
+    return search_shards(entries, probes, _build, search, "a long, b long", nodes * _BYTES_PER_NODE)
 
 
-def _arrays(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+def _arrays(rows: pa.Table) -> list[np.ndarray]:
     return [rows[name].to_numpy() for name in ("tree", "fingerprint", "first_id")]
 
 
@@ -159,7 +154,7 @@ def _build(entries: pa.Table) -> Index:
     return build_forest(*_arrays(entries))._asdict()
 
 
-def _search(index: Index, probes: pa.RecordBatch, radius: int) -> dict[str, np.ndarray]:
+def _search(radius: int, index: Index, probes: pa.Table) -> dict[str, np.ndarray]:
     forest = Forest(**index)
     trees, fingerprints, probe_ids = _arrays(probes)
     ids, place = np.unique(np.concatenate([probe_ids, forest.ids]), return_inverse=True)

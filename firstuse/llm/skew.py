@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstuse.llm.frames import each_number
+
 # A key that is not among this many per partition has under a quarter of an average task's rows.
 HOT_KEYS_PER_PARTITION = 4
 
@@ -32,5 +34,5 @@ def spread_join(
         return marked.withColumn("_salt", salt).drop("_salts")
 
     scattered = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts).cast("int"))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = salted(lookup, each_number(0, salts - 1))
     return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")

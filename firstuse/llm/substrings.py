@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstuse.llm.frames import TEXT_KEY, apply_notes, keyed_texts, stored
-from firstuse.llm.shard_search import Index, build_indexes, search_indexes
+from firstuse.llm.shard_search import Index, search_shards
 from firstuse.llm.skew import spread_join
 from firstuse.llm.suffix_automaton import MAX_BYTES_PER_WORD, Matcher, build_automaton
 from firstuse.llm.texts import WORD, over_texts, scramble
+from firstuse.operators.joins import join_lookup
 
 MIN_WORDS = 50
 SHARD_WORDS = 65_536
@@ -32,7 +33,7 @@ SHARD_WORDS = 65_536
 CROWDED = 32
 
 _HOME_WORDS = 4_096
-_PROBES_PER_BLOCK = 64
+_SHARDS_PER_BLOCK = 4
 _PASSAGE_KEY = [*TEXT_KEY, "offset"]
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -102,12 +103,11 @@ def _route(texts: DataFrame, min_words: int, crowded: int | None) -> DataFrame:
         "end",
         is_reference.alias("is_reference"),
         F.expr("doc_id > first_id").alias("is_probe"),
-        F.ceil(F.col("size") / _PROBES_PER_BLOCK).alias("blocks"),
     )
     routed = spread_join(stretches, shared, ["anchor", "window"])
     wanted = routed.groupBy(*_PASSAGE_KEY).agg(F.collect_list(stretch).alias("stretches"))
     returns = """array<struct<home: long, offset: long, n_words: long, text: binary,
-                              is_reference: boolean, is_probe: boolean, blocks: long>>"""
+                              is_reference: boolean, is_probe: boolean>>"""
     cut = F.inline(over_texts("copy_passages", _passages, returns, "text", "offset", "stretches"))
     passages = texts.join(stored(wanted, "routes"), _PASSAGE_KEY).select(*TEXT_KEY, cut)
     return stored(passages.withColumn("text", F.col("text").cast("string")), "passages")
@@ -115,17 +115,22 @@ def _route(texts: DataFrame, min_words: int, crowded: int | None) -> DataFrame:
 
 def _match(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
     """The maximal repeated spans, from streaming each passage through its shard's automaton."""
-    references, probes = passages.where("is_reference"), passages.where("is_probe")
-    sizes = references.agg(F.sum("n_words"), F.sum(F.octet_length("text") + 1)).first()
-    words, text_bytes = (size or 0 for size in sizes)
+    volume = F.sum("n_words"), F.sum(F.octet_length("text") + 1)
+    words, text_bytes = (size or 0 for size in passages.where("is_reference").agg(*volume).first())
+
+    # A home that much of the corpus repeats has its probes spread over several blocks.
+    needed = F.ceil(F.sum("n_words") / (_SHARDS_PER_BLOCK * shard_words)).alias("blocks")
+    busy = passages.where("is_probe").groupBy("home").agg(needed).where("blocks > 1")
+    placed = join_lookup(passages, stored(busy, "busy-homes"), ["home"]).fillna({"blocks": 1})
     shard = F.pmod("home", F.lit(max(1, math.ceil(words / shard_words)))).alias("shard")
     block = F.pmod(F.xxhash64(*_PASSAGE_KEY), F.col("blocks")).alias("block")
-    return search_indexes(
-        build_indexes(references.select(shard, "blocks", "doc_id", "text"), _build),
-        words * MAX_BYTES_PER_WORD + text_bytes,
-        probes.select(shard, block, *_PASSAGE_KEY, "text"),
+    return search_shards(
+        placed.where("is_reference").select(shard, "blocks", "doc_id", "text"),
+        placed.where("is_probe").select(shard, block, *_PASSAGE_KEY, "text"),
+        _build,
         partial(_search, min_words=min_words),
         "doc_id long, version int, start long, end long",
+        words * MAX_BYTES_PER_WORD + text_bytes,
     )
 
 
@@ -174,14 +179,14 @@ def _passages(text: bytes, offset: int, stretches: list[dict]) -> list[tuple]:
     for stretch in stretches:
         by_home[stretch["home"]].append(stretch)
     for home, own in by_home.items():
-        roles = [max(one[name] for one in own) for name in ("is_reference", "is_probe", "blocks")]
+        roles = [max(one[name] for one in own) for name in ("is_reference", "is_probe")]
         for start, end in _union(own):
             copied = b" ".join(words[start - offset : end - offset])
             passages.append((home, start, end - start, copied, *roles))
     return passages
 
 
-def _texts(rows: pa.Table | pa.RecordBatch) -> list[bytes]:
+def _texts(rows: pa.Table) -> list[bytes]:
     return rows["text"].cast(pa.large_binary()).to_pylist()
 
 
@@ -192,7 +197,7 @@ def _build(references: pa.Table) -> Index:
     return build_automaton((doc_id, text) for text, doc_id in first_ids.items())
 
 
-def _search(index: Index, probes: pa.RecordBatch, min_words: int) -> dict[str, list[int]]:
+def _search(index: Index, probes: pa.Table, min_words: int) -> dict[str, list[int]]:
     matcher, keys = Matcher(index), [probes[name].to_pylist() for name in _PASSAGE_KEY]
     found = [
         (doc_id, version, offset + start, offset + end)

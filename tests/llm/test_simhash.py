@@ -74,7 +74,7 @@ def test_a_search_leaves_most_of_a_tree_unvisited(monkeypatch):
     assert sum(visits) < 20 * len(prints) / 3
 
 
-def test_split_buckets_lose_no_link_when_trees_are_shuffled(spark, without_broadcasts):
+def test_split_buckets_lose_no_link_without_a_broadcast(spark, without_broadcasts):
     prints = dict(enumerate(clouds(500)))
     rows = spark.createDataFrame(prints.items(), "doc_id long, fingerprint long")
     grouped = group_fingerprints(rows, shard_size=16).collect()

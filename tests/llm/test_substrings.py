@@ -47,7 +47,7 @@ def test_query_matches_its_statement(spark, data_dir, corpus):
     assert any(row.kept_sha256 == hashlib.sha256(b"").hexdigest() for row in result)
 
 
-def test_crowded_anchors_and_shuffled_shards_lose_no_window(spark, without_broadcasts):
+def test_crowded_anchors_and_colocated_shards_lose_no_window(spark, without_broadcasts):
     draw, common = random.Random(3), prose("common", 14)
     rows = [(n, " ".join(draw.choices("abc", k=draw.randint(0, 80)))) for n in range(150)]
     rows += [(n, f"{prose(n, 6, 'xy')} {common} {prose(-n, 6, 'xy')}") for n in range(150, 350)]
