@@ -40,9 +40,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> S
     known = labels.select("doc_id", "label").dropna().distinct()
     known = stored(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled-ids")
     sizes = known.groupBy("label").agg(F.count("*").alias("size"))
+    # About t rows of a label have a turn below t, so few rows reach the ranking.
     drawn = (
         join_lookup(known, sizes, ["label"])
         .withColumn("turn", uniform("doc_id") * F.col("size"))
+        .where(F.col("turn") < 2 * bound.rows + 100)
         .orderBy("turn", "doc_id", "label")
         .limit(bound.rows)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from firstuse.llm.frames import each_number
 
-# A key that is not among this many per partition has under a quarter of an average task's rows.
+# A key is hot from a quarter of an average partition's rows, so at most this many can be.
 HOT_KEYS_PER_PARTITION = 4
 
 
@@ -17,16 +17,15 @@ def spread_join(
     """Join rows to a stored lookup that has one row per key, and that key's row count in ``size``.
 
     Rows of the commonest keys are salted over all partitions, and their lookup rows are repeated
-    once per salt. Only the list of those keys is broadcast, and a limit bounds it. The counts
-    decide where rows meet, never which rows come out.
+    once per salt. Only the list of those keys is broadcast, which holds a few per partition. The
+    counts decide where rows meet, never which rows come out.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = (
-        lookup.where(F.col("size") > partitions)
-        .orderBy(F.desc("size"), *on)
-        .limit(HOT_KEYS_PER_PARTITION * partitions)
-        .select(*on, F.lit(partitions).alias("_salts"))
-    )
+    total, largest = (size or 0 for size in lookup.agg(F.sum("size"), F.max("size")).first())
+    limit = max(partitions, total // (HOT_KEYS_PER_PARTITION * partitions))
+    if largest <= limit:
+        return rows.join(lookup, list(on), how)
+    hot = lookup.where(F.col("size") > limit).select(*on, F.lit(partitions).alias("_salts"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
