@@ -5,9 +5,6 @@ computing Levenshtein and Damerau edit distances", 2003). One long holds the ``2
 diagonals around the main one, and a few bit operations advance all of them by one character.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +26,36 @@ def bounded_edit_distance(left: Column, right: Column, limit: int) -> Column:
     return let(let(pair, lambda cores: _encoded(cores, limit)), lambda both: _sweep(both, limit))
 
 
+def bigram_parity(text: Column) -> Column:
+    """A long whose bits tell which groups of character pairs the text holds an odd number of.
+
+    An edit removes at most two pairs and adds at most two; see :func:`may_be_within`.
+    """
+
+    def sketch(encoded: Column) -> Column:
+        def flip(bits: Column, start: Column) -> Column:
+            pair = F.substr(encoded, start + 1, F.lit(2 * _CHARACTER_BYTES))
+            return bits.bitwiseXOR(_bit(F.hash(pair).bitwiseAND(63)))
+
+        starts = F.sequence(F.lit(0), F.length(encoded), F.lit(_CHARACTER_BYTES))
+        return F.aggregate(starts, F.lit(0).cast("long"), flip)
+
+    return let(_fixed_width(text), sketch)
+
+
+def may_be_within(left_parity: Column, right_parity: Column, limit: int) -> Column:
+    """False only if two texts with these :func:`bigram_parity` are over ``limit`` edits apart."""
+    return F.bit_count(left_parity.bitwiseXOR(right_parity)) <= 4 * limit
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _fixed_width(text: Column) -> Column:
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
 def _without_common_prefix(pair: Column) -> Column:
     """Both strings from where they first differ, found by binary search."""
 
@@ -46,8 +73,8 @@ def _encoded(pair: Column, limit: int) -> Column:
     """Both strings with fixed-width characters; the first is padded to cover the band's top."""
     padding = F.lit(b"\xff" * _CHARACTER_BYTES * limit)
     return F.struct(
-        F.concat(padding, F.encode(F.make_valid_utf8(pair[0]), "UTF-32")).alias("rows"),
-        F.encode(F.make_valid_utf8(pair[1]), "UTF-32").alias("columns"),
+        F.concat(padding, _fixed_width(pair[0])).alias("rows"),
+        _fixed_width(pair[1]).alias("columns"),
         F.length(pair[1]).alias("width"),
         (F.length(pair[0]) - F.length(pair[1])).alias("gap"),
     )
@@ -62,7 +89,7 @@ def _band(rises: Column, falls: Column, distance: Column) -> Column:
 def _sweep(both: Column, limit: int) -> Column:
     """Move the band across the matrix, and stop working once the distance exceeds the limit."""
     every_bit = (1 << (2 * limit + 1)) - 1
-    final_bit = F.call_function("shiftleft", F.lit(1).cast("long"), both["gap"] + limit)
+    final_bit = _bit(both["gap"] + limit)
 
     def character(side: str, place: Column) -> Column:
         return F.substr(both[side], place * _CHARACTER_BYTES + 1, F.lit(_CHARACTER_BYTES))
@@ -70,7 +97,7 @@ def _sweep(both: Column, limit: int) -> Column:
     def matches(place: Column) -> Column:
         own = character("columns", place)
         equal = [character("rows", place + bit) == own for bit in range(2 * limit + 1)]
-        return reduce(operator.add, [one.cast("long") * (1 << bit) for bit, one in enumerate(equal)])
+        return sum(one.cast("long") * (1 << bit) for bit, one in enumerate(equal))
 
     def advance(band: Column, equal: Column) -> Column:
         rises, falls = band["rises"], band["falls"]

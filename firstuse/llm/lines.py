@@ -10,13 +10,16 @@ a semi join that stops at a line's first match, so pairs are never written out.
 Everything here is built from Spark's own functions.
 """
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstuse.llm.edit_distance import bounded_edit_distance
+from firstuse.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from firstuse.llm.frames import TEXT_KEY, apply_notes, each_number, keyed_texts, let, stored
 from firstuse.llm.skew import spread_join
 from firstuse.llm.texts import WORD
+from firstuse.operators.dedup import first_per_key
 
 MAX_EDITS = 2
 MIN_NEAR_LENGTH = 24
@@ -25,6 +28,7 @@ CROWDED = 32
 # What is still large after that is compared in tiles of about this many lines a side.
 TILE_LINES = 512
 
+_GROUPS_PER_TILE = 16
 # Segment lengths keep this many leading bits, so that lines of similar length share an index.
 _LENGTH_BITS = 4
 
@@ -174,7 +178,8 @@ def _divide(suspects: DataFrame, max_edits: int, crowded: int) -> DataFrame:
     """Divide crowded buckets, such as those of a common opening phrase, without losing a match.
 
     Characters fall into ``2 * max_edits + 1`` classes. An edit touches at most two, so matching
-    lines are equal when reduced to some one class, while unrelated lines seldom are.
+    lines are equal when reduced to some one class, while unrelated lines seldom are. Crowded lines
+    also get a ``parity`` sketch, which spares most of the remaining pairs their verification.
     """
     classes = 2 * max_edits + 1
     printable = [f"\\x{code:02x}" for code in range(0x21, 0x7F)]
@@ -184,25 +189,68 @@ def _divide(suspects: DataFrame, max_edits: int, crowded: int) -> DataFrame:
         F.xxhash64("bucket", F.lit(number), F.regexp_replace("line", f"{pattern}+", ""))
         for number, pattern in enumerate(outsiders)
     ]
-    buckets = F.when(F.col("size") > crowded, F.array(*divided)).otherwise(F.array("bucket"))
-    return stored(suspects.withColumn("bucket", F.explode(buckets)).drop("size"), "suspect-lines")
+    is_crowded = F.col("size") > crowded
+    buckets = F.when(is_crowded, F.array(*divided)).otherwise(F.array("bucket"))
+    parity = F.when(is_crowded, bigram_parity(F.col("line"))).otherwise(0)
+    sketched = suspects.withColumn("parity", parity)
+    return stored(sketched.withColumn("bucket", F.explode(buckets)).drop("size"), "suspect-lines")
 
 
 def _near_copies(suspects: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """The ``place`` of each line within ``max_edits`` of an earlier line in one of its buckets."""
+    """The ``place`` of each line within ``max_edits`` of an earlier line in one of its buckets.
+
+    A bucket larger than a tile is first dealt into small groups, each of which also gets the
+    bucket's earliest line. That settles nearly all of a large family of near copies in linear time.
+    Only the lines that found no match there go on to meet the whole bucket.
+    """
     sizes = suspects.groupBy("bucket").agg(F.count("*").alias("size"))
     large = stored(sizes.where(F.col("size") > tile_lines), "large-buckets")
-    sized = spread_join(suspects, large, ["bucket"], "left")
-    tiles = F.coalesce(F.ceil(F.col("size") / tile_lines), F.lit(1))
-    own, every = F.pmod(F.xxhash64("place"), tiles), each_number(0, tiles - 1)
-
-    later = sized.select("*", own.alias("tile_row"), every.alias("tile_column"))
-    earlier = sized.where("is_segment").select("*", every.alias("tile_row"), own.alias("tile_column"))
-    may_match = F.expr(f"""
-        later.bucket = earlier.bucket AND later.tile_row = earlier.tile_row
-        AND later.tile_column = earlier.tile_column AND earlier.place < later.place
-        AND abs(later.length - earlier.length) <= {max_edits}""")
-    distance = bounded_edit_distance(F.col("later.line"), F.col("earlier.line"), max_edits)
-    matches = may_match & (distance <= max_edits)
-    copies = later.alias("later").join(earlier.alias("earlier"), matches, "left_semi")
-    return copies.select("place").distinct()
+    if large.isEmpty():
+        return _matched(suspects, suspects, ["bucket"], max_edits)
+
+    sized = stored(spread_join(suspects, large, ["bucket"], "left"), "sized-suspects")
+    members = sized.where("size IS NOT NULL")
+    groups = F.coalesce(F.ceil(F.col("size") * _GROUPS_PER_TILE / tile_lines), F.lit(1))
+    earliest = first_per_key(members.where("is_segment"), ["bucket"], ["place"])
+    dealt = sized.withColumn("group", _dealt(groups))
+    rivals = dealt.union(earliest.withColumn("group", each_number(0, groups - 1)))
+    settled = stored(_matched(dealt, rivals, ["bucket", "group"], max_edits), "near-copies")
+
+    marked = members.join(settled.withColumn("is_open", F.lit(False)), "place", "left")
+    remaining = stored(marked.drop("size").fillna({"is_open": True}), "open-suspects")
+    return settled.union(_matched_in_tiles(remaining, max_edits, tile_lines))
+
+
+def _matched_in_tiles(members: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
+    """Compare each bucket's open lines with all of its lines, in tiles that one task can hold."""
+    shapes = members.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.ceil(F.count_if("is_open") / tile_lines).alias("tile_rows"),
+        F.ceil(F.count("*") / tile_lines).alias("tile_columns"),
+    )
+    shaped = spread_join(members, stored(shapes.where("tile_rows > 0"), "tilings"), ["bucket"])
+    rows, columns = F.col("tile_rows"), F.col("tile_columns")
+    later = shaped.withColumns({"row": _dealt(rows), "column": each_number(0, columns - 1)})
+    earlier = shaped.withColumns({"row": each_number(0, rows - 1), "column": _dealt(columns)})
+    return _matched(later.where("is_open"), earlier, ["bucket", "row", "column"], max_edits)
+
+
+def _dealt(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("bucket", "place"), parts)
+
+
+def _matched(later: DataFrame, earlier: DataFrame, on: list[str], max_edits: int) -> DataFrame:
+    """The ``place`` of each later line that has a match among the earlier ones with equal keys."""
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"later.{name}"), F.col(f"earlier.{name}")
+
+    conditions = [
+        *[operator.eq(*both(name)) for name in on],
+        operator.gt(*both("place")),
+        F.abs(operator.sub(*both("length"))) <= max_edits,
+        may_be_within(*both("parity"), max_edits),
+        bounded_edit_distance(*both("line"), max_edits) <= max_edits,
+    ]
+    indexed = earlier.where("is_segment").alias("earlier")
+    return later.alias("later").join(indexed, conditions, "left_semi").select("place").distinct()

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from firstuse.llm import queries
+from firstuse.llm import lines, queries
 from firstuse.llm.edit_distance import bounded_edit_distance
 from firstuse.llm.lines import MAX_EDITS, MIN_NEAR_LENGTH, remove_repeated_lines
 from tests.compare import assert_same_rows
@@ -16,8 +16,8 @@ ALPHABET = "abcde é😀"
 
 def edited(text: str, edits: int, draw: random.Random) -> str:
     for _ in range(edits):
-        at = draw.randint(0, len(text))
-        text = text[:at] + draw.choice(["", draw.choice(ALPHABET)]) + text[at + draw.randint(0, 1) :]
+        at, added = draw.randint(0, len(text)), draw.choice(["", draw.choice(ALPHABET)])
+        text = text[:at] + added + text[at + draw.randint(0, 1) :]
     return text
 
 
@@ -35,8 +35,9 @@ def deduplicated(rows: list[tuple[int, str]], edits: int, min_length: int) -> di
         kept = []
         for line in text.split("\n"):
             lengths = range(max(min_length, len(line) - edits), len(line) + edits + 1)
-            rivals = [one for size in lengths for one in seen.get(size, ()) if len(line) >= min_length]
-            repeats = line in seen.get(len(line), ()) or any(within(line, one, edits) for one in rivals)
+            rivals = [one for size in lengths for one in seen.get(size, ())]
+            is_near = len(line) >= min_length and any(within(line, one, edits) for one in rivals)
+            repeats = is_near or line in seen.get(len(line), ())
             if line.encode().strip():
                 seen.setdefault(len(line), set()).add(line)
             if not repeats or not line.encode().strip():
@@ -61,19 +62,34 @@ def test_banded_distance_equals_the_full_matrix(spark, limit):
 def test_divided_and_tiled_buckets_lose_no_match(spark, without_broadcasts, edits):
     draw = random.Random(edits)
     bases = ["".join(draw.choices(ALPHABET, k=size)) for size in range(8, 210)]
-    lines = [edited(base, draw.randint(0, edits + 1), draw) for base in bases for _ in range(3)]
-    lines += [edited(bases[40], draw.randint(2, 9), draw) for _ in range(150)]
-    lines += [f"a long opening that many lines share {prose(n, 9)[:20]}" for n in range(60)]
-    draw.shuffle(lines)
-    rows = [(n, "\n".join(lines[n::100])) for n in range(100)]
+    texts = [edited(base, draw.randint(0, edits + 1), draw) for base in bases for _ in range(3)]
+    texts += [edited(bases[40], draw.randint(2, 9), draw) for _ in range(150)]
+    texts += [f"a long opening that many lines share {prose(n, 9)[:20]}" for n in range(60)]
+    draw.shuffle(texts)
+    rows = [(n, "\n".join(texts[n::100])) for n in range(100)]
     result = remove_repeated_lines(documents(spark, rows), edits, 12, crowded=2, tile_lines=8)
     assert {row.doc_id: row.text for row in result.collect()} == deduplicated(rows, edits, 12)
 
 
+def test_a_large_family_of_near_copies_is_settled_before_the_tiles(spark, monkeypatch):
+    draw, base, still_open = random.Random(0), prose("base", 12), []
+    in_tiles = lines._matched_in_tiles
+
+    def watched(members, *settings):
+        still_open.extend(members.where("is_open").select("line").distinct().collect())
+        return in_tiles(members, *settings)
+
+    monkeypatch.setattr(lines, "_matched_in_tiles", watched)
+    rows = [(0, base), *((n, edited(base, 2, draw)) for n in range(1, 10_000))]
+    result = remove_repeated_lines(documents(spark, rows)).where("text != ''").collect()
+    assert [row.text for row in result] == [row.line for row in still_open] == [base]
+
+
 def test_query_matches_brute_force(spark, tiny_dir):
     rows = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text").collect()
     result = queries.line_dedup(spark, tiny_dir).collect()
-    assert {row.doc_id: row.text for row in result} == deduplicated(rows, MAX_EDITS, MIN_NEAR_LENGTH)
+    expected = deduplicated(rows, MAX_EDITS, MIN_NEAR_LENGTH)
+    assert {row.doc_id: row.text for row in result} == expected
     assert any(0 < row.n_removed_lines < row.n_lines for row in result)
 
 
