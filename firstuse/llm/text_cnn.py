@@ -7,7 +7,8 @@ pooled to its maximum, and a logistic unit reads the pooled values.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -83,26 +84,29 @@ def predict(network: Network, text: bytes) -> float:
     return _read_out(network, pooled)[1]
 
 
-def _evidence(examples: Sequence[np.ndarray], labels: Sequence[int]) -> np.ndarray:
+def _texts_per_row(examples: Iterable[np.ndarray]) -> np.ndarray:
+    counts = np.zeros(1 << TABLE_BITS)
+    for rows in examples:
+        counts[rows] += 1
+    return counts
+
+
+def _evidence(seen: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """From 0 to 1, how far the Wilson lower bound of each row's label rate exceeds the base rate.
 
     Max pooling passes gradients only to the words that win it, so a rare marker word would seldom
     be found from a random start. One embedding dimension starts from this instead.
     """
-    seen, positive = np.full(1 << TABLE_BITS, 1e-9), np.zeros(1 << TABLE_BITS)
-    for rows, label in zip(examples, labels):
-        seen[rows] += 1
-        positive[rows] += label
-    square = _EVIDENCE_Z**2
+    seen, square = np.maximum(seen, 1e-9), _EVIDENCE_Z**2
     spread = _EVIDENCE_Z * np.sqrt(positive * (1 - positive / seen) + square / 4)
     lower = (positive + square / 2 - spread) / (seen + square)
     excess = np.maximum(lower - positive.sum() / seen.sum(), 0)
     return excess / max(excess.max(), 0.01)
 
 
-def _initial(examples: Sequence[np.ndarray], labels: Sequence[int], random) -> Network:
+def _initial(evidence: np.ndarray, random: np.random.Generator) -> Network:
     embeddings = random.standard_normal((1 << TABLE_BITS, DIMENSIONS), np.float32) * 0.01
-    embeddings[:, 0] = _evidence(examples, labels)
+    embeddings[:, 0] = evidence
     count = len(FILTER_WIDTHS) * FILTERS_PER_WIDTH
     filters = random.standard_normal((_REACH, count, DIMENSIONS), np.float32) * 0.1
     filters[:, :, 0] = random.uniform(0.2, 1.0, (_REACH, count))
@@ -117,10 +121,15 @@ def _taps() -> np.ndarray:
 
 
 def train(texts: Sequence[bytes], labels: Sequence[int], steps: int = STEPS) -> Network:
-    """Fit all weights to labels 0 and 1 by stochastic gradient descent, one whole text a step."""
+    """Fit all weights to labels 0 and 1 by stochastic gradient descent, one whole text a step.
+
+    A table row that only one text uses could only memorise that text, and is not trained.
+    """
     random, taps = np.random.default_rng(0), _taps()
     examples = [word_rows(text) for text in texts]
-    network = _initial(examples, labels, random)
+    seen = _texts_per_row(examples)
+    network = _initial(_evidence(seen, _texts_per_row(compress(examples, labels))), random)
+    rates = np.where(seen > 1, EMBEDDING_RATE, 0).astype(np.float32)[:, None]
     each_filter, each_tap = np.arange(len(network.readout)), np.arange(_REACH)[:, None]
     for step, example in enumerate(random.integers(len(texts), size=steps) if texts else ()):
         rows = examples[example]
@@ -132,7 +141,8 @@ def train(texts: Sequence[bytes], labels: Sequence[int], steps: int = STEPS) ->
         words = peaks + each_tap
         to_words = network.filters * to_pooled[:, None]
         real = words < rows.shape[1]
-        np.subtract.at(network.embeddings, rows[:, words[real]], EMBEDDING_RATE * to_words[real])
+        touched = rows[:, words[real]]
+        np.subtract.at(network.embeddings, touched, rates[touched] * to_words[real])
         network.filters[:] -= LEARNING_RATE * taps * vectors[words] * to_pooled[:, None]
         network.filter_bias[:] -= LEARNING_RATE * to_pooled
         network.readout[:] -= LEARNING_RATE * error * hidden
