@@ -36,7 +36,8 @@ def normalised(text: Column | str) -> Column:
     """The text with A-Z lower-cased and nothing else changed; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
     is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
+    letter_by_letter = F.translate(text, _CAPITALS, _CAPITALS.lower())
+    return F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter)
 
 
 def sha256(text: Column) -> Column:
@@ -75,7 +76,7 @@ class ExactDeduplicator:
         query.awaitTermination()
 
     def state(self) -> DataFrame:
-        """Per ``digest``: the ``keeper`` (its ``doc_id`` and ``locator``) and the group's ``size``."""
+        """Per ``digest``: the ``keeper`` (its ``doc_id`` and ``locator``) and the ``size``."""
         entries = self.spark.read.format("statestore").load(f"{self.folder}/progress")
         return entries.select("key.*", "value.*").toDF("digest", "keeper", "size")
 

@@ -101,14 +101,16 @@ def each_number(first: Column | int, last: Column, step: int = 1) -> Column:
     Generated code would hold all copies of a row at once. The higher-order function keeps this
     generator out of it, which matters when a row carries text.
     """
-    return F.explode(F.transform(F.sequence(F.lit(first), last, F.lit(step)), lambda number: number))
+    numbers = F.sequence(F.lit(first), last, F.lit(step))
+    return F.explode(F.transform(numbers, lambda number: number))
 
 
 def repeat_rows(rows: DataFrame, count: str, number: str) -> DataFrame:
     """Each row ``count`` times, numbered from 0 in ``number``, in bounded memory."""
     first, last = F.col(number), F.col(count).cast("long") - 1
     stepped = rows.where(last >= 0).withColumn(number, each_number(0, last, _COPIES_PER_STEP))
-    return stepped.withColumn(number, each_number(first, F.least(first + _COPIES_PER_STEP - 1, last)))
+    last_of_step = F.least(first + _COPIES_PER_STEP - 1, last)
+    return stepped.withColumn(number, each_number(first, last_of_step))
 
 
 def uniform(*values: Column | str) -> Column:

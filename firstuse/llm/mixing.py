@@ -23,7 +23,7 @@ def source_rates(
     temperature: float = TEMPERATURE,
     epochs: float = 1.0,
 ) -> DataFrame:
-    """Per ``source``: its ``volume``, its ``target_share`` of the mixture and its repetition ``rate``.
+    """Per ``source``: its ``volume``, its ``target_share`` and its repetition ``rate``.
 
     A document's volume is its UTF-8 bytes plus one for its end. The mixture is ``epochs`` times the
     corpus's volume. ``weights`` are scaled to sum to 1 over the sources that occur, and a source

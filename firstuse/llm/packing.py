@@ -46,10 +46,10 @@ def best_fit(pieces: Iterable[tuple], rules: PackingRules) -> Iterator[tuple[int
     one of its clusters. The search starts at the tightest bin that is large enough and moves on to
     its successors until one is compatible.
     """
-    open_bins, source_bits, cluster_bits, opened = [], {}, {}, 0
+    open_bins, source_bits, cluster_bits, opened = [], {}, {None: 0}, 0
     for tokens, source, cluster in pieces:
         source_bit = source_bits.setdefault(source, 1 << len(source_bits))
-        cluster_bit = 0 if cluster is None else cluster_bits.setdefault(cluster, 1 << len(cluster_bits))
+        cluster_bit = cluster_bits.setdefault(cluster, 1 << len(cluster_bits))
         barred_sources = source_bit if rules.distinct_sources else 0
         for place in range(bisect_left(open_bins, (tokens,)), len(open_bins)):
             room, number, sources, clusters = open_bins[place]

@@ -65,7 +65,7 @@ def is_navigation(line: Column) -> Column:
 
 
 def is_boilerplate(line: Column) -> Column:
-    """A line of at most 200 characters with a stock phrase; a longer one is prose that quotes it."""
+    """A line of at most 200 characters with a stock phrase; a longer one counts as prose."""
     return (F.length(line) <= 200) & F.lower(line).rlike("|".join(BOILERPLATE_PHRASES))
 
 
@@ -95,7 +95,7 @@ def _word_statistics(text: bytes) -> tuple[int, int, int]:
 
 
 def _judge_lines(lines: Column, rules: Mapping[str, LineRule]) -> Column:
-    """Each line with its length and the first rule that it fails; a blank line counts for nothing."""
+    """Each line with its length and the first rule that it fails; a blank one has neither."""
 
     def judge(line: Column) -> Column:
         failures = [F.when(rule(line), name) for name, rule in rules.items()]
@@ -145,9 +145,10 @@ def clean_documents(
     """
     text = F.coalesce("text", F.lit(""))
     returns = "n_words long, word_chars long, n_repeat_words long"
+    judged = _judge_lines(F.split(text, "\n"), rules)
     findings = F.struct(
         over_texts("word_statistics", _word_statistics, returns, text).alias("words"),
-        let(_judge_lines(F.split(text, "\n"), rules), lambda own: _summarise(own, rules)).alias("lines"),
+        let(judged, lambda own: _summarise(own, rules)).alias("lines"),
     )
 
     def columns(found: Column) -> dict[str, Column]:

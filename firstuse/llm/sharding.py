@@ -26,7 +26,7 @@ VIRTUAL_NODES = 256
 
 
 class Allotment(NamedTuple):
-    """The ranks after ``start`` up to ``end`` fill a shard from ``slot`` on, ``hops`` nodes away."""
+    """Ranks after ``start`` up to ``end`` fill a shard from ``slot`` on, ``hops`` nodes away."""
 
     start: int
     end: int
@@ -66,7 +66,8 @@ def allot(arcs: Sequence[int], owners: Sequence[int], room: Sequence[int]) -> li
                 allotments.append(Allotment(start, start + taken, shard, loads[shard], hops))
                 loads[shard] += taken
                 waiting[arc] += taken
-        waiting, hops = {arc: start for arc, start in waiting.items() if start < ends[arc]}, hops + 1
+        waiting = {arc: start for arc, start in waiting.items() if start < ends[arc]}
+        hops += 1
     return sorted(allotments)
 
 

@@ -81,7 +81,8 @@ def drop_near_duplicates(
     keepers = firsts.groupBy("doc_id").agg(F.min("version").alias("version"))
     rows = docs.select("doc_id", F.hash("text").alias("version"), F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy(*TEXT_KEY).orderBy("version"))
-    kept = rows.withColumn("copy", copy).where("copy = 1").join(keepers, list(TEXT_KEY), "left_semi")
+    unrepeated = rows.withColumn("copy", copy).where("copy = 1")
+    kept = unrepeated.join(keepers, list(TEXT_KEY), "left_semi")
     return kept.select("row.*").union(docs.where("doc_id IS NULL"))
 
 

@@ -26,7 +26,7 @@ def build_automaton(passages: Iterable[tuple[int, bytes]]) -> dict[str, np.ndarr
         return len(moves) - 1
 
     def follow(state: int, word: int) -> int:
-        """The state whose longest phrase is that of ``state`` plus ``word``; split off if needed."""
+        """The state whose longest phrase is that of ``state`` plus ``word``, split if needed."""
         target = moves[state][word]
         if length[target] == length[state] + 1:
             return target

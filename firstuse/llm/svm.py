@@ -39,7 +39,7 @@ def fit_svm(vectors: Sequence[Vector], signs: Sequence[int], width: int) -> np.n
 def fit_duels(
     vectors: Sequence[Vector], labels: Sequence, classes: Sequence, width: int
 ) -> np.ndarray:
-    """One machine for each pair of classes, as the columns of a matrix; other labels are ignored."""
+    """One machine for each pair of classes, as matrix columns; other labels are ignored."""
     pairs = list(combinations(classes, 2))
     machines = np.zeros((width, len(pairs)), np.float32)
     for column, pair in enumerate(pairs):

@@ -79,7 +79,7 @@ def test_a_tied_duel_goes_to_the_first_class():
 
 def test_languages_of_odd_rows(spark, language_model):
     late = f"{prose('start', 2_000, ALPHABETS['de'])} {prose('rest', 200_000, ALPHABETS['pt'])}"
-    rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (4, late), (None, "жеб вгд бед"), (None, "жеб вгд бед")]
+    rows = [(1, None), (2, ""), (3, "12 + 3 😀"), (4, late), *[(None, "жеб вгд бед")] * 2]
     docs = with_clashing_columns(documents(spark, rows), "score")
     identified = identify_languages(docs, language_model).collect()
     assert [row.lang_pred for row in identified] == ["und", "und", "und", "pt", "xx", "xx"]
@@ -117,7 +117,8 @@ def test_wide_filters_learn_word_order_anywhere_in_a_text(monkeypatch):
     scores = [text_cnn.predict(network, text(n)) for n in range(400, 500)]
     assert np.mean([(score > 0.5) == n % 2 for n, score in enumerate(scores)]) > 0.95
     monkeypatch.setattr(text_cnn, "_WINDOWS_PER_STEP", 11)
-    assert [text_cnn.predict(network, text(n)) for n in range(400, 500)] == pytest.approx(scores, abs=1e-5)
+    in_steps = [text_cnn.predict(network, text(n)) for n in range(400, 500)]
+    assert in_steps == pytest.approx(scores, abs=1e-5)
 
 
 def test_each_language_gets_its_best_threshold(spark):
@@ -126,7 +127,8 @@ def test_each_language_gets_its_best_threshold(spark):
         (n, lang, shifts[lang] + 0.2 * (n % 2) + 0.3 * draw.random())
         for n, lang in enumerate(list(shifts) * 100)
     ]
-    scored = spark.createDataFrame([*rows, (301, "fr", 0.3)], "doc_id long, lang string, score double")
+    rows.append((301, "fr", 0.3))
+    scored = spark.createDataFrame(rows, "doc_id long, lang string, score double")
     thresholds = calibrate_thresholds(scored, scored.selectExpr("doc_id", "doc_id % 2 AS toxic"))
 
     def f1(lang: str | None, threshold: float) -> float:
@@ -144,7 +146,8 @@ def test_toxicity_of_odd_rows(spark):
     # "Grumblat" is a made-up insult.
     rows = [(n, f"{prose(n, 30)} {'grumblat' * (n % 4 == 0)}", "en") for n in range(300)]
     long = " ".join([prose("long", 50)] * 4_000)
-    odd = [(300, None), (301, ""), (302, long), (303, f"{long} GRUMBLAT!"), *[(None, "grumblat")] * 2]
+    odd = [(300, None), (301, ""), (302, long), (303, f"{long} GRUMBLAT!")]
+    odd += [(None, "grumblat")] * 2
     labels = [*((n, int(n % 4 == 0)) for n in range(300)), (0, 1), (300, 1), (301, None), (999, 1)]
     docs = with_clashing_columns(documents(spark, rows + odd), "score", "threshold")
     result = detect_toxicity(docs, spark.createDataFrame(labels, LABELS)).collect()

@@ -30,15 +30,16 @@ def test_colliding_digests_are_told_apart_by_their_bytes(spark, tmp_path, withou
     rows = [(n, "a third of all rows" if n % 3 == 0 else prose(n % 40, 2)) for n in range(150)]
     docs, corpus = documents(spark, rows), str(tmp_path / "corpus")
     docs.write.parquet(corpus)
-    decisions = ExactDeduplicator(spark, corpus, str(tmp_path / "state"), digest=F.length).decisions()
+    colliding = ExactDeduplicator(spark, corpus, str(tmp_path / "state"), digest=F.length)
     expected = [row[:4] for row in run_sql(queries_sql.EXACT_DEDUP, docs)]
-    assert_same_rows([row[:4] for row in decisions.collect()], expected)
+    assert_same_rows([row[:4] for row in colliding.decisions().collect()], expected)
 
 
 def test_odd_rows_have_defined_results(spark):
     long = prose("long", 300_000)
     rows = [(1, None), (2, ""), (3, "ÉA"), (4, "éa"), (5, "Éa"), (6, long), (7, long.upper())]
-    rows += [(8, f"{long}."), (9, "twice"), (9, "twice"), (None, "twice"), (None, "alone"), (10, " ")]
+    rows += [(8, f"{long}."), (9, "twice"), (9, "twice"), (10, " ")]
+    rows += [(None, "twice"), (None, "alone")]
     docs = with_clashing_columns(documents(spark, rows), "digest", "locator")
     kept = drop_exact_duplicates(docs).collect()
     assert sorted(row.doc_id or 0 for row in kept) == [0, 2, 4, 5, 7, 8, 9, 10]

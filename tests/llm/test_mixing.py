@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import count
+from itertools import count, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ def lopsided(spark):
 
 def test_inversion_equals_summing_the_masses(spark):
     rates, probabilities = (0.0, 0.01, 1.0, 7.5, 2_000.0), (1e-9, 0.2, 0.5, 0.995, 1 - 1e-7)
-    cases = spark.createDataFrame([(r, p) for r in rates for p in probabilities], "r double, p double")
-    for rate, probability, drawn in cases.withColumn("k", poisson_quantile(cases.r, cases.p)).collect():
+    cases = spark.createDataFrame(product(rates, probabilities), "r double, p double")
+    inverted = cases.withColumn("k", poisson_quantile(cases.r, cases.p))
+    for rate, probability, drawn in inverted.collect():
         assert drawn == quantile(rate, probability)
 
 

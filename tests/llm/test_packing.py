@@ -12,7 +12,8 @@ from firstuse.llm.packing import PackingRules, best_fit, pack_documents, packed_
 from firstuse.llm.tokens import Tokenizer
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
-PIECES = st.tuples(st.integers(1, 10), st.sampled_from(["a", "b", None]), st.none() | st.integers(0, 5))
+SOURCES = st.sampled_from(["a", "b", None])
+PIECES = st.tuples(st.integers(1, 10), SOURCES, st.none() | st.integers(0, 5))
 RULES = st.builds(PackingRules, st.just(10), st.booleans(), st.none() | st.integers(1, 2))
 
 

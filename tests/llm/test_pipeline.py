@@ -33,7 +33,8 @@ def test_stages_work_on_what_the_one_before_kept(spark, data_dir, corpus):
     texts = {row.doc_id: row.text for row in unlined if row.doc_id is not None}
     lines = [line for text in texts.values() for line in text.split("\n") if line.strip()]
     assert len(lines) == len(set(lines)) and all(row.n_chars == len(row.text) for row in unlined)
-    assert (ids[1][5_000], ids[2][5_000], ids[2][-2], ids[2][5_004], ids[2][None]) == (1, 0, 1, 1, 1)
+    assert [ids[1][one] for one in (-2, 5_000, 5_004, None)] == [1, 1, 2, 1]
+    assert [ids[2][one] for one in (-2, 5_000, 5_004, None)] == [1, 0, 1, 1]
     assert set(mixed) <= set(distinct) <= set(unlined) and max(ids[3].values()) > 1
     assert Counter(row.doc_id for row in packed if row.token_start == 0) == ids[3]
     assert_passed_through(mixed)

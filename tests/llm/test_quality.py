@@ -34,7 +34,7 @@ def test_query_counts_exactly_and_agrees_with_the_quality_labels(spark, data_dir
 def test_each_rule_removes_its_lines(spark):
     body = f"{prose('body', 80)}."
     mention = f"{prose('mention', 40)} and so the privacy policy changed. It did"
-    junk = ["Home | News | Contact", "Read more", "© 2020 Example.", "a heading", "BUY!! NOW!! $$$."]
+    junk = ["Home | News | Shop", "Read more", "© 2020 Example.", "a heading", "BUY!! NOW!! $$$."]
     text = "\n".join([*junk[:2], body, "", *junk[2:], mention, '"Why?"'])
     row = clean_documents(documents(spark, [(1, text)])).first()
     assert row.text == f'{body}\n\n{mention}\n"Why?"'
@@ -48,7 +48,8 @@ def test_a_document_goes_only_when_it_loses_more_than_the_limit(spark):
     docs = documents(spark, [(1, f"{good}\n{bad[:100]}"), (2, f"{good}\n{bad[:101]}")])
     verdicts = clean_documents(docs).select("doc_id", "base_failed", "kept").collect()
     assert sorted(verdicts) == [(1, False, True), (2, False, False)]
-    assert all(row.kept for row in clean_documents(docs, {"none": lambda line: line == "x"}).collect())
+    own_rules = {"marker": lambda line: line == "x"}
+    assert all(row.kept for row in clean_documents(docs, own_rules).collect())
 
 
 def test_odd_rows_have_defined_results(spark):

@@ -45,7 +45,8 @@ def test_assignment_equals_walking_the_ring_key_by_key(spark, slack):
 
 def test_one_more_shard_moves_few_rows(spark):
     rows = spark.range(20_000).toDF("doc_id")
-    before, after = (dict(assign_shards(rows, n).select("doc_id", "shard").collect()) for n in (24, 25))
+    before = dict(assign_shards(rows, 24).select("doc_id", "shard").collect())
+    after = dict(assign_shards(rows, 25).select("doc_id", "shard").collect())
     assert 1 / 25 <= sum(before[key] != after[key] for key in before) / len(before) < 0.1
 
 
@@ -76,4 +77,5 @@ def test_fewer_rows_than_shards(spark, count):
 def test_written_shards_hold_the_assigned_rows(spark, corpus, tmp_path):
     assigned, folder = assign_shards(corpus, 4), str(tmp_path / "shards")
     write_shards(assigned, folder)
-    assert set(spark.read.parquet(folder).select(*assigned.columns).collect()) == set(assigned.collect())
+    written = spark.read.parquet(folder).select(*assigned.columns)
+    assert set(written.collect()) == set(assigned.collect())

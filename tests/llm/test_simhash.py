@@ -39,7 +39,8 @@ def clouds(count: int) -> list[int]:
     """Signed fingerprints a few bits around three centres."""
     draw = random.Random(1)
     centres = [0, 2**64 - 1, draw.getrandbits(64)]
-    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 6))) for _ in range(count)]
+    bits = [1 << bit for bit in range(64)]
+    flips = [sum(draw.sample(bits, draw.randint(0, 6))) for _ in range(count)]
     return [(draw.choice(centres) ^ flip) - 2**63 for flip in flips]
 
 

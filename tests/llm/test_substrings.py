@@ -78,7 +78,10 @@ def test_odd_rows_have_defined_results(spark):
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]), "n_removed")
     result = remove_repeated_passages(docs).collect()
-    expected = [(one, text if left is None else left, len((text or "").split())) for one, text, left in cases]
+    expected = [
+        (doc_id, text if left is None else left, len((text or "").split()))
+        for doc_id, text, left in cases
+    ]
     assert_same_rows([(row.doc_id, row.text, row.n_words) for row in result], expected)
     assert all(row.n_removed == row.n_words - len((row.text or "").split()) for row in result)
     assert next(row.removed_spans for row in result if row.doc_id == 2) == [(1, 51)]
