@@ -2,11 +2,12 @@
 
 A document is cut only if it is longer than a sequence. The pieces are dealt by hash into pools of
 bounded size, which spreads a dominant source or a large group of copies evenly, and each pool is
-packed on its own, longest piece first.
+packed on its own, the pieces that are hardest to place first.
 """
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -66,6 +67,19 @@ def best_fit(pieces: Iterable[tuple], rules: PackingRules) -> Iterator[tuple[int
             insort(open_bins, (room - tokens, number, sources | source_bit, clusters | cluster_bit))
 
 
+def _hardest_first(pool: pa.Table, rules: PackingRules) -> pa.Table:
+    """The pieces by falling length, after those of any source that needs a quarter of the bins.
+
+    Left to the end, such a source's short pieces would find every bin full or barred.
+    """
+    sources, tokens = pool["source"].to_pylist(), sum(pool["n_tokens"].to_pylist())
+    pieces, least_bins = Counter(sources), tokens / rules.capacity
+    dominant = [rules.distinct_sources and 4 * pieces[source] >= least_bins for source in sources]
+    order = [(name, "descending") for name in ("dominant", "n_tokens")]
+    order += [(name, "ascending") for name in _PIECE_KEY]
+    return pool.append_column("dominant", [dominant]).sort_by(order).drop_columns("dominant")
+
+
 def pack_documents(
     docs: DataFrame,
     n_tokens: Column,
@@ -106,10 +120,9 @@ def pack_documents(
         .withColumns({"token_start": start, "n_tokens": size})
         .select(*_PIECE_KEY, "n_tokens")
     )
-    order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE_KEY)]
 
     def pack_pool(pool: pa.Table) -> pa.Table:
-        pool, first_id = pool.sort_by(order), pool["pool"][0].as_py()
+        pool, first_id = _hardest_first(pool, rules), pool["pool"][0].as_py()
         items = zip(*(pool[name].to_pylist() for name in ("n_tokens", "source", "cluster")))
         numbers, offsets = zip(*best_fit(items, rules))
         bin_ids = pa.array([first_id + number * pools for number in numbers], pa.int64())

@@ -69,6 +69,14 @@ def test_pools_spread_hot_groups_whatever_the_partitioning(spark):
     assert_valid_bins(first, rules)
 
 
+def test_a_source_with_a_third_of_the_rows_wastes_little_room(spark):
+    rows = [(n, str(n), "en", "hot" if n % 3 == 0 else f"s{n % 20}") for n in range(3_000)]
+    length = F.pmod(F.hash("doc_id"), F.lit(1_500)) + 1
+    placements = pack_documents(documents(spark, rows), length).collect()
+    bins = assert_valid_bins(placements, PackingRules())
+    assert sum(row.n_tokens for row in placements) / (bins * 2_048) > 0.98
+
+
 def test_odd_rows_come_back_from_their_sequences(spark):
     rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (3, "<|endoftext|>")]
     rows += [(4, prose("long", 30_000), "en", "books"), (5, " " * 1_500_000, "en", "web")]
