@@ -35,6 +35,7 @@ CROWDED = 32
 _HOME_WORDS = 4_096
 _SHARDS_PER_BLOCK = 4
 _PASSAGE_KEY = [*TEXT_KEY, "offset"]
+_MATCH = "doc_id long, version int, start long, end long"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -96,7 +97,8 @@ def _route(texts: DataFrame, min_words: int, crowded: int | None) -> DataFrame:
     if crowded is None:
         home, is_reference = F.col("home"), F.expr("doc_id = first_id")
     else:
-        home, is_reference = F.expr(f"if(size <= {crowded}, home, NULL)"), F.expr("doc_id < last_id")
+        home = F.when(F.col("size") <= crowded, F.col("home"))
+        is_reference = F.expr("doc_id < last_id")
     stretch = F.struct(
         home.alias("home"),
         "start",
@@ -114,24 +116,32 @@ def _route(texts: DataFrame, min_words: int, crowded: int | None) -> DataFrame:
 
 
 def _match(passages: DataFrame, min_words: int, shard_words: int) -> DataFrame:
-    """The maximal repeated spans, from streaming each passage through its shard's automaton."""
-    volume = F.sum("n_words"), F.sum(F.octet_length("text") + 1)
-    words, text_bytes = (size or 0 for size in passages.where("is_reference").agg(*volume).first())
+    """The maximal repeated spans, from streaming each passage through its shard's automaton.
 
-    # A home that much of the corpus repeats has its probes spread over several blocks.
+    A busy home, which much of the corpus repeats, has its probes spread over several blocks. Such
+    homes are few and get shards of their own, so their automata still fit a broadcast when those of
+    the whole corpus no longer do.
+    """
     needed = F.ceil(F.sum("n_words") / (_SHARDS_PER_BLOCK * shard_words)).alias("blocks")
     busy = passages.where("is_probe").groupBy("home").agg(needed).where("blocks > 1")
     placed = join_lookup(passages, stored(busy, "busy-homes"), ["home"]).fillna({"blocks": 1})
-    shard = F.pmod("home", F.lit(max(1, math.ceil(words / shard_words)))).alias("shard")
-    block = F.pmod(F.xxhash64(*_PASSAGE_KEY), F.col("blocks")).alias("block")
-    return search_shards(
-        placed.where("is_reference").select(shard, "blocks", "doc_id", "text"),
-        placed.where("is_probe").select(shard, block, *_PASSAGE_KEY, "text"),
-        _build,
-        partial(_search, min_words=min_words),
-        "doc_id long, version int, start long, end long",
-        words * MAX_BYTES_PER_WORD + text_bytes,
-    )
+    is_busy, block = F.col("blocks") > 1, F.pmod(F.xxhash64(*_PASSAGE_KEY), F.col("blocks"))
+    volume = F.sum("n_words"), F.sum(F.octet_length("text") + 1)
+
+    spans = passages.selectExpr(*TEXT_KEY, "0L AS start", "0L AS end").limit(0)
+    for kind, words, size in placed.where("is_reference").groupBy(is_busy).agg(*volume).collect():
+        shard = F.pmod("home", F.lit(math.ceil(words / shard_words)))
+        own = placed.where(is_busy == kind).withColumns({"shard": shard, "block": block})
+        found = search_shards(
+            own.where("is_reference").select("shard", "blocks", "doc_id", "text"),
+            own.where("is_probe").select("shard", "block", *_PASSAGE_KEY, "text"),
+            _build,
+            partial(_search, min_words=min_words),
+            _MATCH,
+            words * MAX_BYTES_PER_WORD + size,
+        )
+        spans = spans.union(found)
+    return spans
 
 
 def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
