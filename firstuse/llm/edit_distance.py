@@ -14,6 +14,8 @@ MAX_LIMIT = 30
 
 _CHARACTER_BYTES = 4
 _CHARACTERS_PER_CHECK = 8
+# How far fields of varying width may have moved the fixed words of a template.
+_DRIFT_BYTES = 6 * _CHARACTER_BYTES
 
 
 def bounded_edit_distance(left: Column, right: Column, limit: int) -> Column:
@@ -48,6 +50,20 @@ def may_be_within(left_parity: Column, right_parity: Column, limit: int) -> Colu
     return F.bit_count(left_parity.bitwiseXOR(right_parity)) <= 4 * limit
 
 
+def differing_positions(text: Column, template: Column) -> Column:
+    """The positions from 0 that end a pair of characters which the template lacks near there."""
+
+    def compare(both: Column) -> Column:
+        def is_new(position: Column) -> Column:
+            start, width = (position - 1) * _CHARACTER_BYTES + 1, F.lit(2 * _CHARACTER_BYTES)
+            near = F.greatest(start - _DRIFT_BYTES, F.lit(1)), width + 2 * _DRIFT_BYTES
+            return ~F.contains(F.substr(both[1], *near), F.substr(both[0], start, width))
+
+        return F.filter(F.sequence(F.lit(1), F.length(text)), is_new)
+
+    return let(F.array(_fixed_width(text), _fixed_width(template)), compare)
+
+
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 

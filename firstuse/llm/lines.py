@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from firstuse.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from firstuse.llm.frames import TEXT_KEY, apply_notes, each_number, keyed_texts, let, stored
+from firstuse.llm.line_templates import resegment
 from firstuse.llm.skew import spread_join
 from firstuse.llm.texts import WORD
 from firstuse.operators.dedup import first_per_key
@@ -29,6 +30,8 @@ CROWDED = 32
 TILE_LINES = 512
 
 _GROUPS_PER_TILE = 16
+# A bucket whose unmatched lines fill more tiles than this gets segments of its own first.
+_MAX_OPEN_TILES = 4
 # Segment lengths keep this many leading bits, so that lines of similar length share an index.
 _LENGTH_BITS = 4
 
@@ -201,7 +204,8 @@ def _near_copies(suspects: DataFrame, max_edits: int, tile_lines: int) -> DataFr
 
     A bucket larger than a tile is first dealt into small groups, each of which also gets the
     bucket's earliest line. That settles nearly all of a large family of near copies in linear time.
-    Only the lines that found no match there go on to meet the whole bucket.
+    Only the lines that found no match there go on to meet the whole bucket. Where those are many,
+    as with one template around random numbers, :func:`resegment` divides the bucket first.
     """
     sizes = suspects.groupBy("bucket").agg(F.count("*").alias("size"))
     large = stored(sizes.where(F.col("size") > tile_lines), "large-buckets")
@@ -218,7 +222,8 @@ def _near_copies(suspects: DataFrame, max_edits: int, tile_lines: int) -> DataFr
 
     marked = members.join(settled.withColumn("is_open", F.lit(False)), "place", "left")
     remaining = stored(marked.drop("size").fillna({"is_open": True}), "open-suspects")
-    return settled.union(_matched_in_tiles(remaining, max_edits, tile_lines))
+    divided = resegment(remaining, max_edits, _MAX_OPEN_TILES * tile_lines)
+    return settled.union(_matched_in_tiles(divided, max_edits, tile_lines))
 
 
 def _matched_in_tiles(members: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:

@@ -85,6 +85,41 @@ def test_a_large_family_of_near_copies_is_settled_before_the_tiles(spark, monkey
     assert [row.text for row in result] == [row.line for row in still_open] == [base]
 
 
+def comparisons(members) -> int:
+    per_bucket = F.count_if("is_open") * F.count_if("is_segment")
+    return members.groupBy("bucket").agg(per_bucket.alias("n")).agg(F.sum("n")).first()[0]
+
+
+def test_templates_are_cut_where_they_vary_and_lose_no_match(spark, monkeypatch):
+    draw, work, resegment = random.Random(0), [], lines.resegment
+
+    def watched(members, *settings):
+        divided = resegment(members, *settings)
+        work.extend(map(comparisons, (members, divided)))
+        return divided
+
+    monkeypatch.setattr(lines, "resegment", watched)
+    # Made-up order and log lines: one field of fixed width, and two whose widths vary.
+    templates = (
+        "Thank you for shopping with us, your order number is {2:012d}.",
+        "The nightly export reports that job {0} has written {1} rows",
+    )
+    texts = [
+        template.format(*(draw.randrange(10**digits) for digits in (6, 7, 12)))
+        for template in templates
+        for _ in range(400)
+    ]
+    texts += [edited(text, draw.randint(1, 3), draw) for text in texts[::8]]
+    texts += [text[:-25] + edited(text[-25:], draw.randint(1, 3), draw) for text in texts[::3]]
+    rows = list(enumerate(draw.sample(texts, len(texts))))
+    result = remove_repeated_lines(documents(spark, rows), crowded=len(rows), tile_lines=32)
+    expected = deduplicated(rows, MAX_EDITS, MIN_NEAR_LENGTH)
+    assert {row.doc_id: row.text for row in result.collect()} == expected
+    assert sum(text == "" for text in expected.values()) > 200
+    before, after = work
+    assert 20 * after < before
+
+
 def test_query_matches_brute_force(spark, tiny_dir):
     rows = spark.read.parquet(f"{tiny_dir}/documents.parquet").select("doc_id", "text").collect()
     result = queries.line_dedup(spark, tiny_dir).collect()
