@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from firstuse.functions.literals import mapped
 from firstuse.llm.frames import carried, once, repeat_rows, restore, stored, uniform
 from firstuse.operators.joins import join_lookup
+from firstuse.operators.ordering import rank_rows
+from firstuse.sources.scratch import materialise
 
 TEMPERATURE = 2.0
 
@@ -68,6 +70,26 @@ def poisson_quantile(rate: Column, probability: Column) -> Column:
     return F.aggregate(counts, state(-rate, F.lit(0.0), F.lit(0).cast("long")), step)["count"]
 
 
+def _with_identity(rows: DataFrame, seed: int) -> DataFrame:
+    """Replace ``doc_id`` and ``text`` by an ``identity`` hash that even equal rows do not share.
+
+    Repeats are numbered, or they would all draw the same count and sort into one task. Only rows
+    whose id occurs more than once are shuffled for that, and a large group is numbered in ranges.
+    """
+    hashes = {"key": F.xxhash64("doc_id"), "identity": F.xxhash64(F.lit(seed), "doc_id", "text")}
+    hashed = rows.withColumns(hashes).drop("doc_id", "text")
+    sizes = hashed.groupBy("key").agg(F.count("*").alias("size"))
+    repeated = stored(sizes.where("size > 1"), "repeated-ids")
+    if repeated.isEmpty():
+        return hashed
+    marked = join_lookup(hashed, repeated, ["key"])
+    repeats = marked.where("size > 1").withColumn("serial", F.monotonically_increasing_id())
+    numbered = rank_rows(materialise(repeats), ["serial"], by=["identity"]).withColumn(
+        "identity", F.expr("if(row_pos = 1, identity, xxhash64(identity, row_pos))")
+    )
+    return marked.where("size IS NULL").drop("size").unionByName(numbered.select(*hashed.columns))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -81,14 +103,15 @@ def mix_sources(
     result is its target. Adds ``n_copies``, ``copy`` (from 0) and ``shuffle_key``, by which the
     result is sorted. A document that draws 0 is absent.
 
-    The draw is a hash of the seed, ``doc_id`` and text, so a retried task repeats it, and rows that
-    are equal in both draw alike. Nulls in either are hashed like any value. No rows give no rows.
+    The draw is a hash of the seed, ``doc_id`` and text, so a retried task repeats it. Rows that are
+    equal in both each draw on their own, in the order in which they were read. Nulls in either are
+    hashed like any value. No rows give no rows.
     """
     # A struct compares equal when its field is null, so the null source finds its rate too.
     source = F.struct("source").alias("source")
     rates = source_rates(docs, weights, temperature, epochs).select(source, "rate")
-    identity = F.xxhash64(F.lit(seed), "doc_id", "text").alias("identity")
-    rated = join_lookup(docs.select(source, identity, *carried(docs)), rates, ["source"])
+    rows = _with_identity(docs.select(source, "doc_id", "text", *carried(docs)), seed)
+    rated = join_lookup(rows, rates, ["source"])
     count = poisson_quantile(F.col("rate"), uniform("identity"))
     return restore(
         repeat_rows(rated.withColumn("n_copies", once(count)), "n_copies", "copy"),

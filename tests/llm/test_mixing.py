@@ -52,6 +52,16 @@ def test_the_order_is_shuffled_and_depends_only_on_the_seed(lopsided):
     assert sum(a < b for a, b in zip(order, order[1:])) == pytest.approx(len(order) / 2, rel=0.05)
 
 
+def test_a_row_that_is_a_third_of_the_corpus_keeps_its_share(spark, without_broadcasts):
+    rows = [(n, "x", "en", "web") for n in range(1, 6_000)] + [(0, "y", "en", "ads")] * 3_000
+    docs, weights = documents(spark, rows), {"web": 1, "ads": 1}
+    mixed = mix_sources(docs, weights).collect()
+    sizes = Counter(row.source for row in mixed)
+    assert sizes == pytest.approx({"web": 4_500, "ads": 4_500}, rel=0.05)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
+    assert mixed == mix_sources(docs.repartition(5, "doc_id"), weights).collect()
+
+
 def test_temperature_lifts_small_sources(lopsided):
     rates = {row.source: row for row in source_rates(lopsided).collect()}
     assert rates["web"].target_share == pytest.approx(math.sqrt(7) / (math.sqrt(7) + 3))
@@ -78,7 +88,9 @@ def test_odd_rows_are_mixed_like_any_others(spark):
     mixed = mix_sources(docs, epochs=20).collect()
     sizes = Counter(row.doc_id for row in mixed)
     assert set(sizes) == {1, 2, None, 3, 4}
-    assert all(sizes[row.doc_id] == row.n_copies * (2 if row.doc_id == 3 else 1) for row in mixed)
+    draws = [row for row in mixed if row["copy"] == 0]
+    assert Counter(row.doc_id for row in draws) == Counter(doc_id for doc_id, _ in rows)
+    assert sizes == Counter(row.doc_id for row in draws for _ in range(row.n_copies))
     assert_passed_through(mixed)
 
 
