@@ -3,7 +3,9 @@
 Structured Streaming folds each new file into keyed state in RocksDB. There is no watermark, so
 nothing ever expires. For each digest, the state holds the id of the row that stays, a locator of
 its content (file and row) and the number of copies; it holds no text. Where a digest has been hit
-more than once, the full bytes of every copy are compared with those at the locator.
+more than once, the full bytes of every copy are compared with those at the locator. Checked rows
+are recorded without their text, so a later call reads only the new files and those that hold a
+locator which they hit.
 
 Everything here is built from Spark's own functions.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firstuse.llm.frames import once, session_settings, stored
 from firstuse.llm.skew import spread_join
+from firstuse.sources.incremental import IncrementalTable
 from firstuse.sources.scratch import scratch_folder
 from firstuse.streaming.deliveries import start
 
@@ -30,6 +33,7 @@ STATE_SETTINGS = {
 }
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_CHECKED_SCHEMA = "file string, row bigint, doc_id bigint, digest string, collides boolean"
 
 
 def normalised(text: Column | str) -> Column:
@@ -88,12 +92,13 @@ class ExactDeduplicator:
         ``locator``. A null id is the smallest. Of rows with equal text and id, the last by file and
         position stays, so exactly one row of each group is kept. No rows give no rows.
         """
+        # Listed first, so that the state covers all of these files even if more are arriving.
+        files = self._files()
         self.ingest()
         with session_settings(self.spark, STATE_SETTINGS):
             state = stored(self.state(), "digests")
-        looked_up = spread_join(self._digested(self._files()), state, ["digest"])
-        text_of_hit = F.when(F.col("size") > 1, F.col("text"))
-        judged = _checked(stored(looked_up.withColumn("text", text_of_hit), "digest-hits"))
+        self._check_arrivals(files, state)
+        judged = self._without_collisions(spread_join(self._checked_rows(), state, ["digest"]))
         return judged.selectExpr(
             "doc_id",
             "keeper.doc_id AS keep_id",
@@ -113,9 +118,49 @@ class ExactDeduplicator:
         return self.spark.read.parquet(self.corpus)
 
     def _digested(self, files: DataFrame) -> DataFrame:
-        located = files.select("doc_id", "text", _locator(files))
-        rows = located.withColumn("text", once(normalised("text")))
-        return rows.withColumn("digest", once(self.digest(F.col("text"))))
+        digest = self.digest(F.col("text")).cast("string")
+        return _located(files).withColumn("digest", once(digest))
+
+    def _checked_table(self) -> IncrementalTable:
+        folder = f"{self.folder}/checked"
+        return IncrementalTable(self.spark, folder, _CHECKED_SCHEMA, ("file", "row"))
+
+    def _checked_rows(self) -> DataFrame:
+        locator = F.struct("file", "row").alias("locator")
+        return self._checked_table().read().select("doc_id", "digest", locator, "collides")
+
+    def _with_text(self, rows: DataFrame) -> DataFrame:
+        """Add the ``text`` at each row's ``locator``, opening only the files that they name."""
+        wanted = stored(rows, "locators")
+        texts = _located(self._files()).where(_in_files_of(wanted)).select("locator", "text")
+        return stored(wanted.join(texts, "locator"), "located-texts")
+
+    def _check_arrivals(self, files: DataFrame, state: DataFrame) -> None:
+        """Record the rows of unchecked files, and whether their digest stands for several texts."""
+        checked = self._checked_rows()
+        arrived = self._digested(files).where(~_in_files_of(checked))
+        text_of_hit = F.when(F.col("size") > 1, F.col("text"))
+        looked_up = spread_join(arrived, state, ["digest"]).withColumn("text", text_of_hit)
+        rows = stored(looked_up, "digest-hits")
+        if rows.isEmpty():
+            return
+        hits = rows.where("size > 1").drop("doc_id")
+        collisions = _collisions(hits.unionByName(self._with_text(_witnesses(hits, checked))))
+        marked = spread_join(rows.drop("size", "text"), collisions, ["digest"], "left")
+        entries = marked.selectExpr("locator.*", "doc_id", "digest", "size IS NOT NULL AS collides")
+        table = self._checked_table()
+        table.write(table.last_load() + 1, entries)
+
+    def _without_collisions(self, rows: DataFrame) -> DataFrame:
+        """Regroup the rows of each digest that stands for several texts by those texts."""
+        collided = stored(rows.where("collides").select("digest", "size").distinct(), "collided")
+        if collided.isEmpty():
+            return rows
+        sound = spread_join(rows, collided, ["digest"], "left_anti")
+        unsound = spread_join(rows, collided, ["digest"], "left_semi")
+        mixed = self._with_text(unsound.drop("keeper", "size"))
+        groups = stored(mixed.groupBy("digest", "text").agg(*_group_totals()), "true-groups")
+        return sound.unionByName(mixed.join(groups, ["digest", "text"]).drop("text"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -133,20 +178,40 @@ def _locator(files: DataFrame) -> Column:
     return F.struct(file.alias("file"), origin["row_index"].alias("row")).alias("locator")
 
 
+def _located(files: DataFrame) -> DataFrame:
+    rows = files.select("doc_id", "text", _locator(files))
+    return rows.withColumn("text", once(normalised("text")))
+
+
+def _in_files_of(rows: DataFrame) -> Column:
+    """Whether a ``locator`` lies in a file that the rows name; a scan skips all other files.
+
+    The names are collected. They are part of the corpus's listing, which every scan holds anyway.
+    """
+    names = [name for (name,) in rows.select("locator.file").distinct().collect()]
+    return F.col("locator.file").isin(names)
+
+
 def _group_totals() -> tuple[Column, Column]:
     return F.max(F.struct("doc_id", "locator")).alias("keeper"), F.count("*").alias("size")
 
 
-def _checked(rows: DataFrame) -> DataFrame:
-    """Compare each hit with the bytes at its keeper's locator, and regroup where they differ."""
-    hits, is_keeper = rows.where("size > 1"), F.expr("locator = keeper.locator")
+def _witnesses(hits: DataFrame, checked: DataFrame) -> DataFrame:
+    """The rows elsewhere that the hits must equal: each digest's keeper, now and before they came.
+
+    Checked copies have been compared with each other, so one of them stands for all.
+    """
+    groups = stored(hits.select("digest", "keeper", "size").distinct(), "hit-digests")
+    earlier = spread_join(checked, groups, ["digest"], "left_semi")
+    keepers = groups.union(earlier.groupBy("digest").agg(*_group_totals()))
+    elsewhere = keepers.select("digest", "keeper.locator").subtract(hits["digest", "locator"])
+    return elsewhere.join(groups, "digest")
+
+
+def _collisions(hits: DataFrame) -> DataFrame:
+    """Each ``digest``, with its ``size``, of which a hit differs from the bytes of its keeper."""
+    is_keeper = F.expr("locator = keeper.locator")
     located = hits.where(is_keeper).selectExpr("digest", "size", "text AS kept_text")
     copies = hits.where(~is_keeper).select("digest", "locator", "text")
     differing = spread_join(copies, located, ["digest"]).where("text != kept_text")
-    collisions = stored(differing.select("digest", "size").distinct(), "digest-collisions")
-    if collisions.isEmpty():
-        return rows
-    sound = spread_join(rows, collisions, ["digest"], "left_anti")
-    mixed = spread_join(rows, collisions, ["digest"], "left_semi").drop("keeper", "size")
-    groups = stored(mixed.groupBy("digest", "text").agg(*_group_totals()), "true-groups")
-    return sound.unionByName(mixed.join(groups, ["digest", "text"]))
+    return stored(differing.select("digest", "size").distinct(), "digest-collisions")

@@ -1,5 +1,6 @@
 """The stream's state finds exactly the groups that grouping whole texts finds."""
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from firstuse.llm import queries, queries_sql
@@ -49,3 +50,24 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert drop_exact_duplicates(documents(spark, [])).collect() == []
+
+
+def deliver(spark, corpus, name: str, rows: list[tuple]) -> None:
+    corpus.mkdir(exist_ok=True)
+    pq.write_table(documents(spark, rows).toArrow(), corpus / f"{name}.parquet")
+
+
+def test_a_later_call_opens_only_new_files_and_those_they_hit(spark, tmp_path):
+    corpus = tmp_path / "growing corpus"
+    deliver(spark, corpus, "a", [(1, "one"), (2, "ONE"), (3, "four"), (9, "seven")])
+    deliver(spark, corpus, "b", [(4, "never hit again"), (5, "never hit again")])
+    deduplicator = ExactDeduplicator(spark, str(corpus), str(tmp_path / "state"), digest=F.length)
+    assert deduplicator.decisions().where("kept").count() == 4
+
+    # Damage that is made up for the test: any further read of this file would fail.
+    (corpus / "b.parquet").write_bytes(b"not parquet")
+    deliver(spark, corpus, "c", [(6, "two"), (7, "Four"), (8, "eight")])
+    expected = {1: 2, 2: 2, 3: 7, 4: 5, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9}
+    for _ in ("with a new file", "with none"):
+        decided = deduplicator.decisions().select("doc_id", "keep_id").collect()
+        assert sorted(decided) == list(expected.items())
