@@ -16,18 +16,29 @@ _CHARACTER_BYTES = 4
 _CHARACTERS_PER_CHECK = 8
 # How far fields of varying width may have moved the fixed words of a template.
 _DRIFT_BYTES = 6 * _CHARACTER_BYTES
+# Only longer strings are worth the search for their common ends.
+_TRIM_BYTES = 256
 
 
 def bounded_edit_distance(left: Column, right: Column, limit: int) -> Column:
     """The Levenshtein distance of two non-null strings in code points, or ``limit + 1`` if more."""
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"the edit limit must lie between 0 and {MAX_LIMIT}")
-    pair = F.array(left, right)
-    for _ in ("suffix", "prefix"):
-        pair = let(F.transform(pair, lambda text: F.reverse(text)), _without_common_prefix)
+    pair = _cores(left, right)
     return let(let(pair, lambda cores: _encoded(cores, limit)), lambda both: _sweep(both, limit))
 
 
+def is_within(left: Column, right: Column, limit: Column) -> Column:
+    """Whether two strings are at most ``limit`` edits apart, for bands too wide for one long."""
+
+    def compare(one: Column, other: Column) -> Column:
+        return F.call_function("levenshtein", one, other, limit) >= 0
+
+    left, right = F.make_valid_utf8(left), F.make_valid_utf8(right)
+    trimmed = let(_cores(left, right), lambda cores: compare(cores[0], cores[1]))
+    return F.when(F.octet_length(left) > _TRIM_BYTES, trimmed).otherwise(compare(left, right))
+
+
 def bigram_parity(text: Column) -> Column:
     """A long whose bits tell which groups of character pairs the text holds an odd number of.
 
@@ -42,7 +53,7 @@ def bigram_parity(text: Column) -> Column:
         starts = F.sequence(F.lit(0), F.length(encoded), F.lit(_CHARACTER_BYTES))
         return F.aggregate(starts, F.lit(0).cast("long"), flip)
 
-    return let(_fixed_width(text), sketch)
+    return let(fixed_width(text), sketch)
 
 
 def may_be_within(left_parity: Column, right_parity: Column, limit: int) -> Column:
@@ -61,15 +72,29 @@ def differing_positions(text: Column, template: Column) -> Column:
 
         return F.filter(F.sequence(F.lit(1), F.length(text)), is_new)
 
-    return let(F.array(_fixed_width(text), _fixed_width(template)), compare)
+    return let(F.array(fixed_width(text), fixed_width(template)), compare)
+
+
+def fixed_width(text: Column) -> Column:
+    """The text as bytes in which any character can be reached without reading those before it."""
+    return F.encode(F.make_valid_utf8(text), "UTF-32")
+
+
+def characters_at(encoded: Column, position: Column, count: int) -> Column:
+    """``count`` characters of a :func:`fixed_width` text, from a position that counts from 0."""
+    return F.substr(encoded, position * _CHARACTER_BYTES + 1, F.lit(count * _CHARACTER_BYTES))
 
 
 def _bit(place: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
-def _fixed_width(text: Column) -> Column:
-    return F.encode(F.make_valid_utf8(text), "UTF-32")
+def _cores(left: Column, right: Column) -> Column:
+    """Both strings without the start and the end that they share."""
+    pair = F.array(left, right)
+    for _ in ("suffix", "prefix"):
+        pair = let(F.transform(pair, lambda text: F.reverse(text)), _without_common_prefix)
+    return pair
 
 
 def _without_common_prefix(pair: Column) -> Column:
@@ -89,8 +114,8 @@ def _encoded(pair: Column, limit: int) -> Column:
     """Both strings with fixed-width characters; the first is padded to cover the band's top."""
     padding = F.lit(b"\xff" * _CHARACTER_BYTES * limit)
     return F.struct(
-        F.concat(padding, _fixed_width(pair[0])).alias("rows"),
-        _fixed_width(pair[1]).alias("columns"),
+        F.concat(padding, fixed_width(pair[0])).alias("rows"),
+        fixed_width(pair[1]).alias("columns"),
         F.length(pair[1]).alias("width"),
         (F.length(pair[0]) - F.length(pair[1])).alias("gap"),
     )

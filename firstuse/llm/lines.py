@@ -7,6 +7,8 @@ Segments are indexed by their length, every line probes the indexes of the lengt
 reach, and the lines that meet are verified by banded bit-parallel edit distance. The last step is
 a semi join that stops at a line's first match, so pairs are never written out.
 
+Longer lines are allowed more edits. Those still unmatched go on to :mod:`firstuse.llm.long_lines`.
+
 Everything here is built from Spark's own functions.
 """
 
@@ -18,11 +20,14 @@ from pyspark.sql import functions as F
 from firstuse.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from firstuse.llm.frames import TEXT_KEY, apply_notes, each_number, keyed_texts, let, stored
 from firstuse.llm.line_templates import resegment
+from firstuse.llm.long_lines import MAX_EDIT_PERCENT, long_near_copies
 from firstuse.llm.skew import spread_join
 from firstuse.llm.texts import WORD
 from firstuse.operators.dedup import first_per_key
 
 MAX_EDITS = 2
+# Near copies of a paragraph differ by whole words, so the limit grows with the length.
+EDIT_PERCENT = 5
 MIN_NEAR_LENGTH = 24
 # A bucket with more segments than this is divided further before its lines are compared.
 CROWDED = 32
@@ -42,12 +47,14 @@ def remove_repeated_lines(
     min_near_length: int = MIN_NEAR_LENGTH,
     crowded: int = CROWDED,
     tile_lines: int = TILE_LINES,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Remove each line that repeats an earlier one, by ``doc_id`` and then by place in the text.
 
     Lines end at ``\\n``. A line repeats another if they are equal, or if both have at least
-    ``min_near_length`` characters and ``max_edits`` insertions, deletions or substitutions turn
-    one into the other. Lines are judged on the input, not on what is left. ``text`` is rewritten;
+    ``min_near_length`` characters and few insertions, deletions or substitutions turn one into the
+    other: ``max_edits``, or ``edit_percent`` of the longer line's length, rounded down, if that is
+    more. Lines are judged on the input, not on what is left. ``text`` is rewritten;
     ``n_lines`` (before), ``n_removed_lines`` and ``removed_lines`` (positions from 0) are added.
     ``crowded`` and ``tile_lines`` only shape the work.
 
@@ -58,9 +65,15 @@ def remove_repeated_lines(
     """
     if not 0 <= max_edits < min_near_length:
         raise ValueError("max_edits must be at least 0 and less than min_near_length")
+    if not 0 <= edit_percent <= MAX_EDIT_PERCENT:
+        raise ValueError(f"edit_percent must lie between 0 and {MAX_EDIT_PERCENT}")
     lines = stored(_distinct_lines(docs), "distinct-lines")
-    suspects = _suspects(lines.where(F.col("length") >= min_near_length), max_edits)
+    comparable = lines.where(F.col("length") >= min_near_length)
+    suspects = _suspects(comparable, max_edits)
     near_copies = _near_copies(_divide(suspects, max_edits, crowded), max_edits, tile_lines)
+    if edit_percent:
+        settled = stored(near_copies, "close-copies")
+        near_copies = settled.union(long_near_copies(comparable, settled, max_edits, edit_percent))
 
     places = lines.selectExpr("place.*", "true AS is_first").union(
         near_copies.selectExpr("place.*", "false AS is_first")

@@ -1,6 +1,7 @@
 """Removed lines equal those from comparing every line with every earlier one."""
 
 import random
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,30 +23,79 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
 
 
 def within(left: str, right: str, edits: int) -> bool:
-    if abs(len(left) - len(right)) > edits:
+    """Follow each diagonal of the edit matrix as far as each number of edits carries it."""
+    gap, reached = len(right) - len(left), {0: -1}
+    for spent in range(edits + 1):
+        before, reached, spare = reached, {}, edits - spent
+        for diagonal in range(max(-spent, gap - spare), min(spent, gap + spare) + 1):
+            steps = (diagonal, 1), (diagonal + 1, 1), (diagonal - 1, 0)
+            end = min(len(left), len(right) - diagonal)
+            at = min(end, max(before[one] + step for one, step in steps if one in before))
+            while at < end and left[at] == right[at + diagonal]:
+                at += 1
+            reached[diagonal] = at
+        if reached.get(gap) == len(left):
+            return True
+    return False
+
+
+@cache
+def fragments(line: str) -> set[str]:
+    return {line[at : at + 5] for at in range(len(line) - 4)}
+
+
+def are_near(left: str, right: str, edits: int) -> bool:
+    limit = max(edits, max(len(left), len(right)) // 20)
+    if abs(len(left) - len(right)) > limit or len(fragments(left) - fragments(right)) > 5 * limit:
         return False
-    at = next((at for at, pair in enumerate(zip(left, right)) if pair[0] != pair[1]), None)
-    steps = (1, 1), (1, 0), (0, 1)
-    return at is None or any(within(left[at + a :], right[at + b :], edits - 1) for a, b in steps)
+    return within(left, right, limit)
 
 
 def deduplicated(rows: list[tuple[int, str]], edits: int, min_length: int) -> dict[int, str]:
-    seen, result = {}, {}
+    seen, result = set(), {}
     for doc_id, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
-            lengths = range(max(min_length, len(line) - edits), len(line) + edits + 1)
-            rivals = [one for size in lengths for one in seen.get(size, ())]
-            is_near = len(line) >= min_length and any(within(line, one, edits) for one in rivals)
-            repeats = is_near or line in seen.get(len(line), ())
+            near = (are_near(line, one, edits) for one in seen if len(one) >= min_length)
+            repeats = line in seen or (len(line) >= min_length and any(near))
             if line.encode().strip():
-                seen.setdefault(len(line), set()).add(line)
+                seen.add(line)
             if not repeats or not line.encode().strip():
                 kept.append(line)
         result[doc_id] = "\n".join(kept)
     return result
 
 
+def test_the_edit_limit_grows_with_the_line(spark):
+    rows, gone = [], set()
+    for length, limit in {40: 2, 59: 2, 60: 3, 200: 10, 500: 25, 4_000: 200}.items():
+        for edits in (limit, limit + 1):
+            line = prose((length, edits), length)[:length]
+            changed = {length * number // edits for number in range(edits)}
+            copy = "".join("#" if at in changed else own for at, own in enumerate(line))
+            rows += [(len(rows), line), (len(rows) + 1, copy)]
+            gone |= {len(rows) - 1} if edits == limit else set()
+    result = remove_repeated_lines(documents(spark, rows)).collect()
+    assert {row.doc_id for row in result if row.n_removed_lines} == gone
+
+
+def test_long_lines_match_however_few_spaces_they_have(spark, without_broadcasts):
+    draw = random.Random(0)
+    bases = [
+        "".join(draw.choices("abcdé😀 ", [10] * 6 + [spaces], k=size))
+        for size in range(55, 400, 9)
+        for spaces in (0, 4, 9, 30)
+    ]
+    bases += ["=" * 300, "ab " * 100]
+    texts = [edited(one, draw.randint(0, len(one) // 12), draw) for one in bases for _ in range(4)]
+    texts += [one + "x" * (len(one) // 19) for one in texts[::5]]
+    rows = list(enumerate(draw.sample(texts, len(texts))))
+    result = remove_repeated_lines(documents(spark, rows)).collect()
+    expected = deduplicated(rows, MAX_EDITS, MIN_NEAR_LENGTH)
+    assert {row.doc_id: row.text for row in result} == expected
+    assert sum(text == "" for text in expected.values()) > 200
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2, 5])
 def test_banded_distance_equals_the_full_matrix(spark, limit):
     draw = random.Random(limit)
