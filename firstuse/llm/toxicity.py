@@ -1,13 +1,15 @@
 """Toxicity scores from a convolutional text classifier, with a threshold for each language."""
 
+import hashlib
 import math
+from itertools import compress
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstuse.llm import text_cnn
 from firstuse.llm.frames import carried, once, restore, stored
-from firstuse.llm.sampling import SampleBound, labelled_sample
+from firstuse.llm.sampling import Sample, SampleBound, labelled_sample
 from firstuse.llm.text_cnn import Network
 from firstuse.llm.texts import over_texts
 from firstuse.operators.joins import join_lookup
@@ -17,7 +19,7 @@ DEFAULT_THRESHOLD = 0.3
 MIN_SUPPORT = 20
 
 _THRESHOLD_STEPS = 100
-_CALIBRATION_ONE_IN = 8
+_FOLDS = 3
 
 
 def _binary(labels: DataFrame) -> DataFrame:
@@ -32,16 +34,33 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, bound: SampleBound =
     The bias is then corrected for the balancing, so that scores follow the labels' true odds.
     Labels other than 0 and 1 are ignored. With no labelled text, every score is 0.
     """
-    sample = labelled_sample(docs, _binary(labels), bound)
+    return _fit(labelled_sample(docs, _binary(labels), bound))
+
+
+def _fit(sample: Sample) -> Network:
     network = text_cnn.train(sample.texts, sample.labels)
     if not sample.texts:
         network.bias[:] = -math.inf
-    elif len(sample.population) == 2:
+    elif len(set(sample.labels)) == 2:
         clean, toxic = (sample.population[label] / sample.labels.count(label) for label in (0, 1))
         network.bias[:] += math.log(toxic / clean)
     return network
 
 
+def _out_of_fold_scores(sample: Sample) -> dict[str, float]:
+    """By its SHA-256, each sampled text's score from a model fitted without its fold."""
+    by_label = sorted(zip(sample.labels, sample.texts), key=lambda example: example[0])
+    folds = {text: place % _FOLDS for place, (_, text) in enumerate(by_label)}
+    scores = {}
+    for fold in set(folds.values()):
+        teaches = [folds[text] != fold for text in sample.texts]
+        texts, labels = (list(compress(own, teaches)) for own in (sample.texts, sample.labels))
+        network = _fit(Sample(texts, labels, sample.population))
+        for text in (text for text, own in folds.items() if own == fold):
+            scores[hashlib.sha256(text).hexdigest()] = text_cnn.predict(network, text)
+    return scores
+
+
 def score_toxicity(docs: DataFrame, network: Network) -> DataFrame:
     """Add ``score``, the chance from 0 to 1 that the whole text is toxic; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(network))
@@ -101,13 +120,21 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 def detect_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE) -> DataFrame:
     """``doc_id``, ``lang``, ``score``, ``threshold`` and ``flagged`` for every input row.
 
-    An eighth of the labels, chosen by hash, is set aside to calibrate the thresholds; the model
-    learns from the rest. A score depends on the text alone, and ``lang`` only picks the threshold.
-    A score equal to the threshold is flagged. Null and empty texts get the score of no words, rows
-    without an id are scored but teach nothing, and repeated rows each get their row.
+    Every label helps to calibrate the thresholds. A text that the model was fitted on, or a copy of
+    one, counts there with its out-of-fold score. A language with fewer than ``MIN_SUPPORT`` labels
+    of either class gets the default threshold.
+
+    A score depends on the text alone, and ``lang`` only picks the threshold. A score equal to the
+    threshold is flagged. Null and empty texts get the score of no words, rows without an id are
+    scored but teach nothing, and repeated rows each get their row.
     """
-    calibrates = F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_ONE_IN)) == 0
-    network = fit_toxicity_model(docs, labels.where(~calibrates), bound)
-    scores = score_toxicity(docs, network).select("doc_id", "lang", "score")
-    scored = stored(scores, "toxicity-scores")
-    return flag_toxic(scored, calibrate_thresholds(scored, labels.where(calibrates)))
+    sample = labelled_sample(docs, _binary(labels), bound)
+    digested = docs.select("doc_id", "lang", "text", F.sha2("text", 256).alias("digest"))
+    scored = stored(score_toxicity(digested, _fit(sample)).drop("text"), "toxicity-scores")
+    out_of_fold = docs.sparkSession.createDataFrame(
+        list(_out_of_fold_scores(sample).items()), "digest string, out_of_fold double"
+    )
+    unbiased = scored.join(F.broadcast(out_of_fold), "digest", "left").withColumn(
+        "score", F.coalesce("out_of_fold", "score")
+    )
+    return flag_toxic(scored.drop("digest"), calibrate_thresholds(unbiased, labels))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from firstuse.llm import queries, text_cnn
+from firstuse.llm import queries, text_cnn, toxicity
 from firstuse.llm.language import fit_language_model, identify_languages, keep_identified
 from firstuse.llm.sampling import SampleBound, is_held_out, labelled_sample
 from firstuse.llm.svm import duel
@@ -142,6 +142,32 @@ def test_each_language_gets_its_best_threshold(spark):
     assert all(row.flagged == (row.score >= row.threshold) for row in flagged)
 
 
+def test_every_label_calibrates_with_a_score_from_a_model_that_never_saw_it(spark, monkeypatch):
+    # "Grumblat" is a made-up insult; there are just enough toxic rows for a threshold.
+    rows = [(n, f"{prose(n, 30)} {'grumblat' * (n % 4 == 0)}", "es") for n in range(80)]
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(80)], LABELS)
+    fits, scores, languages, train = [], {}, [], text_cnn.train
+
+    def watched_fit(texts, classes):
+        fits.append((texts, train(texts, classes, steps=200)))
+        return fits[-1][1]
+
+    def watched_calibration(scored, known):
+        thresholds = calibrate_thresholds(scored, known)
+        scores.update(scored.join(known, "doc_id").select("doc_id", "score").collect())
+        languages.extend(row.lang for row in thresholds.collect())
+        return thresholds
+
+    monkeypatch.setattr(text_cnn, "train", watched_fit)
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", watched_calibration)
+    detect_toxicity(documents(spark, rows), labels, SampleBound(rows=50, text_bytes=100_000))
+    assert languages == ["es"] and len(scores) == len(rows)
+    for number, text, _ in rows:
+        unaware = [network for texts, network in fits if text.encode() not in texts]
+        fair = [text_cnn.predict(network, text.encode()) for network in unaware]
+        assert pytest.approx(scores[number]) in fair
+
+
 def test_toxicity_of_odd_rows(spark):
     # "Grumblat" is a made-up insult.
     rows = [(n, f"{prose(n, 30)} {'grumblat' * (n % 4 == 0)}", "en") for n in range(300)]
