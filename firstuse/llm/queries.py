@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstuse.llm.exact import ExactDeduplicator
+from firstuse.llm.frames import stored
 from firstuse.llm.language import fit_language_model, identify_languages
 from firstuse.llm.lines import remove_repeated_lines
 from firstuse.llm.mixing import mix_sources
 from firstuse.llm.packing import pack_documents
 from firstuse.llm.quality import clean_documents
 from firstuse.llm.sampling import is_held_out
-from firstuse.llm.sharding import assign_shards
+from firstuse.llm.sharding import assign_shards, write_shards
 from firstuse.llm.simhash import near_duplicate_groups
 from firstuse.llm.substrings import remove_repeated_passages
 from firstuse.llm.texts import SPACES
@@ -57,15 +58,21 @@ def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ring_sharding(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A manifest of each document's size, checksum, shard and slot, with equal rows per shard."""
+    """Write shards of equal rows, and list each document's size, checksum and place in them."""
+    assigned = stored(assign_shards(_documents(spark, sf_dir), SHARDS), "assigned-documents")
+    folder = scratch_folder(spark, "shards")
+    write_shards(assigned, folder)
     encoded = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = _documents(spark, sf_dir).select(
+    written = spark.read.schema(assigned.schema).parquet(folder)
+    return written.select(
         "doc_id",
         (F.octet_length(encoded).cast("long") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.crc32(encoded).alias("text_crc32"),
-    )
-    return assign_shards(manifest, SHARDS).selectExpr(
-        *manifest.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "hops"
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "hops",
     )
 
 

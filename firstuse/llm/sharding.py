@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstuse.functions.literals import constant
-from firstuse.llm.frames import carried, once, restore
+from firstuse.llm.frames import carried, once, restore, stored
 from firstuse.operators.ordering import count_below, rank_rows
-from firstuse.sources.scratch import materialise
 
 VIRTUAL_NODES = 256
 
@@ -90,12 +89,13 @@ def assign_shards(
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be at least 1, and slack not negative")
     positions, owners = zip(*build_ring(shards, virtual_nodes))
-    hashed = materialise(
+    hashed = stored(
         rows.select(
             F.xxhash64(key).alias("position"),
             F.monotonically_increasing_id().alias("serial"),
             *carried(rows),
-        )
+        ),
+        "ring-positions",
     )
     counts = dict(_search(hashed, "position", positions, "arc").groupBy("arc").count().collect())
     # The arc after the last node wraps around to the first.
@@ -121,4 +121,5 @@ def _search(rows: DataFrame, key: str, ascending: Sequence[int], name: str) -> D
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
     """Write assigned rows as one Parquet folder per shard; files and rows follow the slots."""
-    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+    writer = assigned.orderBy("shard", "slot").write.partitionBy("shard")
+    writer.parquet(folder, compression="zstd")

@@ -79,3 +79,10 @@ def test_written_shards_hold_the_assigned_rows(spark, corpus, tmp_path):
     write_shards(assigned, folder)
     written = spark.read.parquet(folder).select(*assigned.columns)
     assert set(written.collect()) == set(assigned.collect())
+
+
+def test_query_describes_the_whole_documents_in_its_shards(spark, data_dir, corpus):
+    files = queries.ring_sharding(spark, data_dir).inputFiles()
+    assert {file.split("/")[-2] for file in files} == {f"shard={n}" for n in range(24)}
+    written = spark.read.parquet(*files).select(*corpus.columns)
+    assert Counter(written.collect()) == Counter(corpus.collect())
