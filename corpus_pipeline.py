@@ -16,7 +16,7 @@ from firstuse.llm.frames import carried, restore, stored
 from firstuse.llm.language import fit_language_model, keep_identified
 from firstuse.llm.lines import remove_repeated_lines
 from firstuse.llm.mixing import mix_sources
-from firstuse.llm.packing import pack_documents
+from firstuse.llm.packing import pack_documents, packed_sequences
 from firstuse.llm.sampling import is_held_out
 from firstuse.llm.simhash import drop_near_duplicates
 from firstuse.llm.texts import WORD
@@ -51,8 +51,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every copy in a sequence; copies of a text never share one."""
-    return pack_documents(docs, Tokenizer(spark).count("text"))
+    """Build sequences that hold every token of every copy; copies of a text never share one."""
+    tokenizer = Tokenizer(spark)
+    placements = stored(pack_documents(docs, tokenizer.count("text")), "placements")
+    return packed_sequences(docs, placements, tokenizer)
 
 
 STAGES = [
@@ -75,6 +77,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
     parser.add_argument("tables", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the placement of every piece")
+    parser.add_argument("output", help="new folder for the packed sequences")
     arguments = parser.parse_args()
     run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)

@@ -135,7 +135,7 @@ def pack_documents(
 
 
 def packed_sequences(docs: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per ``bin_id``: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+    """Per ``bin_id``: ``token_ids``, and its pieces' ``doc_ids``, ``offsets``, ``token_starts``.
 
     ``placements`` must come from :func:`pack_documents` with the same documents and tokenizer.
     """
@@ -143,11 +143,13 @@ def packed_sequences(docs: DataFrame, placements: DataFrame, tokenizer: Tokenize
     texts = docs.select("doc_id", F.hash("text").alias("version"), "text").distinct()
     tokenized = texts.select(key, tokenizer.ids("text").alias("ids"))
     own = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens"))
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", own.alias("ids"))))
+    piece = F.struct("offset", "doc_id", "token_start", own.alias("ids"))
+    pieces = F.sort_array(F.collect_list(piece))
     bins = placements.select("*", key).join(tokenized, "key").groupBy("bin_id")
     return bins.agg(pieces.alias("pieces")).selectExpr(
         "bin_id",
         "flatten(pieces.ids) AS token_ids",
         "pieces.doc_id AS doc_ids",
         "pieces.offset AS offsets",
+        "pieces.token_start AS token_starts",
     )

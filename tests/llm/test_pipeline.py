@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from firstuse.llm.frames import stored
+from firstuse.llm.tokens import Tokenizer
 from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
 
 
@@ -36,7 +37,8 @@ def test_stages_work_on_what_the_one_before_kept(spark, data_dir, corpus):
     assert [ids[1][one] for one in (-2, 5_000, 5_004, None)] == [1, 1, 2, 1]
     assert [ids[2][one] for one in (-2, 5_000, 5_004, None)] == [1, 0, 1, 1]
     assert set(mixed) <= set(distinct) <= set(unlined) and max(ids[3].values()) > 1
-    assert Counter(row.doc_id for row in packed if row.token_start == 0) == ids[3]
+    pieces = [piece for row in packed for piece in zip(row.doc_ids, row.token_starts)]
+    assert Counter(doc_id for doc_id, start in pieces if start == 0) == ids[3]
     assert_passed_through(mixed)
 
 
@@ -44,5 +46,19 @@ def test_stages_work_on_what_the_one_before_kept(spark, data_dir, corpus):
 def test_run_reads_the_documents_table(spark, tmp_path, count):
     rows = [(n, prose(n, 40), "en", "web") for n in range(count)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    sequences = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    packed = {doc_id for row in sequences for doc_id in row.doc_ids}
     assert packed <= set(range(count)) and len(packed) >= count / 3
+
+
+def test_the_last_stage_holds_every_token(spark):
+    rows = [(n, prose(n, 40 + 300 * n), "en", f"source {n % 3}") for n in range(6)]
+    docs = documents(spark, [*rows, (None, None)])
+    pieces, restored = [], {}
+    for row in corpus_pipeline.pack(spark, docs, "").collect():
+        assert len(row.token_ids) <= 2_048
+        parts = [row.token_ids[a:b] for a, b in zip(row.offsets, [*row.offsets[1:], None])]
+        pieces += zip(row.token_starts, row.doc_ids, parts)
+    for _, doc_id, part in sorted(pieces, key=lambda piece: piece[0]):
+        restored.setdefault(doc_id, []).extend(part)
+    assert restored == dict(docs.select("doc_id", Tokenizer(spark).ids("text")).collect())
