@@ -10,6 +10,7 @@ locator which they hit.
 Everything here is built from Spark's own functions.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from firstuse.llm.frames import once, session_settings, stored
 from firstuse.llm.skew import spread_join
-from firstuse.sources.incremental import IncrementalTable
+from firstuse.sources.files import child_names, is_complete
 from firstuse.sources.scratch import scratch_folder
 from firstuse.streaming.deliveries import start
 
@@ -121,13 +122,15 @@ class ExactDeduplicator:
         digest = self.digest(F.col("text")).cast("string")
         return _located(files).withColumn("digest", once(digest))
 
-    def _checked_table(self) -> IncrementalTable:
-        folder = f"{self.folder}/checked"
-        return IncrementalTable(self.spark, folder, _CHECKED_SCHEMA, ("file", "row"))
-
     def _checked_rows(self) -> DataFrame:
+        """The rows that each call has recorded in a folder of its own, if its write finished."""
+        parent = f"{self.folder}/checked"
+        names = [name for name in child_names(self.spark, parent) if name.startswith("load-")]
+        folders = [f"{parent}/{name}" for name in names]
+        finished = [folder for folder in folders if is_complete(self.spark, folder)]
+        rows = self.spark.read.schema(_CHECKED_SCHEMA).parquet(*finished)
         locator = F.struct("file", "row").alias("locator")
-        return self._checked_table().read().select("doc_id", "digest", locator, "collides")
+        return rows.select("doc_id", "digest", locator, "collides")
 
     def _with_text(self, rows: DataFrame) -> DataFrame:
         """Add the ``text`` at each row's ``locator``, opening only the files that they name."""
@@ -148,8 +151,8 @@ class ExactDeduplicator:
         collisions = _collisions(hits.unionByName(self._with_text(_witnesses(hits, checked))))
         marked = spread_join(rows.drop("size", "text"), collisions, ["digest"], "left")
         entries = marked.selectExpr("locator.*", "doc_id", "digest", "size IS NOT NULL AS collides")
-        table = self._checked_table()
-        table.write(table.last_load() + 1, entries)
+        writer = entries.withColumn("doc_id", F.col("doc_id").cast("long")).write
+        writer.parquet(f"{self.folder}/checked/load-{uuid.uuid4().hex}")
 
     def _without_collisions(self, rows: DataFrame) -> DataFrame:
         """Regroup the rows of each digest that stands for several texts by those texts."""

@@ -71,3 +71,15 @@ def test_a_later_call_opens_only_new_files_and_those_they_hit(spark, tmp_path):
     for _ in ("with a new file", "with none"):
         decided = deduplicator.decisions().select("doc_id", "keep_id").collect()
         assert sorted(decided) == list(expected.items())
+
+
+def test_checked_rows_are_plain_parquet_and_an_unfinished_write_is_repeated(spark, tmp_path):
+    corpus, checked = tmp_path / "corpus", tmp_path / "state/checked"
+    deliver(spark, corpus, "a", [(1, "one"), (2, "ONE"), (3, "two")])
+    deduplicator = ExactDeduplicator(spark, str(corpus), str(tmp_path / "state"))
+    deduplicator.decisions()
+    assert not list(checked.rglob("*.json"))
+    (marker,) = checked.glob("*/_SUCCESS")
+    marker.unlink()
+    decided = deduplicator.decisions().select("doc_id", "keep_id").collect()
+    assert sorted(decided) == [(1, 2), (2, 2), (3, 3)]
