@@ -6,8 +6,8 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from firstuse.llm import lines, queries
-from firstuse.llm.edit_distance import bounded_edit_distance
+from firstuse.llm import lines, long_lines, queries
+from firstuse.llm.edit_distance import bounded_edit_distance, is_within
 from firstuse.llm.lines import MAX_EDITS, MIN_NEAR_LENGTH, remove_repeated_lines
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
@@ -96,6 +96,43 @@ def test_long_lines_match_however_few_spaces_they_have(spark, without_broadcasts
     assert sum(text == "" for text in expected.values()) > 200
 
 
+def test_a_common_phrase_meets_only_near_its_own_place_in_any_turn(spark, monkeypatch):
+    draw, meetings, build = random.Random(0), [], long_lines._index_and_probes
+
+    def watched(*arguments):
+        index, probes = build(*arguments)
+        others = index.selectExpr("bucket", "line_id AS rival_id")
+        meetings.append(probes.join(others, "bucket").where("line_id != rival_id").count())
+        return index, probes
+
+    def words(count: int) -> list[str]:
+        return ["".join(draw.choices("abcdefghé😀", k=11)) for _ in range(count)]
+
+    monkeypatch.setattr(long_lines, "_index_and_probes", watched)
+    monkeypatch.setattr(long_lines, "_MIN_TURN_CHARACTERS", 1)
+    texts = [" ".join([*words(n % 19), "common-word", *words(18 - n % 19)]) for n in range(380)]
+    # These are long enough to fall into the next band of lengths, and so into another turn.
+    texts += [text + "x" * (11 + n % 2) for n, text in enumerate(texts[:20])]
+    rows = list(enumerate(draw.sample(texts, len(texts))))
+    result = remove_repeated_lines(documents(spark, rows)).collect()
+    expected = deduplicated(rows, MAX_EDITS, MIN_NEAR_LENGTH)
+    assert {row.doc_id: row.text for row in result} == expected
+    assert sum(text == "" for text in expected.values()) == 10
+    assert len(meetings) == 2 and 3 * sum(meetings) < len(rows) ** 2
+
+
+def test_comparing_in_pieces_agrees_with_the_full_matrix(spark):
+    draw = random.Random(0)
+    lengths = [*range(1, 400, 5), *range(2_000, 2_400)]
+    texts = ["".join(draw.choices(ALPHABET[: draw.choice([1, 2, 8])], k=n)) for n in lengths]
+    pairs = [(text, edited(text, draw.randint(0, 40), draw) + "!") for text in texts]
+    left, right, distance = F.col("a"), F.col("b"), F.levenshtein("a", "b")
+    rows = spark.createDataFrame(pairs, "a string, b string").select(
+        is_within(left, right, distance), is_within(left, right, distance - 1)
+    )
+    assert set(map(tuple, rows.collect())) == {(True, False)}
+
+
 @pytest.mark.parametrize("limit", [0, 1, 2, 5])
 def test_banded_distance_equals_the_full_matrix(spark, limit):
     draw = random.Random(limit)
