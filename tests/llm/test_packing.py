@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from firstuse.llm import queries, tokens
+from firstuse.llm.frames import stored
 from firstuse.llm.packing import PackingRules, best_fit, pack_documents, packed_sequences
 from firstuse.llm.tokens import Tokenizer
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -104,3 +105,16 @@ def test_slicing_a_long_text_changes_no_token(spark, monkeypatch):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_pack_gives_no_rows(spark, rows):
     assert pack_documents(documents(spark, rows), F.length("text")).collect() == []
+
+
+def test_texts_are_not_shuffled_again_as_whole_token_lists(spark, without_broadcasts, capsys):
+    rows = [(n, prose(n, 50), "en", "web") for n in range(5)] + [(None, "often")] * 20
+    docs, tokenizer = documents(spark, rows), Tokenizer(spark)
+    placements = stored(pack_documents(docs, tokenizer.count("text")), "placements")
+    sequences = packed_sequences(docs, placements, tokenizer)
+    sequences.explain()
+    after_tokenizing, _ = capsys.readouterr().out.split("ArrowEvalPython")
+    assert after_tokenizing.count("Exchange") == 1
+    expected = [token for (ids,) in docs.select(tokenizer.ids("text")).collect() for token in ids]
+    packed = [token for row in sequences.collect() for token in row.token_ids]
+    assert sorted(packed) == sorted(expected)
