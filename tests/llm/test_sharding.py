@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from firstuse.llm import queries
 from firstuse.llm.sharding import assign_shards, build_ring, capacities, write_shards
+from firstuse.sources.files import child_names
+from firstuse.sources.scratch import checkpoint_root
 from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
 
 
@@ -86,3 +88,11 @@ def test_query_describes_the_whole_documents_in_its_shards(spark, data_dir, corp
     assert {file.split("/")[-2] for file in files} == {f"shard={n}" for n in range(24)}
     written = spark.read.parquet(*files).select(*corpus.columns)
     assert Counter(written.collect()) == Counter(corpus.collect())
+
+
+def test_one_copy_of_the_documents_is_kept_beside_the_shards(spark, data_dir):
+    root = checkpoint_root(spark)
+    before = set(child_names(spark, root))
+    queries.ring_sharding(spark, data_dir)
+    left = sorted(name.rsplit("-", 1)[0] for name in set(child_names(spark, root)) - before)
+    assert left == ["assigned-rows", "shards"]
