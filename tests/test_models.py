@@ -9,6 +9,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from firstuse.config import FUNDING_CLASSES, Boosting
+from firstuse.models import boosting
 from firstuse.models.boosting import Booster, CalibratedBooster, TrainingSet
 from firstuse.models.classes import ClassModel
 from firstuse.models.examples import Fold, feature_array, spread_for_fitting
@@ -102,6 +103,15 @@ def test_a_seed_gives_the_same_model_on_any_number_of_cores(fold, monkeypatch):
     assert scores[0] == scores[1]
 
 
+def test_a_fit_gets_tasks_for_its_own_rows_and_keeps_them_all(examples, monkeypatch):
+    early = materialise(spread_for_fitting(examples, 1_200, min_rows=100)).where("id < 500")
+    assert TrainingSet.of(early, QUICK).rows.rdd.getNumPartitions() == 1
+    monkeypatch.setattr(boosting, "BOOSTED_ROWS_PER_TASK", 200)
+    rows, again = (TrainingSet.of(one, QUICK).rows for one in (early, early.repartition(5)))
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (3, 500)
+    assert rows.collect() == again.collect()
+
+
 def test_search_trains_every_setting_in_full_and_resumes(fold, tmp_path, monkeypatch):
     candidates = [replace(QUICK, min_leaf_rows=1_000), QUICK]
     poor, good = search(candidates, [fold], str(tmp_path))
