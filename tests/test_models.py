@@ -1,6 +1,8 @@
 """Models on small made-up examples whose answer is known."""
 
+import time
 from dataclasses import replace
+from functools import partial
 from operator import attrgetter
 
 import numpy as np
@@ -9,13 +11,14 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from firstuse.config import FUNDING_CLASSES, Boosting
-from firstuse.models import boosting
+from firstuse.models import boosting, capacity
 from firstuse.models.boosting import Booster, CalibratedBooster, TrainingSet
 from firstuse.models.classes import ClassModel
 from firstuse.models.examples import Fold, feature_array, spread_for_fitting
 from firstuse.models.importance import permutation_importances
 from firstuse.models.search import best_of, drawn_settings, grid_settings, search
 from firstuse.operators.splits import TooFewRowsError
+from firstuse.session import in_parallel
 from firstuse.sources.scratch import materialise
 from tests.brute_force import auc, average_precision, isotonic
 from tests.builders import frame, local
@@ -133,3 +136,21 @@ def test_proposed_settings_differ_and_follow_the_seed(propose):
     proposed = propose(Boosting(), 50)
     assert len(set(proposed)) == 50
     assert proposed == propose(Boosting(), 50)
+
+
+@pytest.mark.parametrize(("room", "at_once"), [(0.5, 1), (2.5, 2)])
+def test_only_fits_that_stay_in_memory_run_together(spark, model, fold, monkeypatch, room, at_once):
+    training, running, seen = TrainingSet.of(fold.training, QUICK), [], []
+
+    def fit(*_):
+        running.append(None)
+        time.sleep(0.4)
+        seen.append(len(running))
+        running.pop()
+        return model.booster.trees
+
+    assert capacity.cache_capacity(spark) > training.cached_bytes
+    monkeypatch.setattr(capacity, "cache_capacity", lambda _: room * training.cached_bytes)
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", fit)
+    in_parallel(spark, [partial(training.boost, QUICK)] * 4)
+    assert (len(seen), max(seen)) == (4, at_once)
