@@ -17,6 +17,7 @@ from firstuse.models.classes import ClassModel
 from firstuse.models.examples import Fold, feature_array, spread_for_fitting
 from firstuse.models.importance import permutation_importances
 from firstuse.models.search import best_of, drawn_settings, grid_settings, search
+from firstuse.models.vectors import VECTOR, with_one_hot
 from firstuse.operators.splits import TooFewRowsError
 from firstuse.session import in_parallel
 from firstuse.sources.scratch import materialise
@@ -154,3 +155,21 @@ def test_only_fits_that_stay_in_memory_run_together(spark, model, fold, monkeypa
     monkeypatch.setattr(boosting.GBTClassifier, "fit", fit)
     in_parallel(spark, [partial(training.boost, QUICK)] * 4)
     assert (len(seen), max(seen)) == (4, at_once)
+
+
+def test_flags_share_entries_and_give_the_same_model(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    slots, numbers = draw.integers(0, 22, 2_000), draw.normal(size=2_000)
+    labels = draw.random(2_000) < np.where(np.isin(slots, [0, 3, 20]), 0.9, 0.2 * (numbers > 0))
+    features = np.column_stack([numbers, np.eye(22)[slots, :21]]).tolist()
+    rows = list(zip(range(2_000), labels.astype(int).tolist(), features))
+    plain = materialise(spark.createDataFrame(rows, "id int, label int, features array<double>"))
+    settings = replace(QUICK, max_depth=4)
+    training = TrainingSet.of(with_one_hot(plain, [range(1, 22)]), settings)
+    vectors = [row[VECTOR] for row in training.rows.collect()]
+    assert {len(one) for one in vectors} == {12} and max(len(one.values) for one in vectors) == 2
+
+    training.boost(settings).save(spark, str(tmp_path))
+    unpaired = Booster.fit(plain, settings).with_probability(plain, "expected")
+    scored = local(Booster.load(spark, str(tmp_path)).with_probability(unpaired))
+    np.testing.assert_allclose(scored.score, scored.expected, atol=1e-12, rtol=0)
