@@ -24,6 +24,7 @@ from firstuse.features.leakage import check_features, correlation_screen, hindsi
 from firstuse.models.boosting import CalibratedBooster, FoldEnsemble
 from firstuse.models.examples import Examples, feature_array, labelled_users
 from firstuse.models.importance import permutation_importances
+from firstuse.models.vectors import with_one_hot
 from firstuse.operators.grouping import with_overall
 from firstuse.operators.ordering import head_of
 from firstuse.operators.splits import TimeSplit
@@ -137,7 +138,8 @@ def leakage_comparison(
     clean = Examples.prepare(users, ~is_holdout, spellings, config, list(hindsight))
     check_features(clean.matrix.feature_names)
     widened = F.concat("features", feature_array(list(hindsight)))
-    leaky = replace(clean, rows=clean.rows.withColumn("features", widened))
+    rows = with_one_hot(clean.rows.withColumn("features", widened), [clean.matrix.state_places])
+    leaky = replace(clean, rows=rows)
 
     def scores_of(variant: str, examples: Examples) -> DataFrame:
         unseen = _unseen_scores(examples, config, F.when(is_holdout, "holdout").otherwise("oof"))
@@ -166,6 +168,8 @@ def feature_importance(
     users = labelled_users(signups, config.label)
     is_holdout = TimeSplit.of(users, config.holdout_days).is_holdout
     examples = Examples.prepare(users, ~is_holdout, spellings, config)
+    # Shuffling one state flag can give a row two states, so here the flags are not one-hot.
+    examples = replace(examples, rows=with_one_hot(examples.rows, []))
     last = examples.folds[-1]
     model = CalibratedBooster.fit(last, config.boosting, ClassSizes.balanced_weight)
     block = examples.rows.where(F.col("fold") == last.number)

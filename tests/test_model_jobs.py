@@ -26,7 +26,7 @@ from firstuse.jobs.horizons import (
 from firstuse.jobs.training import train_models
 from firstuse.jobs.tuning import tune_horizons
 from firstuse.models.baselines import Forest, LogisticBaseline, forest_scores
-from firstuse.models.boosting import Booster
+from firstuse.models.boosting import Booster, TrainingSet
 from firstuse.models.examples import Examples, labelled_users
 from firstuse.models.horizon import HORIZON_BOOSTING, HorizonModel, horizon_users
 from firstuse.models.search import DEPTHS, LEAF_ROWS, LEARNING_RATES, Budget
@@ -119,6 +119,16 @@ def test_a_training_sample_leaves_the_other_users_to_be_scored(extract, users):
     assert examples.rows.count() == len(users)
 
 
+def test_state_flags_reach_the_trees_in_pairs_that_tell_all_states_apart(extract):
+    known = labelled_users(extract[0], LABEL)
+    examples = Examples.prepare(known, F.lit(True), extract[1], QUICK, with_folds=False)
+    layout, places = TrainingSet.of(examples.training, SMALL_TREES).layout, len(NUMERIC_FEATURES)
+    rows = examples.rows.select("features", layout.dense()).collect()
+    states = {tuple(features[places:]): tuple(vector[places:]) for features, vector in rows}
+    assert len(set(states.values())) == len(states) > 30
+    assert all(len(entries) == (len(flags) + 1) // 2 for flags, entries in states.items())
+
+
 @pytest.mark.parametrize(
     ("options", "cost", "value"),
     [([], 10, 150), (["--contact-cost=70", "--activation-value=120"], 70, 120)],
