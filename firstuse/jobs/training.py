@@ -101,6 +101,7 @@ def train_first_tx_model(
     """Fit only the first-transaction model, and return every labelled user's class probabilities.
 
     Writes the ``model``, the training ``class_shares`` and the holdout ``confusion`` matrix.
+    Users are scored when the result is read, so a caller that filters it pays only for its rows.
     """
     spark = signups.sparkSession
     users, split = _classified_users(signups, rules, config)
@@ -109,20 +110,18 @@ def train_first_tx_model(
     )
     model = ClassModel.fit(examples.training, config.class_names, config.boosting)
     probabilities = class_columns(prefix, config.class_names)
-    predictions = materialise(
-        model.with_probabilities(examples.rows, prefix).select(
-            F.col("id").alias("user_id"),
-            split.is_holdout.alias("is_holdout"),
-            "true_class",
-            most_probable(probabilities).alias("predicted_class"),
-            *probabilities,
-        )
+    predictions = model.with_probabilities(examples.rows, prefix).select(
+        F.col("id").alias("user_id"),
+        split.is_holdout.alias("is_holdout"),
+        "true_class",
+        most_probable(probabilities).alias("predicted_class"),
+        *probabilities,
     )
     known = predictions.where("true_class IS NOT NULL")
     sizes = ClassSizes.of(known.where("NOT is_holdout"), "true_class")
     shares = {config.class_names[number]: rows / sizes.total for number, rows in sizes.rows.items()}
     write_document(spark, f"{folder}/class_shares.json", shares)
-    confusion = confusion_matrix(known.where("is_holdout"), len(config.class_names))
+    confusion = confusion_matrix(materialise(known.where("is_holdout")), len(config.class_names))
     writes = [
         partial(write_json, confusion, f"{folder}/confusion"),
         partial(model.save, spark, f"{folder}/model"),
