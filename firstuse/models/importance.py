@@ -15,6 +15,8 @@ from firstuse.sources.scratch import materialise
 
 TOP_FEATURES = 25
 
+_SHUFFLE = ("place", "repeat")
+
 
 def _with_donors(scored: DataFrame, repeats: int, seed: int) -> DataFrame:
     """Each row once per ``repeat``, with the features of a ``donor`` row.
@@ -30,6 +32,43 @@ def _with_donors(scored: DataFrame, repeats: int, seed: int) -> DataFrame:
     return donors.repartition(partitions, "row_pos").join(receivers.hint("merge"), "row_pos")
 
 
+def _changed_rows(paired: DataFrame) -> DataFrame:
+    """A row for each ``place`` where the donor's value differs, with that value swapped in."""
+    swaps = paired.selectExpr(
+        "repeat",
+        "label",
+        "score AS before",
+        "features",
+        "size(features) AS width",
+        "posexplode(donor) AS (place, value)",
+    )
+    swapped = "concat(slice(features, 1, place), array(value), slice(features, place + 2, width))"
+    return swaps.where("value != features[place]").withColumn("features", F.expr(swapped))
+
+
+def _tallies(scored: DataFrame, rescored: DataFrame) -> DataFrame:
+    """All ``rows`` and their positives by score, for each shuffle that moves a score.
+
+    Each starts from the unshuffled counts, and takes the moved rows to their new score.
+    """
+    counts = F.count("*").alias("rows"), F.sum("label").alias("label")
+    changes = materialise(rescored.groupBy(*_SHUFFLE, "before", "score").agg(*counts))
+    moves = changes.where("score != before")
+    corrections = moves.selectExpr(
+        *_SHUFFLE, "stack(2, score, rows, label, before, -rows, -label) AS (score, rows, label)"
+    )
+    shuffles = F.broadcast(moves.select(*_SHUFFLE).distinct())
+    return (
+        scored.groupBy("score")
+        .agg(*counts)
+        .crossJoin(shuffles)
+        .unionByName(corrections)
+        .groupBy(*_SHUFFLE, "score")
+        .agg(F.sum("rows").alias("rows"), F.sum("label").alias("label"))
+        .where("rows > 0")
+    )
+
+
 def permutation_importances(
     model: CalibratedBooster,
     examples: DataFrame,
@@ -44,27 +83,10 @@ def permutation_importances(
     """
     scored = materialise(model.with_probability(examples.select("id", "label", "features")))
     base = ranking_metrics(scored).first()
-    swaps = _with_donors(scored, repeats, seed).selectExpr(
-        "repeat",
-        "label",
-        "score AS before",
-        "features",
-        "size(features) AS width",
-        "posexplode(donor) AS (place, value)",
-    )
-    swaps = swaps.withColumn("is_changed", F.expr("value != features[place]"))
-    swapped = "concat(slice(features, 1, place), array(value), slice(features, place + 2, width))"
-    rescored = model.with_probability(swaps.withColumn("features", F.expr(swapped)))
-    tally = materialise(
-        rescored.withColumn("score", F.expr("if(is_changed, score, before)"))
-        .groupBy("place", "repeat", "score", F.expr("score != before AS moved"))
-        .agg(F.count("*").alias("rows"), F.sum("label").alias("label"))
-    )
-    shuffles = ["place", "repeat"]
+    rescored = model.with_probability(_changed_rows(_with_donors(scored, repeats, seed)))
     base_ap = F.lit(base.ap).cast("double")
     falls = (
-        ranking_metrics(tally, shuffles, weight="rows")
-        .join(tally.where("moved").select(*shuffles).distinct(), shuffles)
+        ranking_metrics(_tallies(scored, rescored), _SHUFFLE, weight="rows")
         .groupBy("place")
         .agg((F.sum(base_ap - F.col("ap")) / repeats).alias("importance"))
     )
