@@ -121,6 +121,27 @@ def test_a_common_phrase_meets_only_near_its_own_place_in_any_turn(spark, monkey
     assert len(meetings) == 2 and 3 * sum(meetings) < len(rows) ** 2
 
 
+def test_a_recurring_phrase_meets_a_rival_once_per_bucket(spark, monkeypatch):
+    draw, meetings, build = random.Random(0), [], long_lines._index_and_probes
+
+    def watched(*arguments):
+        index, probes = build(*arguments)
+        others = index.selectExpr("bucket", "line_id AS rival_id").distinct()
+        meetings.append(probes.join(others, "bucket").where("line_id != rival_id").count())
+        return index, probes
+
+    monkeypatch.setattr(long_lines, "_index_and_probes", watched)
+    # Made-up spam, and deliberately corrupted copies on both sides of the limit.
+    texts = [prose(n, 60)[:200] + " buy now" * 150 for n in range(6)]
+    texts += [edited(text, edits, draw) for text in texts for edits in (10, 60, 85, 110)]
+    rows = list(enumerate(draw.sample(texts, len(texts))))
+    result = remove_repeated_lines(documents(spark, rows)).collect()
+    expected = deduplicated(rows, MAX_EDITS, MIN_NEAR_LENGTH)
+    assert {row.doc_id: row.text for row in result} == expected
+    assert 6 < sum(text == "" for text in expected.values()) < 24
+    assert 0 < sum(meetings) < 20 * len(rows) ** 2
+
+
 def test_comparing_in_pieces_agrees_with_the_full_matrix(spark):
     draw = random.Random(0)
     lengths = [*range(1, 400, 5), *range(2_000, 2_400)]
