@@ -119,7 +119,8 @@ def test_a_training_sample_leaves_the_other_users_to_be_scored(extract, users):
     assert examples.rows.count() == len(users)
 
 
-def test_state_flags_reach_the_trees_in_pairs_that_tell_all_states_apart(extract):
+def test_state_flags_reach_the_trees_in_pairs_that_tell_all_states_apart(extract, monkeypatch):
+    monkeypatch.setattr("firstuse.models.vectors.MIN_PAIRED_ROWS", 1)
     known = labelled_users(extract[0], LABEL)
     examples = Examples.prepare(known, F.lit(True), extract[1], QUICK, with_folds=False)
     layout, places = TrainingSet.of(examples.training, SMALL_TREES).layout, len(NUMERIC_FEATURES)

@@ -157,7 +157,7 @@ def test_only_fits_that_stay_in_memory_run_together(spark, model, fold, monkeypa
     assert (len(seen), max(seen)) == (4, at_once)
 
 
-def test_flags_share_entries_and_give_the_same_model(spark, tmp_path):
+def test_flags_share_entries_and_give_the_same_model(spark, tmp_path, monkeypatch):
     draw = np.random.default_rng(5)
     slots, numbers = draw.integers(0, 22, 2_000), draw.normal(size=2_000)
     labels = draw.random(2_000) < np.where(np.isin(slots, [0, 3, 20]), 0.9, 0.2 * (numbers > 0))
@@ -165,7 +165,10 @@ def test_flags_share_entries_and_give_the_same_model(spark, tmp_path):
     rows = list(zip(range(2_000), labels.astype(int).tolist(), features))
     plain = materialise(spark.createDataFrame(rows, "id int, label int, features array<double>"))
     settings = replace(QUICK, max_depth=4)
-    training = TrainingSet.of(with_one_hot(plain, [range(1, 22)]), settings)
+    noted = with_one_hot(plain, [range(1, 22)])
+    assert not TrainingSet.of(noted, settings).layout.pairs
+    monkeypatch.setattr("firstuse.models.vectors.MIN_PAIRED_ROWS", len(rows))
+    training = TrainingSet.of(noted, settings)
     vectors = [row[VECTOR] for row in training.rows.collect()]
     assert {len(one) for one in vectors} == {12} and max(len(one.values) for one in vectors) == 2
 
