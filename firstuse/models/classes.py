@@ -37,13 +37,9 @@ class ClassModel:
         present = list(ClassSizes.of(classified, "true_class").rows)
         if not present:
             raise TooFewRowsError("no training user has a first transaction of a known class")
-
-        def against_rest(number: int) -> Booster:
-            labelled = classified.withColumn("label", F.expr(f"int(true_class = {number})"))
-            return Booster.fit(labelled, settings, ClassSizes.balanced_weight, "true_class")
-
         fitted = _fitted_classes(present)
-        boosters = in_parallel(examples.sparkSession, [partial(against_rest, n) for n in fitted])
+        tables = [classified.withColumn("label", F.expr(f"int(true_class = {n})")) for n in fitted]
+        boosters = Booster.fit_each(tables, settings, ClassSizes.balanced_weight, "true_class")
         return cls(list(class_names), present, dict(zip(fitted, boosters)))
 
     def with_probabilities(self, rows: DataFrame, prefix: str = "score") -> DataFrame:

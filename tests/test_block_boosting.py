@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from firstuse.config import Boosting
-from firstuse.models import block_boosting, boosting
-from firstuse.models.boosting import Booster
+from firstuse.models import block_boosting, boosting, saplings
+from firstuse.models.boosting import Booster, FoldEnsemble
 from firstuse.models.examples import Fold
 from firstuse.models.saplings import Sapling
 from firstuse.models.search import search
@@ -68,3 +68,23 @@ def test_trials_that_share_passes_score_like_separate_fits(examples, tmp_path, w
         rows = local(alone.with_probability(fold.validation))
         assert trial.pooled.n == len(rows)
         assert trial.mean_ap == pytest.approx(average_precision(rows.label, rows.score))
+
+
+def test_large_folds_share_one_job_per_level_and_keep_their_models(examples, monkeypatch):
+    ends, jobs, combined = (1_500, 600, 2_000, 2_500), [], saplings.combined
+    folds = [Fold(n, examples.where(f"id < {n}"), examples.where(f"id >= {n}")) for n in ends]
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 1_000)
+    alone = [Booster.fit(fold.training, SETTINGS, ClassSizes.balanced_weight) for fold in folds]
+
+    def watched(parts, combine):
+        jobs.append(parts.getNumPartitions())
+        return combined(parts, combine)
+
+    monkeypatch.setattr(saplings, "combined", watched)
+    for name, rows in {"ROWS_PER_BLOCK": 900, "ROWS_PER_TASK": 2_000, "ROWS_PER_PIECE": 99}.items():
+        monkeypatch.setattr(block_boosting, name, rows)
+    members = FoldEnsemble.fit(folds, SETTINGS).members
+    assert jobs == [3] * (SETTINGS.max_trees * SETTINGS.max_depth)
+    for member, own in zip(members, alone, strict=True):
+        rows = local(member.booster.with_probability(own.with_probability(examples, "expected")))
+        np.testing.assert_array_equal(rows.score, rows.expected)
