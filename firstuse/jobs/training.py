@@ -15,6 +15,7 @@ from firstuse.models.boosting import FoldEnsemble
 from firstuse.models.bundle import ModelBundle
 from firstuse.models.classes import ClassModel
 from firstuse.models.examples import Examples, labelled_users
+from firstuse.models.vectors import PACKED
 from firstuse.operators.splits import TimeSplit
 from firstuse.operators.weights import ClassSizes
 from firstuse.session import in_parallel
@@ -61,7 +62,7 @@ def train_models(
         partial(ClassModel.fit, examples.training, config.class_names, config.boosting),
     ]
     bundle = ModelBundle(config, examples.matrix, *in_parallel(spark, fits))
-    scored = materialise(bundle.with_predictions(examples.rows).drop("features"))
+    scored = materialise(bundle.with_predictions(examples.rows).drop("features", PACKED))
     scored = scored.withColumn("is_holdout", split.is_holdout)
     predictions = scored.selectExpr(
         "id AS user_id", "signup_date", *bundle.prediction_columns, "is_holdout"
