@@ -88,3 +88,20 @@ def test_large_folds_share_one_job_per_level_and_keep_their_models(examples, mon
     for member, own in zip(members, alone, strict=True):
         rows = local(member.booster.with_probability(own.with_probability(examples, "expected")))
         np.testing.assert_array_equal(rows.score, rows.expected)
+
+
+@pytest.mark.parametrize("depth, leaf_rows", [(3, 20), (12, 1), (3, 2_000)])
+def test_batches_score_like_spark_ml(examples, monkeypatch, depth, leaf_rows):
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 1)
+    settings = replace(SETTINGS, max_trees=3, max_depth=depth, min_leaf_rows=leaf_rows)
+    model = Booster.fit(examples, settings)
+    expected = replace(model, plain=()).with_probability(examples, "expected")
+    scored = local(replace(model, trees=None).with_probability(expected))
+    np.testing.assert_allclose(scored.score, scored.expected, atol=1e-14, rtol=0)
+
+
+def test_all_folds_are_scored_in_one_exchange_with_python(examples, monkeypatch, capsys):
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 1)
+    folds = [Fold(n, examples.where(f"id < {n}"), examples.where(f"id >= {n}")) for n in (600, 900)]
+    FoldEnsemble.fit(folds, replace(SETTINGS, max_trees=1)).with_scores(examples).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
