@@ -12,7 +12,7 @@ from firstuse.features.matrix import FeatureMatrix
 from firstuse.functions.scores import class_columns, recommendation
 from firstuse.models.boosting import CalibratedBooster, FoldEnsemble
 from firstuse.models.classes import ClassModel
-from firstuse.models.examples import feature_array
+from firstuse.models.examples import with_features
 from firstuse.session import in_parallel
 from firstuse.sources.files import is_complete, mark_complete, read_document, write_document
 
@@ -47,8 +47,7 @@ class ModelBundle:
 
         Nothing is fitted and nothing is shuffled, so no row's scores depend on another row.
         """
-        features = self.matrix.transform(signups, keep, strict)
-        examples = features.select(*keep, feature_array(self.matrix.feature_names))
+        examples = with_features(signups, self.matrix, keep, strict)
         return self.with_predictions(examples).select(*keep, *self.prediction_columns)
 
     def save(self, spark: SparkSession, folder: str) -> None:

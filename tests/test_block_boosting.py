@@ -105,3 +105,12 @@ def test_all_folds_are_scored_in_one_exchange_with_python(examples, monkeypatch,
     folds = [Fold(n, examples.where(f"id < {n}"), examples.where(f"id >= {n}")) for n in (600, 900)]
     FoldEnsemble.fit(folds, replace(SETTINGS, max_trees=1)).with_scores(examples).explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_a_reloaded_large_model_still_scores_in_batches(spark, examples, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 1)
+    model = Booster.fit(examples, SETTINGS).centred_on(examples)
+    model.save(spark, str(tmp_path))
+    loaded = replace(Booster.load(spark, str(tmp_path)), trees=None)
+    scored = local(loaded.with_probability(model.with_probability(examples, "expected")))
+    np.testing.assert_array_equal(scored.score, scored.expected)
