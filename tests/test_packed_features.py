@@ -5,9 +5,11 @@ import pytest
 
 from firstuse.config import LABEL, Boosting, TrainingConfig
 from firstuse.features.matrix import NUMERIC_FEATURES
+from firstuse.functions.horizons import DISJOINT_HORIZONS
 from firstuse.models import boosting, vectors
 from firstuse.models.boosting import Booster
 from firstuse.models.examples import Examples, feature_array, labelled_users
+from firstuse.models.horizon import HorizonEncoder, horizon_examples, horizon_users
 from firstuse.models.vectors import PACKED, packed_flags, with_unpacked
 from firstuse.operators.weights import ClassSizes
 from tests.builders import local
@@ -63,3 +65,15 @@ def test_examples_are_stored_without_their_state_flags(tables, stored_columns):
     assert sorted(examples.rows.select("id", "features").collect()) == sorted(plain.collect())
     assert PACKED in stored_columns and "features" not in stored_columns
     assert len(examples.rows.first()[PACKED]) == len(NUMERIC_FEATURES) + 1
+
+
+def test_horizon_examples_are_stored_with_one_entry_per_category(tables, stored_columns):
+    users = horizon_users(tables["labelled_signups"])
+    encoder = HorizonEncoder.fit(users.where("state_name < 'N'"), known_days=0)
+    rows = horizon_examples(users, DISJOINT_HORIZONS[0], encoder).collect()
+    names = [f"{name}_flags" for name in encoder.categories.fills]
+    encoded = encoder.categories.one_hot(users).selectExpr("id", f"concat({', '.join(names)})")
+    flags = {row.id: row.features[: -len(encoder.numbers)] for row in rows}
+    assert flags == dict(encoded.collect())
+    assert PACKED in stored_columns and "features" not in stored_columns
+    assert len(rows[0][PACKED]) == len(names) + len(encoder.numbers)
