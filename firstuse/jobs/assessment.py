@@ -24,7 +24,7 @@ from firstuse.features.leakage import check_features, correlation_screen, hindsi
 from firstuse.models.boosting import CalibratedBooster, FoldEnsemble
 from firstuse.models.examples import Examples, feature_array, labelled_users
 from firstuse.models.importance import permutation_importances
-from firstuse.models.vectors import with_one_hot
+from firstuse.models.vectors import PACKED, packed_flags, with_one_hot, with_unpacked
 from firstuse.operators.grouping import with_overall
 from firstuse.operators.ordering import head_of
 from firstuse.operators.splits import TimeSplit
@@ -137,9 +137,9 @@ def leakage_comparison(
     is_holdout = TimeSplit.of(users, config.holdout_days).is_holdout
     clean = Examples.prepare(users, ~is_holdout, spellings, config, list(hindsight))
     check_features(clean.matrix.feature_names)
-    widened = F.concat("features", feature_array(list(hindsight)))
-    rows = with_one_hot(clean.rows.withColumn("features", widened), [clean.matrix.state_places])
-    leaky = replace(clean, rows=rows)
+    widened = clean.rows.withColumn(PACKED, F.concat(PACKED, feature_array(list(hindsight))))
+    flags = packed_flags(clean.rows) + [0] * len(hindsight)
+    leaky = replace(clean, rows=with_unpacked(widened, flags))
 
     def scores_of(variant: str, examples: Examples) -> DataFrame:
         unseen = _unseen_scores(examples, config, F.when(is_holdout, "holdout").otherwise("oof"))

@@ -1,11 +1,14 @@
 """Packed features give the same models as the flags that they stand for."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
 from firstuse.config import LABEL, Boosting, TrainingConfig
 from firstuse.features.matrix import NUMERIC_FEATURES
 from firstuse.functions.horizons import DISJOINT_HORIZONS
+from firstuse.jobs import assessment
 from firstuse.models import boosting, vectors
 from firstuse.models.boosting import Booster
 from firstuse.models.examples import Examples, feature_array, labelled_users
@@ -77,3 +80,20 @@ def test_horizon_examples_are_stored_with_one_entry_per_category(tables, stored_
     assert flags == dict(encoded.collect())
     assert PACKED in stored_columns and "features" not in stored_columns
     assert len(rows[0][PACKED]) == len(names) + len(encoder.numbers)
+
+
+def test_hindsight_columns_join_the_packed_features(tables, tmp_path, monkeypatch):
+    variants = []
+
+    def watched(examples, _, split_name):
+        variants.append((packed_flags(examples.rows), examples.rows.first().features))
+        rows = examples.rows.withColumn("split_name", split_name)
+        return rows.selectExpr("id", "split_name", "label", "0.5D AS score")
+
+    monkeypatch.setattr(assessment, "_unseen_scores", watched)
+    monkeypatch.setattr(assessment, "write_reports", lambda *_: None)
+    extract = tables["labelled_signups"], tables["state_spellings"]
+    assessment.leakage_comparison(*extract, date(2025, 1, 31), str(tmp_path))
+    (clean_flags, clean), (leaky_flags, leaky) = sorted(variants)
+    assert clean_flags and leaky_flags == clean_flags + [0] * 5
+    assert leaky[:-5] == clean
