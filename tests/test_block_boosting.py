@@ -1,5 +1,6 @@
 """Boosting on binned blocks against Spark ML, on made-up examples."""
 
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -114,3 +115,21 @@ def test_a_reloaded_large_model_still_scores_in_batches(spark, examples, tmp_pat
     loaded = replace(Booster.load(spark, str(tmp_path)), trees=None)
     scored = local(loaded.with_probability(model.with_probability(examples, "expected")))
     np.testing.assert_array_equal(scored.score, scored.expected)
+
+
+def test_thin_folds_are_scored_in_few_tasks(examples, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_BINNED_ROWS", 1)
+    spread = scratch.materialise(examples.repartition(16))
+    folds = [Fold(1, spread.where("id < 2500"), spread.where("id >= 2500"))]
+    scored = FoldEnsemble.fit(folds, replace(SETTINGS, max_trees=1)).out_of_fold(folds)
+    assert scored.rdd.getNumPartitions() == 3
+    assert sorted(local(scored).id) == list(range(2_500, 3_000))
+
+
+@pytest.mark.parametrize("objects, freezes", [(100_000, 1), (1_000, 0)])
+def test_only_long_lived_objects_are_spared_collection(monkeypatch, objects, freezes):
+    calls = []
+    monkeypatch.setattr(gc, "get_objects", lambda: range(objects))
+    monkeypatch.setattr(gc, "freeze", lambda: calls.append(True))
+    list(block_boosting._level_sums([], True, {}, []))
+    assert len(calls) == freezes
